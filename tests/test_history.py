@@ -48,3 +48,21 @@ CASES = [
 def test_matches_sql(spark, request, folder, job, sql, ordered):
     tables_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, tables_dir), duck(tables_dir, sql), ordered=ordered)
+
+
+def test_quality_jobs_match_sql(spark, sf01):
+    from gridsense.plans import quality
+    for job, sql in [(quality.constrained_insert, quality.CONSTRAINED_INSERT_SQL),
+                     (quality.drop_bad_rows, quality.DROP_BAD_ROWS_SQL),
+                     (quality.quality_tiers, quality.QUALITY_TIERS_SQL)]:
+        assert_same_rows(job(spark, sf01), duck(sf01, sql))
+
+
+def test_evolving_append(spark, sf01):
+    from gridsense.plans import quality
+    out = quality.evolving_append(spark, sf01)
+    assert out.columns[-2:] == ["reading_4", "reading_5"]
+    n = duck(sf01, "SELECT count(*) AS n FROM (SELECT DISTINCT * FROM readings)")["n"][0]
+    assert out.count() == 2 * n
+    assert out.where("reading_4 IS NULL AND reading_5 IS NULL").count() == n
+    assert out.where("reading_4 >= 0 AND reading_4 < 0.125 AND reading_5 >= 0 AND reading_5 < 1.0/9").count() == n
