@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
 from gridsense.schemas import READINGS_SCHEMA
@@ -58,12 +59,16 @@ def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFra
 
     Quoted fields may hold the separator, quotes and line breaks; empty fields read as NULL.
     Inference costs an extra pass over the files, so prefer :func:`read_csv_declared` for
-    recurring loads.
+    recurring loads.  Inferred integer columns are widened to 64 bits, so an id column does not
+    change type as its values grow past 2^31.
     """
-    return (spark.read.option("header", True).option("inferSchema", True)
-            .option("sep", sep).option("multiLine", True).option("escape", '"')
-            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
-            .csv(path))
+    df = (spark.read.option("header", True).option("inferSchema", True)
+          .option("sep", sep).option("multiLine", True).option("escape", '"')
+          .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
+          .csv(path))
+    return df.select([df[f.name].cast(T.LongType()).alias(f.name)
+                      if isinstance(f.dataType, (T.IntegerType, T.ShortType, T.ByteType)) else df[f.name]
+                      for f in df.schema.fields])
 
 
 def read_csv_declared(spark: SparkSession, path: str, schema: StructType,
@@ -75,8 +80,10 @@ def read_csv_declared(spark: SparkSession, path: str, schema: StructType,
             .csv(path))
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Writes ``df`` as CSV with a header, ISO times with zone, NULL as an empty field."""
-    (df.write.mode("overwrite").option("header", True).option("escape", '"')
-     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-     .csv(path))
+    writer = (df.write.mode("overwrite").option("header", True).option("escape", '"')
+              .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.csv(path)
