@@ -89,24 +89,26 @@ def _linear_sql(spec: FeatureSpec, intercept: float, weights: list[float]) -> st
     for c in spec.categorical:
         cats = spec.categories[c]
         if cats:
-            whens = " ".join(f"WHEN {sql_string(v)} THEN {sql_double(weights[pos + j])}" for j, v in enumerate(cats))
-            terms.append(f"(CASE {quote_ident(c)} {whens} ELSE 0.0D END)")
+            # Weight of the row's category, looked up by its position; unseen or NULL gives 0.
+            names = ", ".join(sql_string(v) for v in cats)
+            ws = ", ".join(sql_double(weights[pos + j]) for j in range(len(cats)))
+            terms.append(f"coalesce(element_at(array(0.0D, {ws}), "
+                         f"CAST(array_position(array({names}), {quote_ident(c)}) AS INT) + 1), 0.0D)")
         pos += len(cats)
     return "(" + " + ".join(terms) + ")"
 
 
-def _tree_sql(node: dict, slots: list[str]) -> str:
+def _tree_sql(node: dict, spec: FeatureSpec) -> str:
     if node.get("leaf"):
         return sql_double(node["value"])
-    test = f"{slots[node['feature']]} <= {sql_double(node['threshold'])}"
-    return f"(CASE WHEN {test} THEN {_tree_sql(node['left'], slots)} ELSE {_tree_sql(node['right'], slots)} END)"
+    test = spec.slot_test_sql(node["feature"], node["threshold"])
+    return f"IF({test}, {_tree_sql(node['left'], spec)}, {_tree_sql(node['right'], spec)})"
 
 
 def _ensemble_sql(spec: FeatureSpec, trees: list[tuple[float, dict]]) -> str:
-    slots = spec.slot_sql(impute=True)
     if not trees:
         return "0.0D"
-    return "(" + " + ".join(f"{sql_double(w)} * {_tree_sql(t, slots)}" for w, t in trees) + ")"
+    return "(" + " + ".join(f"{sql_double(w)} * {_tree_sql(t, spec)}" for w, t in trees) + ")"
 
 
 # --- fitting -------------------------------------------------------------------------------------

@@ -142,3 +142,25 @@ def stream_dedup_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 STREAM_DEDUP_READINGS_SQL = """
 SELECT DISTINCT ON (id) * FROM current_readings ORDER BY id, ingest_time ASC
 """
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device, how late live readings land after their device time: deliveries, deliveries
+    more than five minutes and more than a day late, and the greatest delay in seconds."""
+    from pyspark.sql import functions as F
+    from gridsense.functions.columns import count_if
+    delivered = read_table(spark, tables_dir, "current_readings").where(F.col("reading_time").isNotNull())
+    delay = (F.unix_micros("ingest_time") - F.unix_micros("reading_time")) / F.lit(1_000_000.0)
+    return (delivered.select("device_id", delay.alias("_delay")).groupBy("device_id")
+            .agg(F.count(F.lit(1)).alias("deliveries"), count_if(F.col("_delay") > 300).alias("late_5m"),
+                 count_if(F.col("_delay") > 86400).alias("late_1d"),
+                 F.max("_delay").alias("max_delay_seconds")))
+
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH d AS (SELECT device_id, (epoch_us(ingest_time) - epoch_us(reading_time)) / 1000000.0 AS delay
+           FROM current_readings WHERE reading_time IS NOT NULL)
+SELECT device_id, count(*) AS deliveries, count(*) FILTER (WHERE delay > 300) AS late_5m,
+  count(*) FILTER (WHERE delay > 86400) AS late_1d, CAST(max(delay) AS DOUBLE) AS max_delay_seconds
+FROM d GROUP BY device_id
+"""

@@ -23,6 +23,7 @@ def build_session(master: str | None = None, app: str = "gridsense",
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """Returns a session with the settings the library expects."""
     builder = SparkSession.builder.appName(app)
+    conf.setdefault("spark__driver__memory", "8g")
     if master:
         builder = builder.master(master)
     for key, value in DEFAULT_CONF.items():

@@ -20,3 +20,9 @@ CASES = [
 def test_stream_matches_sql(spark, request, folder, job, sql, ordered):
     tables_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, tables_dir), duck(tables_dir, sql), ordered=ordered)
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_late_arrival_report(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    assert_same_rows(live.late_arrival_report(spark, tables_dir), duck(tables_dir, live.LATE_ARRIVAL_REPORT_SQL))
