@@ -81,8 +81,10 @@ def read_csv_declared(spark: SparkSession, path: str, schema: StructType,
 
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Writes ``df`` as CSV with a header, ISO times with zone, NULL as an empty field."""
+    """Writes ``df`` as CSV with a header, ISO times with zone, NULL as an empty field; text keeps
+    its leading and trailing white space."""
     writer = (df.write.mode("overwrite").option("header", True).option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
