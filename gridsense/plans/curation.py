@@ -99,9 +99,9 @@ def load_silver_history(spark: SparkSession, tables_dir: str, workspace: str | N
         v1 = silver.read(1)
         run.interpolations_path = f"{ws}/interpolations"
         interp = write_and_reload(interpolate_sentinels(v1), run.interpolations_path)
-        silver.commit(repair(v1, interp), SILVER_OPERATIONS[2])
-        remaining = silver.read(2).where(any_sentinel(READING_COLS)).count()
-        run.report["sentinels_remaining"] = remaining
+        silver.commit(repair(v1, interp), SILVER_OPERATIONS[2],
+                      metrics={"sentinels_remaining": F.count(F.when(any_sentinel(READING_COLS), 1))})
+        run.report["sentinels_remaining"] = silver.last_metrics["sentinels_remaining"]
     if through >= 3:
         v2 = silver.read(2)
         silver.commit(delete_where(v2, F.col("device_operational_status") == "CORRUPTED"), SILVER_OPERATIONS[3])
