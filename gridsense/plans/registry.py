@@ -146,7 +146,7 @@ def model_promotion(spark: SparkSession, tables_dir: str, log_path: str | None =
     log_path = log_path or f"{new_workspace(spark, 'registry')}/model_versions"
     versions.write.mode("overwrite").parquet(log_path)
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    events = promotion_events(spark.read.parquet(log_path), spark.read.parquet(log_path), now)
+    events = promotion_events(runs, spark.read.parquet(log_path), now)
     events = events.withColumn("description", F.lit(None).cast("string"))
     events_path = f"{log_path}_new_events"
     events.write.mode("overwrite").parquet(events_path)
