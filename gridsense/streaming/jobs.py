@@ -100,7 +100,7 @@ def run_update_merge(agg: DataFrame, dest: str, checkpoint: str, keys: list[str]
     table is the latest value per key (merge on read)."""
     writer = agg.writeStream.outputMode("update").foreachBatch(write_batch_folder(dest))
     run_until_drained(writer, checkpoint)
-    return latest_by_batch(agg.sparkSession.read.parquet(dest), keys)
+    return latest_by_batch(agg.sparkSession.read.parquet(dest), keys).select(*agg.columns)
 
 
 def latest_by_batch(changes: DataFrame, keys: list[str], order: list[str] = ("batch",)) -> DataFrame:
