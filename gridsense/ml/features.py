@@ -32,10 +32,19 @@ def write_feature_table(features: DataFrame, path: str, key: str = "id") -> Data
     return table
 
 
-def compute_training_data(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Window features of ``rows`` and the training data built from them."""
-    feats = window_features(rows)
-    return feats, training_set(rows, feats).select(*TRAINING_COLUMNS)
+def enriched_rows(readings: DataFrame, dedup: bool = True) -> DataFrame:
+    """Every reading that has window features, with all its columns and the three means.
+
+    This is the training data before its NULL first-feature filter, computed with a single
+    shuffle: a reading's features come from its own window, so no lookup by id is needed."""
+    return window_features(readings, dedup=dedup, keep_rows=True).select(*TRAINING_COLUMNS)
+
+
+def compute_training_data(readings: DataFrame, dedup: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Window features of the readings and the training data built from them."""
+    enriched = enriched_rows(readings, dedup)
+    return (enriched.select("id", *FEATURE_COLUMNS),
+            enriched.where(F.col(FEATURE_COLUMNS[0]).isNotNull()))
 
 
 # --- chronological split -------------------------------------------------------------------------

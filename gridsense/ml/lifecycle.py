@@ -132,7 +132,7 @@ def evaluate(model: StatusModel, df: DataFrame, label: str = LABEL) -> tuple[Dat
 
 
 def fit_model(train: DataFrame, kind: str, params: dict, features: list[str], model_dir: str,
-              label: str = LABEL, parallelism: int = 4) -> StatusModel:
+              label: str = LABEL, parallelism: int = 8) -> StatusModel:
     numeric, categorical = split_features(features)
     spec = fit_feature_spec(train, numeric, categorical)
     classes = sorted_distinct(train, label)
@@ -146,7 +146,7 @@ def fit_model(train: DataFrame, kind: str, params: dict, features: list[str], mo
 def train_and_log(store: ModelStore, train: DataFrame, test: DataFrame, kind: str, params: dict,
                   features: list[str], model_name: str, experiment_id: int, source_table: str,
                   source_version: int | None, label: str = LABEL, note: str | None = None,
-                  parallelism: int = 4, defer: list | None = None) -> tuple[str, StatusModel, dict]:
+                  parallelism: int = 8, defer: list | None = None) -> tuple[str, StatusModel, dict]:
     """Fits a model, saves it, scores the test rows and appends a run with parameters, source
     table and version, and the test metrics.  Returns the run id, the model and the metrics.
     With ``defer`` the run row is added to that list instead, for one later append."""

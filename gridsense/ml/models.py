@@ -168,9 +168,14 @@ def _nodes_to_tree(nodes: dict[int, dict], node_id: int) -> dict:
             "left": _nodes_to_tree(nodes, n["leftChild"]), "right": _nodes_to_tree(nodes, n["rightChild"])}
 
 
+# Training rows per partition of the cached training frame: boosting runs many small passes, so
+# partitions should be large enough that task start-up does not dominate.
+ROWS_PER_PARTITION = 250_000
+
+
 def fit_boosted(train: DataFrame, spec: FeatureSpec, label: str, classes: list[str], model_dir: str,
                 trees: int = 20, depth: int = 1, min_gain: float = 0.0, seed: int = 42,
-                parallelism: int = 4) -> StatusModel:
+                parallelism: int = 8, rows: int | None = None) -> StatusModel:
     """One-vs-rest gradient-boosted trees (Spark ML); the fitted Spark model is saved under
     ``model_dir`` and its trees are read back from the saved files to build the scorer."""
     spark = train.sparkSession
@@ -183,7 +188,8 @@ def fit_boosted(train: DataFrame, spec: FeatureSpec, label: str, classes: list[s
                         featuresCol="features", labelCol="label")
     ovr = OneVsRest(classifier=gbt, featuresCol="features", labelCol="label",
                     parallelism=max(1, min(parallelism, len(classes))))
-    data = data.persist()
+    rows = rows if rows is not None else data.count()
+    data = data.repartition(max(1, -(-rows // ROWS_PER_PARTITION))).persist()
     try:
         fitted = ovr.fit(data)
     finally:

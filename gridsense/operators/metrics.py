@@ -6,7 +6,7 @@ so the only pass over the scored rows is the partially aggregated count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridsense.functions.columns import safe_divide
@@ -25,31 +25,46 @@ def class_report(confusion: DataFrame) -> DataFrame:
     """Precision, recall, F1 and support per class, plus 'macro avg' and 'weighted avg' rows.
 
     Classes are all values seen as label or prediction.  A zero denominator gives 0.  Both average
-    rows carry the total number of pairs as support.
+    rows carry the total number of pairs as support.  Each confusion row is spread into its label's
+    and its prediction's tallies in one aggregation; the two average rows are window aggregates
+    over the per-class rows, so the scored input is read once.
     """
-    tp = confusion.where(F.col("label") == F.col("prediction")).groupBy(F.col("label").alias("class")) \
-        .agg(F.sum("count").alias("_tp"))
-    actual = confusion.groupBy(F.col("label").alias("class")).agg(F.sum("count").alias("_actual"))
-    predicted = confusion.groupBy(F.col("prediction").alias("class")).agg(F.sum("count").alias("_pred"))
-    classes = actual.select("class").union(predicted.select("class")).distinct()
-    per = (classes.join(tp, "class", "left").join(actual, "class", "left").join(predicted, "class", "left")
-           .fillna(0, ["_tp", "_actual", "_pred"]))
+    tallies = confusion.select(F.explode(F.array(
+        F.struct(F.col("label").alias("class"), F.col("count").alias("actual"),
+                 F.when(F.col("label") == F.col("prediction"), F.col("count")).otherwise(0).alias("tp"),
+                 F.lit(0).cast("long").alias("pred")),
+        F.struct(F.col("prediction").alias("class"), F.lit(0).cast("long").alias("actual"),
+                 F.lit(0).cast("long").alias("tp"), F.col("count").alias("pred")))).alias("t"))
+    per = (tallies.groupBy(F.col("t.class").alias("class"))
+           .agg(F.sum("t.tp").alias("_tp"), F.sum("t.actual").alias("_actual"), F.sum("t.pred").alias("_pred")))
     per = per.select("class",
                      safe_divide(F.col("_tp"), F.col("_pred")).alias("precision"),
                      safe_divide(F.col("_tp"), F.col("_actual")).alias("recall"),
                      F.col("_actual").cast("long").alias("support"))
     per = per.withColumn("f1_score", safe_divide(2 * F.col("precision") * F.col("recall"),
                                                  F.col("precision") + F.col("recall")))
-    total = F.sum("support")
-    macro = per.agg(F.lit("macro avg").alias("class"), F.avg("precision").alias("precision"),
-                    F.avg("recall").alias("recall"), F.avg("f1_score").alias("f1_score"),
-                    total.cast("long").alias("support"))
-    weighted = per.agg(F.lit("weighted avg").alias("class"),
-                       safe_divide(F.sum(F.col("precision") * F.col("support")), total).alias("precision"),
-                       safe_divide(F.sum(F.col("recall") * F.col("support")), total).alias("recall"),
-                       safe_divide(F.sum(F.col("f1_score") * F.col("support")), total).alias("f1_score"),
-                       total.cast("long").alias("support"))
-    return per.select(*REPORT_COLUMNS).unionByName(macro).unionByName(weighted)
+    everything = Window.partitionBy(F.lit(1))
+    total = F.sum("support").over(everything)
+    wide = per.select(
+        "class", "precision", "recall", "f1_score", "support",
+        F.avg("precision").over(everything).alias("_mp"), F.avg("recall").over(everything).alias("_mr"),
+        F.avg("f1_score").over(everything).alias("_mf"),
+        safe_divide(F.sum(F.col("precision") * F.col("support")).over(everything), total).alias("_wp"),
+        safe_divide(F.sum(F.col("recall") * F.col("support")).over(everything), total).alias("_wr"),
+        safe_divide(F.sum(F.col("f1_score") * F.col("support")).over(everything), total).alias("_wf"),
+        total.cast("long").alias("_total"))
+    rows = F.explode(F.array(
+        F.struct(F.col("class"), F.col("precision"), F.col("recall"), F.col("f1_score"), F.col("support"),
+                 F.lit(True).alias("_keep")),
+        F.struct(F.lit("macro avg").alias("class"), F.col("_mp").alias("precision"), F.col("_mr").alias("recall"),
+                 F.col("_mf").alias("f1_score"), F.col("_total").alias("support"), F.lit(False).alias("_keep")),
+        F.struct(F.lit("weighted avg").alias("class"), F.col("_wp").alias("precision"),
+                 F.col("_wr").alias("recall"), F.col("_wf").alias("f1_score"), F.col("_total").alias("support"),
+                 F.lit(False).alias("_keep"))))
+    first = F.row_number().over(Window.partitionBy(F.lit(1)).orderBy("class")) == 1
+    out = wide.withColumn("_first", first).select(F.col("_first"), rows.alias("r"))
+    out = out.where(F.col("r._keep") | F.col("_first"))
+    return out.select(*[F.col(f"r.{c}").alias(c) for c in REPORT_COLUMNS])
 
 
 def report_metrics(report: DataFrame) -> dict[str, float]:

@@ -10,16 +10,19 @@ from gridsense.operators.changes import merge_columns
 from gridsense.operators.sequence import neighbour_value, with_neighbours
 from gridsense.schemas import READING_COLS
 
+REPAIRED = "_repaired"
+
 
 def lag_lead(df: DataFrame, key: str = "device_id", time: str = "reading_time", tie: str = "id",
              values: list[str] = READING_COLS, missing: float = 0.0,
-             bucket_seconds: int | None = None) -> DataFrame:
+             bucket_seconds: int | None = None, dedup: bool = False) -> DataFrame:
     """Adds ``<v>_lag`` and ``<v>_lead``: the value in the previous and next row of the same key.
 
     Rows are ordered by ``time`` (NULLs first) then ``tie``.  Where there is no such row the value
-    is ``missing``; a NULL neighbour value stays NULL.
+    is ``missing``; a NULL neighbour value stays NULL.  With ``dedup`` verbatim repeats are removed
+    within the same shuffle.
     """
-    out = with_neighbours(df, key, time, tie, values, bucket_seconds)
+    out = with_neighbours(df, key, time, tie, values, bucket_seconds, dedup=dedup)
     extra = {}
     for v in values:
         extra[f"{v}_lag"] = neighbour_value("_prev", v, F.lit(missing))
@@ -27,21 +30,36 @@ def lag_lead(df: DataFrame, key: str = "device_id", time: str = "reading_time",
     return out.withColumns(extra).drop("_prev", "_next")
 
 
-def interpolate_sentinels(df: DataFrame, key: str = "device_id", time: str = "reading_time",
-                          tie: str = "id", values: list[str] = READING_COLS,
-                          bucket_seconds: int | None = None) -> DataFrame:
-    """Replacement values for every row holding the bad-value marker in any of ``values``.
+def _midpoints(values: list[str]) -> dict:
+    return {v: (neighbour_value("_prev", v, F.lit(0.0)) + neighbour_value("_next", v, F.lit(0.0))) / 2
+            for v in values}
+
+
+def repair_pass(df: DataFrame, key: str = "device_id", time: str = "reading_time", tie: str = "id",
+                values: list[str] = READING_COLS, bucket_seconds: int | None = None,
+                dedup: bool = False) -> DataFrame:
+    """Every row, with ``values`` replaced in rows holding the bad-value marker in any of them, and
+    a boolean column ``_repaired`` marking those rows.
 
-    Each value of such a row, good ones included, becomes ``(previous + next) / 2`` of its column
+    Each value of a bad row, good ones included, becomes ``(previous + next) / 2`` of its column
     within the key's series.  A missing neighbour counts as 0, a NULL neighbour gives NULL, and a
-    neighbour that is itself bad is used as it is.  Returns the flagged rows with all their other
-    columns and the replaced values.
+    neighbour that is itself bad is used as it is.  Neighbours and replacement come from one pass,
+    so no join on the row id is needed to write the values back.
     """
-    flagged = with_neighbours(df.where(F.lit(True)), key, time, tie, values, bucket_seconds)
-    bad = flagged.where(any_sentinel(values))
-    replaced = {v: (neighbour_value("_prev", v, F.lit(0.0)) + neighbour_value("_next", v, F.lit(0.0))) / 2
-                for v in values}
-    return bad.withColumns(replaced).drop("_prev", "_next").select(*df.columns)
+    seq = with_neighbours(df, key, time, tie, values, bucket_seconds, dedup=dedup)
+    bad = any_sentinel(values)
+    mids = _midpoints(values)
+    return seq.select(*[F.when(bad, mids[c]).otherwise(F.col(c)).alias(c) if c in values else F.col(c)
+                        for c in df.columns], bad.alias(REPAIRED))
+
+
+def interpolate_sentinels(df: DataFrame, key: str = "device_id", time: str = "reading_time",
+                          tie: str = "id", values: list[str] = READING_COLS,
+                          bucket_seconds: int | None = None, dedup: bool = False) -> DataFrame:
+    """Replacement values for every row holding the bad-value marker: the repaired rows of
+    :func:`repair_pass`, with all their other columns."""
+    out = repair_pass(df, key, time, tie, values, bucket_seconds, dedup)
+    return out.where(F.col(REPAIRED)).drop(REPAIRED)
 
 
 def repair(df: DataFrame, interpolations: DataFrame, key: str = "id",

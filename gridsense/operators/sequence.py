@@ -3,11 +3,17 @@
 A device's readings form a series ordered by ``(reading_time NULLS FIRST, id)``.  A plain
 ``Window.partitionBy(device)`` puts every reading of a device into one task; with one device
 holding a large share of all rows that task becomes the whole job.  Here the series is cut into
-epoch-aligned time buckets: the window runs per ``(device, bucket)`` and the rows at the edge of
-each bucket borrow their outside neighbour from the adjacent non-empty bucket.  Those edge rows
-come from a small per-bucket aggregate (partially aggregated before its shuffle), are added to
-the neighbouring bucket as "ghost" rows, and are dropped again after the window has run.  The
-result is exactly that of the single per-device window.
+epoch-aligned time buckets and the data is hash-partitioned once on ``(device, bucket)``:
+
+* verbatim repeats can be removed inside that partitioning (no extra shuffle),
+* ``lag``/``lead`` run per ``(device, bucket)``,
+* the first and last row of every bucket come from an aggregate on the same partitioning, and a
+  window over that small per-bucket table gives each bucket the last row of the previous non-empty
+  bucket and the first row of the next one,
+* those edge values are joined back on ``(device, bucket)``; the large side is already
+  partitioned on the join key, so only the small per-bucket table moves.
+
+The result equals that of the single per-device window.
 """
 
 from __future__ import annotations
@@ -24,15 +30,16 @@ BUCKET_CHOICES = [1, 10, 60, 600, 3600, 6 * 3600, 86400, 7 * 86400]
 TARGET_ROWS_PER_BUCKET = 2_000_000
 
 _BUCKET = "_seq_bucket"
-_GHOST = "_seq_ghost"
+_KEY = "_seq_key"
+_NULL_KEY = "_seq_null_key"
 
 
 def choose_bucket_seconds(df: DataFrame, key: str, time: str,
                           target_rows: int = TARGET_ROWS_PER_BUCKET) -> int:
     """Largest bucket length whose busiest device-bucket is expected to stay under ``target_rows``.
 
-    One cheap aggregation counts rows per device and hour; only a single number reaches the
-    driver.
+    One cheap aggregation (two columns read, combined on every task) counts rows per device and
+    hour; only a single number reaches the driver.
     """
     hourly = (df.where(F.col(time).isNotNull())
               .groupBy(F.col(key), time_bucket(time, 3600).alias("h")).count()
@@ -46,38 +53,50 @@ def choose_bucket_seconds(df: DataFrame, key: str, time: str,
     return best
 
 
+def partition_by_bucket(df: DataFrame, key: str, time: str, bucket_seconds: int,
+                        dedup: bool = False) -> DataFrame:
+    """``df`` hash-partitioned on (key, NULL-key flag, time bucket), optionally without verbatim
+    repeats.  Adds the three partitioning columns."""
+    out = (df.withColumn(_KEY, F.coalesce(F.col(key).cast("string"), F.lit("")))
+           .withColumn(_NULL_KEY, F.col(key).isNull())
+           .withColumn(_BUCKET, time_bucket(time, bucket_seconds))
+           .repartition(_KEY, _NULL_KEY, _BUCKET))
+    return out.distinct() if dedup else out
+
+
 def with_neighbours(df: DataFrame, key: str, time: str, tie: str, values: list[str],
                     bucket_seconds: int | None = None, prev_name: str = "_prev",
-                    next_name: str = "_next") -> DataFrame:
+                    next_name: str = "_next", dedup: bool = False) -> DataFrame:
     """Adds struct columns ``prev_name`` and ``next_name`` holding ``values`` of the previous and
     next row of the same ``key``, ordered by ``time`` (NULLs first) then ``tie``.
 
     A struct is NULL when there is no such row; a NULL value inside a present struct means the
     neighbour's value itself is NULL.  NULL keys form one series.  ``tie`` must be unique within a
-    key for the order to be total.
+    key for the order to be total (with ``dedup`` verbatim repeats are removed first).
     """
     if bucket_seconds is None:
         bucket_seconds = choose_bucket_seconds(df, key, time)
-    rows = df.withColumn(_BUCKET, time_bucket(time, bucket_seconds)).withColumn(_GHOST, F.lit(False))
-    payload = [time, tie, *values]
-    edge_struct = F.struct(*[F.col(c) for c in payload])
-    edges = rows.groupBy(key, _BUCKET).agg(F.min(edge_struct).alias("_first"),
-                                           F.max(edge_struct).alias("_last"))
-    by_bucket = Window.partitionBy(key).orderBy(_BUCKET)
-    edges = (edges.withColumn("_before", F.lag("_last").over(by_bucket))
-             .withColumn("_after", F.lead("_first").over(by_bucket)))
-    ghosts = (edges.select(key, _BUCKET, F.explode(F.array("_before", "_after")).alias("_g"))
-              .where(F.col("_g").isNotNull())
-              .select(key, _BUCKET, *[F.col(f"_g.{c}").alias(c) for c in payload],
-                      F.lit(True).alias(_GHOST)))
-    both = rows.unionByName(ghosts, allowMissingColumns=True)
-    in_bucket = Window.partitionBy(key, _BUCKET).orderBy(F.col(time).asc_nulls_first(),
-                                                          F.col(tie).asc())
+    parts = [_KEY, _NULL_KEY, _BUCKET]
+    rows = partition_by_bucket(df, key, time, bucket_seconds, dedup)
+
+    edge_struct = F.struct(*[F.col(c) for c in [time, tie, *values]])
+    def value_of(s: str) -> Column:
+        return F.struct(*[F.col(f"{s}.{v}").alias(v) for v in values])
+
+    edges = rows.groupBy(*parts).agg(F.min(edge_struct).alias("_first"), F.max(edge_struct).alias("_last"))
+    by_bucket = Window.partitionBy(_KEY, _NULL_KEY).orderBy(_BUCKET)
+    edges = edges.select(*parts, F.lag(value_of("_last")).over(by_bucket).alias("_before"),
+                         F.lead(value_of("_first")).over(by_bucket).alias("_after"))
+
+    in_bucket = Window.partitionBy(*parts).orderBy(F.col(time).asc_nulls_first(), F.col(tie).asc())
     value_struct = F.struct(*[F.col(v) for v in values])
-    out = (both.withColumn(prev_name, F.lag(value_struct).over(in_bucket))
-           .withColumn(next_name, F.lead(value_struct).over(in_bucket))
-           .where(~F.col(_GHOST)))
-    return out.drop(_BUCKET, _GHOST)
+    inner = rows.select("*", F.lag(value_struct).over(in_bucket).alias("_in_prev"),
+                        F.lead(value_struct).over(in_bucket).alias("_in_next"))
+    joined = inner.join(edges, parts, "left")
+    out = joined.select(*df.columns,
+                        F.coalesce("_in_prev", "_before").alias(prev_name),
+                        F.coalesce("_in_next", "_after").alias(next_name))
+    return out
 
 
 def neighbour_value(struct_col: str, field: str, missing: Column | None = None) -> Column:

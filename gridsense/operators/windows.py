@@ -29,24 +29,37 @@ def tumbling_means(df: DataFrame, key: str = "device_id", time: str = "reading_t
 
 def window_features(df: DataFrame, key: str = "device_id", time: str = "reading_time",
                     row_id: str = "id", values: list[str] = READING_COLS,
-                    size: str = "5 minutes", prefix: str = "mean_5m_") -> DataFrame:
+                    size: str = "5 minutes", prefix: str = "mean_5m_", dedup: bool = False,
+                    keep_rows: bool = False) -> DataFrame:
     """Point-in-time features: each row gets the means of its key's latest closed window.
 
     The window chosen is the one with the greatest end not after the row's time (a row exactly at
     a window's end sees that window).  That is always the latest non-empty window *before* the
     row's own window, so one ``lag`` over the per-window aggregate, followed by an equi-join on the
-    row's own window, gives the answer.  This replaces a range join whose size is quadratic in the
-    readings per device.  Rows in a key's first window, or without key or time, get no row.
+    row's own window, gives the answer; this replaces a range join whose size is quadratic in the
+    readings per device.
+
+    The rows are hash-partitioned once on (key, window start).  Removing verbatim repeats
+    (``dedup``), the per-window means and the final join all reuse that partitioning; only the
+    small per-window table is shuffled again (by key, for the ``lag``).  Rows in a key's first
+    window, or without key or time, get no row.  Returns ``row_id`` and the means, or with
+    ``keep_rows`` every column of the row followed by the means.
     """
-    means = tumbling_means(df, key, time, values, size, prefix)
     cols = [f"{prefix}{v}" for v in values]
-    by_window = Window.partitionBy(key).orderBy("window_start")
-    feats = (means.withColumn("_prev", F.lag(F.struct(*cols)).over(by_window))
-             .where(F.col("_prev").isNotNull())
-             .select(F.col(key), F.col("window_start"), *[F.col(f"_prev.{c}").alias(c) for c in cols]))
     rows = (df.where(F.col(key).isNotNull() & F.col(time).isNotNull())
-            .select(row_id, key, F.window(time, size).start.alias("window_start")))
-    return rows.join(feats, [key, "window_start"], "inner").select(row_id, *cols)
+            .withColumn("_ws", F.window(time, size).start)
+            .repartition(key, "_ws"))
+    if dedup:
+        rows = rows.distinct()
+    means = rows.groupBy(key, "_ws").agg(*[F.avg(v).alias(c) for v, c in zip(values, cols)])
+    by_window = Window.partitionBy(key).orderBy("_ws")
+    feats = (means.select(key, "_ws", F.lag(F.struct(*cols)).over(by_window).alias("_prev"))
+             .where(F.col("_prev").isNotNull())
+             .select(key, "_ws", *[F.col(f"_prev.{c}").alias(c) for c in cols]))
+    joined = rows.join(feats, [key, "_ws"], "inner")
+    if keep_rows:
+        return joined.select(*df.columns, *cols)
+    return joined.select(row_id, *cols)
 
 
 def latest_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from gridsense.functions.columns import any_sentinel, corrected_device_id, is_mistyped_device_id
 from gridsense.operators.changes import delete_where, drop_verbatim_repeats, merge_upsert, update_where
 from gridsense.operators.joins import enrich_inner
-from gridsense.operators.repair import interpolate_sentinels, repair
+from gridsense.operators.repair import REPAIRED, repair_pass
 from gridsense.operators.snapshots import SnapshotTable
 from gridsense.schemas import READING_COLS, READINGS_SCHEMA
 from gridsense.session import new_workspace
@@ -96,10 +96,12 @@ def load_silver_history(spark: SparkSession, tables_dir: str, workspace: str | N
         backfill = read_declared(spark, table_path(tables_dir, "backfill"), READINGS_SCHEMA)
         silver.commit(merge_upsert(silver.read(0), backfill, ["id"]), SILVER_OPERATIONS[1])
     if through >= 2:
-        v1 = silver.read(1)
+        # One pass computes neighbours and repaired values for every row; the interpolation table
+        # and the repaired snapshot are narrow projections of that work table.
+        work = write_and_reload(repair_pass(silver.read(1)), f"{ws}/repair_work")
         run.interpolations_path = f"{ws}/interpolations"
-        interp = write_and_reload(interpolate_sentinels(v1), run.interpolations_path)
-        silver.commit(repair(v1, interp), SILVER_OPERATIONS[2],
+        work.where(F.col(REPAIRED)).drop(REPAIRED).write.mode("overwrite").parquet(run.interpolations_path)
+        silver.commit(work.drop(REPAIRED), SILVER_OPERATIONS[2],
                       metrics={"sentinels_remaining": F.count(F.when(any_sentinel(READING_COLS), 1))})
         run.report["sentinels_remaining"] = silver.last_metrics["sentinels_remaining"]
     if through >= 3:

@@ -12,7 +12,7 @@ from gridsense.ml import lifecycle as lc
 from gridsense.ml.encoding import NUMERIC_FEATURES, CATEGORICAL_FEATURES, fit_feature_spec
 from gridsense.ml.encoding import status_index as encode_status
 from gridsense.ml.features import (FEATURE_COLUMNS, TRAINING_COLUMNS, chronological_split as split_rows,
-                                   compute_training_data, training_set as lookup_features, write_feature_table)
+                                   compute_training_data, enriched_rows, write_feature_table)
 from gridsense.operators.changes import drop_verbatim_repeats
 from gridsense.operators.snapshots import SnapshotTable
 from gridsense.operators.windows import tumbling_means as tumbling, window_features as point_in_time
@@ -45,6 +45,10 @@ def tumbling_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tumbling(_rows(spark, tables_dir))
 
 
+def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "readings")
+
+
 TUMBLING_MEANS_SQL = """
 WITH r AS (SELECT DISTINCT * FROM readings WHERE reading_time IS NOT NULL)
 SELECT device_id, time_bucket(INTERVAL 5 MINUTE, timezone('UTC', reading_time), TIMESTAMP '1970-01-01') AS window_start,
@@ -56,7 +60,7 @@ FROM r GROUP BY 1, 2, 3
 
 def window_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Point-in-time features: each reading gets its device's latest closed window means."""
-    return point_in_time(_rows(spark, tables_dir))
+    return point_in_time(_readings(spark, tables_dir), dedup=True)
 
 
 _WINDOWS = f"SELECT * FROM ({TUMBLING_MEANS_SQL}) WHERE device_id IS NOT NULL"
@@ -73,9 +77,11 @@ SELECT id, mean_5m_reading_1, mean_5m_reading_2, mean_5m_reading_3 FROM m WHERE
 
 
 def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Readings with their window features looked up by id; rows without the first feature dropped."""
-    rows = _rows(spark, tables_dir)
-    return lookup_features(rows, point_in_time(rows)).select(*TRAINING_COLUMNS)
+    """Readings with their window features; rows without the first feature dropped.
+
+    A reading's feature row is derived from the reading's own window, so the lookup by id is the
+    same as keeping the enriched rows (one shuffle instead of a join of two large tables)."""
+    return compute_training_data(_readings(spark, tables_dir))[1]
 
 
 TRAINING_SET_SQL = f"""
@@ -97,10 +103,10 @@ def refresh(spark: SparkSession, tables_dir: str, workspace: str | None = None)
     """Recomputes the feature table (keyed by id, checked unique) and writes the training data as
     a new version of the training table, whose number is recorded for the runs it feeds."""
     ws = workspace or new_workspace(spark, "features")
-    rows = _rows(spark, tables_dir)
-    feats = write_feature_table(point_in_time(rows), f"{ws}/window_features")
+    enriched = write_and_reload(enriched_rows(_readings(spark, tables_dir)), f"{ws}/enriched")
+    write_feature_table(enriched.select("id", *FEATURE_COLUMNS), f"{ws}/window_features")
     training = SnapshotTable(spark, f"{ws}/training_data")
-    version = training.commit(lookup_features(rows, feats).select(*TRAINING_COLUMNS), "CREATE OR REPLACE")
+    version = training.commit(enriched.where(F.col(FEATURE_COLUMNS[0]).isNotNull()), "CREATE OR REPLACE")
     return FeatureRefresh(ws, f"{ws}/window_features", training, version)
 
 
@@ -228,7 +234,7 @@ def live_feature_rows(spark: SparkSession, tables_dir: str, dest: str) -> DataFr
     live = read_table(spark, tables_dir, "current_readings")
     first = live.groupBy("id").agg(F.min(F.struct("ingest_time", *READINGS_COLUMNS[1:])).alias("_f")) \
         .select("id", *[F.col(f"_f.{c}").alias(c) for c in READINGS_COLUMNS[1:]])
-    return write_and_reload(lookup_features(first, point_in_time(first)).select(*TRAINING_COLUMNS), dest)
+    return write_and_reload(compute_training_data(first, dedup=False)[1], dest)
 
 
 def batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -88,8 +88,7 @@ FROM t GROUP BY d
 
 def lag_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each reading with the previous and next value of each reading of the same device."""
-    df = _deduped(spark, tables_dir)
-    out = with_lag_lead(df)
+    out = with_lag_lead(read_table(spark, tables_dir, "readings"), dedup=True)
     cols = ["id", "device_id", "reading_time"]
     for v in READING_COLS:
         cols += [v, f"{v}_lag", f"{v}_lead"]
@@ -107,7 +106,7 @@ FROM ({_SILVER0}) WINDOW w AS ({_SERIES})
 
 def interpolate_sentinels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replacement values for every history row with a bad reading (mean of device neighbours)."""
-    return interpolate(_deduped(spark, tables_dir))
+    return interpolate(read_table(spark, tables_dir, "readings"), dedup=True)
 
 
 def _interp_sql(source: str) -> str:
@@ -150,9 +149,8 @@ FROM s LEFT JOIN i ON s.id = i.id
 # --- status sequences ----------------------------------------------------------------------------
 
 def _status_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = _deduped(spark, tables_dir).where(F.col("device_id").isNotNull())
-    seq = with_neighbours(df.select("id", "device_id", "reading_time", STATUS),
-                          "device_id", "reading_time", "id", [STATUS])
+    df = read_table(spark, tables_dir, "readings").where(F.col("device_id").isNotNull())
+    seq = with_neighbours(df, "device_id", "reading_time", "id", [STATUS], dedup=True)
     return seq.where(F.col("_prev").isNotNull()).select(
         F.col(f"_prev.{STATUS}").alias("from_status"), F.col(STATUS).alias("to_status"))
 
