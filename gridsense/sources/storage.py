@@ -32,3 +32,37 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
         if status.isFile() and not name.startswith((".", "_")):
             out.append((status.getPath().toString(), int(status.getLen())))
     return out
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Writes a small text file (metadata) in one call, failing if it exists."""
+    fs, hpath = _fs_path(spark, path)
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_texts(spark: SparkSession, folder: str, suffix: str = ".json") -> list[str]:
+    """Contents of the small text files directly under ``folder``, in name order."""
+    fs, hpath = _fs_path(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    jvm = spark.sparkContext._jvm
+    texts = []
+    names = sorted((st.getPath() for st in fs.listStatus(hpath) if st.getPath().getName().endswith(suffix)),
+                   key=lambda p: p.getName())
+    for p in names:
+        stream = fs.open(p)
+        try:
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+            texts.append("\n".join(lines))
+        finally:
+            stream.close()
+    return texts
