@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridsense.functions.columns import count_if
 from gridsense.operators import registry as reg
 from gridsense.operators.changes import drop_verbatim_repeats
+from gridsense.operators.ranking import row_number_within
 from gridsense.session import new_workspace
 from gridsense.sources.tables import read_table
 
@@ -17,12 +18,13 @@ F1 = "macro_avg__f1_score"
 
 
 def search_runs(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Runs with macro F1 above ``threshold``, ranked within their experiment, best first.
-
-    The rank is a row number per experiment over the already filtered runs; runs are metadata
-    (thousands of rows per experiment), so one task per experiment holds them easily."""
-    runs = read_table(spark, tables_dir, "runs").where(F.col(F1).isNotNull() & (F.col(F1) > threshold))
-    return runs.select("experiment_id", "run_id", "model_name", F1, reg.run_rank(runs).alias("rank"))
+    """Runs with macro F1 above ``threshold``, ranked within their experiment, best first (ties by
+    run id).  The ranking slices a large experiment over many tasks."""
+    runs = (read_table(spark, tables_dir, "runs").where(F.col(F1).isNotNull() & (F.col(F1) > threshold))
+            .select("experiment_id", "run_id", "model_name", F1))
+    work = f"{new_workspace(spark, 'search_runs')}/sliced"
+    ranked = row_number_within(runs, "experiment_id", [F.desc(F1), F.asc("run_id")], work)
+    return ranked.select("experiment_id", "run_id", "model_name", F1, "rank")
 
 
 SEARCH_RUNS_SQL = """

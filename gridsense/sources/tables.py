@@ -89,3 +89,9 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
+
+
+def sql_over_view(df: DataFrame, view: str, sql: str) -> DataFrame:
+    """Registers ``df`` as temporary view ``view`` and runs ``sql`` against it."""
+    df.createOrReplaceTempView(view)
+    return df.sparkSession.sql(sql)

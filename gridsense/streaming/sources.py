@@ -51,3 +51,12 @@ def run_until_drained(writer: DataStreamWriter, checkpoint: str, name: str | Non
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
     return query
+
+
+def stream_table(spark: SparkSession, path: str, view: str,
+                 schema: StructType = CURRENT_READINGS_SCHEMA) -> DataFrame:
+    """Streams an append-only Parquet table and registers it as a temporary view, so streaming
+    queries can be written in SQL (``spark.sql("SELECT ... FROM <view> GROUP BY ...")``)."""
+    stream = stream_parquet(spark, path, schema)
+    stream.createOrReplaceTempView(view)
+    return stream

@@ -136,3 +136,34 @@ def test_choose_bucket_seconds_shrinks_for_dense_devices(spark):
     df = readings(spark, rows)
     assert sequence.choose_bucket_seconds(df, "device_id", "reading_time", target_rows=10) < 3600
     assert sequence.choose_bucket_seconds(df, "device_id", "reading_time", target_rows=10 ** 9) == 7 * 86400
+
+
+def test_status_index_round_trip(spark):
+    from gridsense.ml.encoding import decode_status, status_index
+    df = spark.createDataFrame([("b",), ("A",), ("a ",), (None,), ("b",)], "device_operational_status STRING")
+    idx = status_index(df)
+    assert [(r[0], r[1]) for r in idx.orderBy("class_index").collect()] == [("A", 0), ("a ", 1), ("b", 2)]
+    back = decode_status(idx.select("class_index"), idx).collect()
+    assert sorted((r.class_index, r.device_operational_status) for r in back) == [(0, "A"), (1, "a "), (2, "b")]
+
+
+def test_sql_over_stream_view(spark, sf01, tmp_path):
+    from gridsense.streaming.jobs import run_complete
+    from gridsense.streaming.sources import stream_table
+    stream_table(spark, f"{sf01}/current_readings.parquet", "live_view_test")
+    agg = spark.sql("SELECT device_type, count(*) AS n FROM live_view_test GROUP BY device_type")
+    out = run_complete(agg, str(tmp_path / "t"), str(tmp_path / "cp")).toPandas()
+    want = spark.read.parquet(f"{sf01}/current_readings.parquet").groupBy("device_type").count().toPandas()
+    assert sorted(out["n"]) == sorted(want["count"])
+
+
+@pytest.mark.parametrize("slices", [1, 3, 16])
+def test_row_number_within_matches_window(spark, tmp_path, slices):
+    from gridsense.operators.ranking import row_number_within
+    rng = random.Random(slices)
+    rows = [(rng.choice([1, 1, 1, 1, 2, 3]), f"r{i:04d}", float(rng.randint(0, 20))) for i in range(500)]
+    df = spark.createDataFrame(rows, "g BIGINT, run_id STRING, score DOUBLE")
+    order = [F.desc("score"), F.asc("run_id")]
+    got = row_number_within(df, "g", order, str(tmp_path / "w"), slices=slices)
+    want = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    assert sorted(got.select("g", "run_id", "rank").collect()) == sorted(want.select("g", "run_id", "rank").collect())
