@@ -66,13 +66,14 @@ def partition_by_bucket(df: DataFrame, key: str, time: str, bucket_seconds: int,
 
 def with_neighbours(df: DataFrame, key: str, time: str, tie: str, values: list[str],
                     bucket_seconds: int | None = None, prev_name: str = "_prev",
-                    next_name: str = "_next", dedup: bool = False) -> DataFrame:
+                    next_name: str = "_next", dedup: bool = False, keep_parts: bool = False) -> DataFrame:
     """Adds struct columns ``prev_name`` and ``next_name`` holding ``values`` of the previous and
     next row of the same ``key``, ordered by ``time`` (NULLs first) then ``tie``.
 
     A struct is NULL when there is no such row; a NULL value inside a present struct means the
     neighbour's value itself is NULL.  NULL keys form one series.  ``tie`` must be unique within a
-    key for the order to be total (with ``dedup`` verbatim repeats are removed first).
+    key for the order to be total (with ``dedup`` verbatim repeats are removed first).  With
+    ``keep_parts`` the partitioning columns stay, for :func:`running_count` to reuse.
     """
     if bucket_seconds is None:
         bucket_seconds = choose_bucket_seconds(df, key, time)
@@ -93,12 +94,31 @@ def with_neighbours(df: DataFrame, key: str, time: str, tie: str, values: list[s
     inner = rows.select("*", F.lag(value_struct).over(in_bucket).alias("_in_prev"),
                         F.lead(value_struct).over(in_bucket).alias("_in_next"))
     joined = inner.join(edges, parts, "left")
-    out = joined.select(*df.columns,
+    out = joined.select(*df.columns, *(parts if keep_parts else []),
                         F.coalesce("_in_prev", "_before").alias(prev_name),
                         F.coalesce("_in_next", "_after").alias(next_name))
     return out
 
 
+def running_count(parted: DataFrame, flag: Column, time: str, tie: str, name: str) -> DataFrame:
+    """Adds ``name``: how many rows up to and including this one in the key's series have ``flag``
+    true.  ``parted`` carries the partitioning columns of :func:`with_neighbours` (``keep_parts``).
+
+    Counts run per (key, bucket); each bucket is offset by the flags of the key's earlier buckets,
+    taken from a small per-bucket table."""
+    parts = [_KEY, _NULL_KEY, _BUCKET]
+    marked = parted.withColumn("_flag", F.coalesce(flag, F.lit(False)).cast("long"))
+    upto = (Window.partitionBy(*parts).orderBy(F.col(time).asc_nulls_first(), F.col(tie).asc())
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = marked.withColumn("_local", F.sum("_flag").over(upto))
+    totals = marked.groupBy(*parts).agg(F.sum("_flag").alias("_total"))
+    earlier = (Window.partitionBy(_KEY, _NULL_KEY).orderBy(_BUCKET)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select(*parts, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+    out = local.join(offsets, parts, "left")
+    return out.withColumn(name, F.col("_offset") + F.col("_local")).drop("_flag", "_local", "_offset", *parts)
+
+
 def neighbour_value(struct_col: str, field: str, missing: Column | None = None) -> Column:
     """One field of a neighbour struct; ``missing`` stands in when there is no neighbour."""
     value = F.col(f"{struct_col}.{field}")

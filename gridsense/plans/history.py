@@ -288,3 +288,46 @@ FROM (SELECT *, rank() OVER (PARTITION BY device_id ORDER BY reading_time DESC,
       FROM readings WHERE device_id IS NOT NULL AND reading_time IS NOT NULL)
 WHERE rk = 1
 """
+
+
+# --- fault episodes ------------------------------------------------------------------------------
+
+def _abnormal(status_col: str = STATUS):
+    """A reading is abnormal when its status is present and not NOMINAL (ignoring case and
+    surrounding spaces)."""
+    return F.coalesce(F.upper(F.trim(F.col(status_col))) != "NOMINAL", F.lit(False))
+
+
+def fault_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maximal runs of consecutive abnormal readings per device, in the device's reading order:
+    episode number, first and last reading time, readings and the distinct statuses seen.
+
+    The previous reading's state and the running count of episode starts are both computed per
+    (device, time bucket) with offsets from neighbouring buckets, so a device with most of the
+    readings is still spread over many tasks."""
+    from gridsense.operators.sequence import running_count, with_neighbours
+    df = _readings(spark, tables_dir).where(F.col("device_id").isNotNull()).withColumn("_ab", _abnormal())
+    seq = with_neighbours(df, "device_id", "reading_time", "id", ["_ab"], dedup=True, keep_parts=True)
+    starts = F.col("_ab") & ~F.coalesce(F.col("_prev._ab"), F.lit(False))
+    numbered = running_count(seq, starts, "reading_time", "id", "episode")
+    return (numbered.where(F.col("_ab")).groupBy("device_id", "episode")
+            .agg(F.min("reading_time").alias("start_time"), F.max("reading_time").alias("end_time"),
+                 F.count(F.lit(1)).alias("readings"),
+                 F.sort_array(F.collect_set(STATUS)).alias("statuses")))
+
+
+FAULT_EPISODES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM readings WHERE device_id IS NOT NULL),
+s AS (
+  SELECT *, coalesce(upper(trim(device_operational_status)) <> 'NOMINAL', false) AS ab FROM r),
+p AS (SELECT *, lag(ab) OVER w AS prev_ab FROM s
+      WINDOW w AS (PARTITION BY device_id ORDER BY reading_time ASC NULLS FIRST, id)),
+t AS (
+  SELECT *, sum(CASE WHEN ab AND NOT coalesce(prev_ab, false) THEN 1 ELSE 0 END) OVER (
+    PARTITION BY device_id ORDER BY reading_time ASC NULLS FIRST, id ROWS UNBOUNDED PRECEDING) AS episode
+  FROM p)
+SELECT device_id, CAST(episode AS BIGINT) AS episode, min(reading_time) AS start_time,
+  max(reading_time) AS end_time, count(*) AS readings,
+  list_sort(list_distinct(list(device_operational_status))) AS statuses
+FROM t WHERE ab GROUP BY device_id, episode
+"""

@@ -66,3 +66,9 @@ def test_evolving_append(spark, sf01):
     assert out.count() == 2 * n
     assert out.where("reading_4 IS NULL AND reading_5 IS NULL").count() == n
     assert out.where("reading_4 >= 0 AND reading_4 < 0.125 AND reading_5 >= 0 AND reading_5 < 1.0/9").count() == n
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_fault_episodes(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    assert_same_rows(history.fault_episodes(spark, tables_dir), duck(tables_dir, history.FAULT_EPISODES_SQL))

@@ -167,3 +167,19 @@ def test_row_number_within_matches_window(spark, tmp_path, slices):
     got = row_number_within(df, "g", order, str(tmp_path / "w"), slices=slices)
     want = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
     assert sorted(got.select("g", "run_id", "rank").collect()) == sorted(want.select("g", "run_id", "rank").collect())
+
+
+@pytest.mark.parametrize("bucket_seconds", [1, 600, 7 * 86400])
+def test_running_count_equals_single_window(spark, bucket_seconds):
+    rng = random.Random(7 + bucket_seconds)
+    rows = [(i, None if rng.random() < 0.05 else rng.randint(0, 5000), rng.choice(["A", None, "HOT", "HOT"]),
+             rng.choice(["N", "F", None]), 1.0, 1.0, 1.0) for i in range(400)]
+    df = readings(spark, rows)
+    seq = sequence.with_neighbours(df, "device_id", "reading_time", "id", ["reading_1"],
+                                   bucket_seconds=bucket_seconds, keep_parts=True)
+    got = sequence.running_count(seq, F.col("device_operational_status") == "F", "reading_time", "id", "n")
+    w = (Window.partitionBy("device_id").orderBy(F.col("reading_time").asc_nulls_first(), "id")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    want = df.select("id", F.sum(F.coalesce(F.col("device_operational_status") == "F", F.lit(False))
+                                 .cast("long")).over(w).alias("n"))
+    assert sorted(got.select("id", "n").collect()) == sorted(want.collect())
