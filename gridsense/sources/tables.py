@@ -16,8 +16,16 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def pin_utc(spark: SparkSession) -> None:
+    """Times in these tables are UTC and reports cut them into UTC dates and hours, so jobs run
+    with the session time zone set to UTC."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Reads one stored table; filters and projections applied later reach the Parquet scan."""
+    pin_utc(spark)
     return spark.read.parquet(table_path(folder, name))
 
 
