@@ -125,3 +125,38 @@ def neighbour_value(struct_col: str, field: str, missing: Column | None = None)
     if missing is None:
         return value
     return F.when(F.col(struct_col).isNull(), missing).otherwise(value)
+
+
+def with_nearest_valid(df: DataFrame, key: str, time: str, tie: str, values: list[str], valid,
+                       bucket_seconds: int | None = None, dedup: bool = False) -> DataFrame:
+    """Adds ``<v>_prev_valid`` and ``<v>_next_valid``: the nearest earlier and later value of each
+    column in the key's series for which ``valid(column)`` holds (NULL when there is none).
+
+    Within a (key, bucket) partition the values come from ``last``/``first`` ignoring NULLs;
+    across buckets each bucket's last and first valid values are carried over the small
+    per-bucket table, so no task holds a whole key."""
+    if bucket_seconds is None:
+        bucket_seconds = choose_bucket_seconds(df, key, time)
+    parts = [_KEY, _NULL_KEY, _BUCKET]
+    rows = partition_by_bucket(df, key, time, bucket_seconds, dedup)
+    kept = {v: F.when(valid(v), F.col(v)) for v in values}
+    order = [F.col(time).asc_nulls_first(), F.col(tie).asc()]
+    w = Window.partitionBy(*parts).orderBy(*order)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    after = w.rowsBetween(1, Window.unboundedFollowing)
+    inner = rows.select("*", *[F.last(kept[v], ignorenulls=True).over(before).alias(f"_ip_{v}") for v in values],
+                        *[F.first(kept[v], ignorenulls=True).over(after).alias(f"_in_{v}") for v in values])
+    marks = []
+    for v in values:
+        s = F.when(valid(v), F.struct(F.col(time), F.col(tie), F.col(v).alias("v")))
+        marks += [F.max(s).getField("v").alias(f"_bl_{v}"), F.min(s).getField("v").alias(f"_bf_{v}")]
+    edges = rows.groupBy(*parts).agg(*marks)
+    by_bucket = Window.partitionBy(_KEY, _NULL_KEY).orderBy(_BUCKET)
+    edges = edges.select(*parts, *[F.last(f"_bl_{v}", ignorenulls=True).over(
+        by_bucket.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_ep_{v}") for v in values],
+        *[F.first(f"_bf_{v}", ignorenulls=True).over(
+            by_bucket.rowsBetween(1, Window.unboundedFollowing)).alias(f"_en_{v}") for v in values])
+    joined = inner.join(edges, parts, "left")
+    return joined.select(*df.columns,
+                         *[F.coalesce(f"_ip_{v}", f"_ep_{v}").alias(f"{v}_prev_valid") for v in values],
+                         *[F.coalesce(f"_in_{v}", f"_en_{v}").alias(f"{v}_next_valid") for v in values])

@@ -44,3 +44,10 @@ def test_feature_vectors_against_brute_force(spark, sf01):
         onehot_t = [1.0 if row["device_type"] == t else 0.0 for t in types]
         onehot_d = [1.0 if row["device_id"] == d else 0.0 for d in ids]
         assert list(vec[6:]) == onehot_t + onehot_d
+
+
+def test_six_hour_window_features(spark, sf01):
+    from gridsense.operators.windows import window_features
+    got = window_features(spark.read.parquet(f"{sf01}/readings.parquet"), size="6 hours", dedup=True)
+    sql = ml.WINDOW_FEATURES_SQL.replace("INTERVAL 5 MINUTE", "INTERVAL 6 HOUR")
+    assert_same_rows(got, duck(sf01, sql))

@@ -183,3 +183,34 @@ def test_running_count_equals_single_window(spark, bucket_seconds):
     want = df.select("id", F.sum(F.coalesce(F.col("device_operational_status") == "F", F.lit(False))
                                  .cast("long")).over(w).alias("n"))
     assert sorted(got.select("id", "n").collect()) == sorted(want.collect())
+
+
+def test_valid_neighbours_mode(spark):
+    df = readings(spark, [(1, 0, "A", "N", 10.0, 1.0, 1.0), (2, 1, "A", "N", S, 7.0, 1.0),
+                          (3, 2, "A", "N", S, 3.0, 1.0), (4, 3, "A", "N", 30.0, S, 1.0),
+                          (5, 0, "B", "N", S, None, 1.0), (6, 1, "B", "N", None, 2.0, 1.0)])
+    from gridsense.operators.repair import REPAIRED, repair_pass
+    out = {r.id: r for r in repair_pass(df, mode="valid_neighbours", bucket_seconds=60).collect()}
+    assert out[2].reading_1 == 20.0 and out[3].reading_1 == 20.0 and out[2].reading_2 == 7.0
+    assert out[4].reading_2 == 3.0 and out[4].reading_1 == 30.0
+    assert out[5].reading_1 is None and out[6][REPAIRED] is False
+
+
+@pytest.mark.parametrize("bucket_seconds", [1, 600, 7 * 86400])
+def test_nearest_valid_brute_force(spark, bucket_seconds):
+    rng = random.Random(11 + bucket_seconds)
+    rows = [(i, None if rng.random() < 0.05 else rng.randint(0, 4000), rng.choice(["A", "HOT", "HOT", None]), "N",
+             rng.choice([None, S, 1.0, 2.0, 3.0]), 1.0, 1.0) for i in range(300)]
+    df = readings(spark, rows)
+    got = {r.id: (r.reading_1_prev_valid, r.reading_1_next_valid) for r in sequence.with_nearest_valid(
+        df, "device_id", "reading_time", "id", ["reading_1"],
+        lambda c: F.col(c).isNotNull() & (F.col(c) != S), bucket_seconds).collect()}
+    by_dev = {}
+    for r in rows:
+        by_dev.setdefault(r[2], []).append(r)
+    for dev_rows in by_dev.values():
+        dev_rows.sort(key=lambda r: (r[1] is not None, r[1] or 0, r[0]))
+        for i, r in enumerate(dev_rows):
+            prev = next((x[4] for x in reversed(dev_rows[:i]) if x[4] not in (None, S)), None)
+            nxt = next((x[4] for x in dev_rows[i + 1:] if x[4] not in (None, S)), None)
+            assert got[r[0]] == (prev, nxt), r
