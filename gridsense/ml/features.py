@@ -26,7 +26,7 @@ def training_set(rows: DataFrame, features: DataFrame, key: str = "id",
 
 def write_feature_table(features: DataFrame, path: str, key: str = "id") -> DataFrame:
     """Writes a keyed feature table, failing if a key repeats."""
-    features.write.mode("overwrite").parquet(path)
+    features.write.mode("errorifexists").parquet(path)
     table = features.sparkSession.read.parquet(path)
     assert_unique(table, [key], "feature table")
     return table

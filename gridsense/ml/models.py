@@ -71,7 +71,7 @@ class StatusModel:
         return StatusModel(**d)
 
     def save(self, spark, path: str) -> None:
-        spark.createDataFrame([(self.to_json(),)], "model STRING").coalesce(1).write.mode("overwrite") \
+        spark.createDataFrame([(self.to_json(),)], "model STRING").coalesce(1).write.mode("errorifexists") \
             .json(os.path.join(path, "scorer"))
 
     @staticmethod
@@ -194,7 +194,7 @@ def fit_boosted(train: DataFrame, spec: FeatureSpec, label: str, classes: list[s
         fitted = ovr.fit(data)
     finally:
         data.unpersist()
-    fitted.write().overwrite().save(model_dir)
+    fitted.write().save(model_dir)
     per_class = []
     for i, m in enumerate(fitted.models):
         path = os.path.join(model_dir, f"model_{i}")

@@ -25,7 +25,7 @@ def row_number_within(df: DataFrame, group: str, order: list[Column], work_path:
     spark = df.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sliced = df.repartitionByRange(n, F.col(group), *order).withColumn(_PID, F.spark_partition_id())
-    sliced.write.mode("overwrite").parquet(work_path)
+    sliced.write.mode("errorifexists").parquet(work_path)
     rows = spark.read.parquet(work_path)
     counts = rows.groupBy(_PID, group).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)

@@ -86,7 +86,7 @@ def load_silver_history(spark: SparkSession, tables_dir: str, workspace: str | N
     bronze = read_declared(spark, table_path(tables_dir, "readings"), READINGS_SCHEMA)
     run = CurationRun(workspace=ws, silver=SnapshotTable(spark, f"{ws}/silver"), bronze_path=f"{ws}/bronze")
     obs = Observation("bronze")
-    bronze.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(run.bronze_path)
+    bronze.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(run.bronze_path)
     run.report["bronze_rows"] = obs.get["rows"]
     bronze = spark.read.parquet(run.bronze_path)
     silver = run.silver
@@ -100,7 +100,7 @@ def load_silver_history(spark: SparkSession, tables_dir: str, workspace: str | N
         # and the repaired snapshot are narrow projections of that work table.
         work = write_and_reload(repair_pass(silver.read(1)), f"{ws}/repair_work")
         run.interpolations_path = f"{ws}/interpolations"
-        work.where(F.col(REPAIRED)).drop(REPAIRED).write.mode("overwrite").parquet(run.interpolations_path)
+        work.where(F.col(REPAIRED)).drop(REPAIRED).write.mode("errorifexists").parquet(run.interpolations_path)
         silver.commit(work.drop(REPAIRED), SILVER_OPERATIONS[2],
                       metrics={"sentinels_remaining": F.count(F.when(any_sentinel(READING_COLS), 1))})
         run.report["sentinels_remaining"] = silver.last_metrics["sentinels_remaining"]

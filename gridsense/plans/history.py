@@ -29,14 +29,18 @@ def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_bronze(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
     """Reads the raw readings with the declared eight-column schema and stores them unchanged as the
-    bronze table, replacing any earlier one.  Row count and rows per reading date are measured
-    during the write and kept on the returned frame's ``load_report`` attribute."""
+    bronze table at ``dest``.  A rerun replaces the table: it commits a new full version, which is
+    what readers of the table see, never a second copy appended to the first.  Row count and rows
+    per reading date are measured during the write and kept on the returned frame's
+    ``load_report`` attribute."""
     dest = dest or f"{new_workspace(spark, 'bronze')}/bronze"
     raw = read_declared(spark, table_path(tables_dir, "readings"), READINGS_SCHEMA)
-    obs = Observation("bronze_load")
-    raw.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(dest)
-    bronze = spark.read.parquet(dest)
-    bronze.load_report = {"rows": obs.get["rows"], "path": dest}
+    table = SnapshotTable(spark, dest)
+    version = table.commit(raw, "WRITE")
+    bronze = table.read(version)
+    bronze.load_report = {"rows": table.history().where(F.col("version") == version).first()["rows"],
+                          "path": table.version_path(version),
+                          "rows_per_date": daily_counts_of(bronze)}
     return bronze
 
 
@@ -130,7 +134,7 @@ WHERE device_id = '9Y9N7T' AND device_operational_status IS NOT NULL
 def unlabeled_readings(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
     """The history without its label: the seven columns a scoring job receives; written as a table."""
     dest = dest or f"{new_workspace(spark, 'unlabeled')}/unlabeled_readings"
-    _readings(spark, tables_dir).drop(STATUS).write.mode("overwrite").parquet(dest)
+    _readings(spark, tables_dir).drop(STATUS).write.mode("errorifexists").parquet(dest)
     return spark.read.parquet(dest)
 
 

@@ -21,7 +21,7 @@ def gold_detail(spark: SparkSession, tables_dir: str, dest: str | None = None) -
     """Readings inner-joined with their plants on device: the nine-column gold detail table."""
     readings, plants = _inputs(spark, tables_dir)
     dest = dest or f"{new_workspace(spark, 'gold')}/gold_detail"
-    joins.enrich_inner(readings, plants).write.mode("overwrite").parquet(dest)
+    joins.enrich_inner(readings, plants).write.mode("errorifexists").parquet(dest)
     return spark.read.parquet(dest)
 
 
@@ -39,7 +39,7 @@ def plant_status_counts(spark: SparkSession, tables_dir: str, dest: str | None =
     aggregate handle a few thousand rows however large the history is."""
     readings, plants = _inputs(spark, tables_dir)
     dest = dest or f"{new_workspace(spark, 'gold')}/gold_counts"
-    joins.plant_group_counts(readings, plants).write.mode("overwrite").parquet(dest)
+    joins.plant_group_counts(readings, plants).write.mode("errorifexists").parquet(dest)
     return spark.read.parquet(dest)
 
 

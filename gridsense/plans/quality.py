@@ -50,7 +50,7 @@ def drop_bad_rows(spark: SparkSession, tables_dir: str, workspace: str | None =
     ws = workspace or new_workspace(spark, "drop_bad_rows")
     readings = read_table(spark, tables_dir, "readings")
     kept, obs = expect_or_drop_observed(readings, {n: F.expr(e) for n, e in NO_SENTINEL_RULES.items()})
-    kept.write.mode("overwrite").parquet(f"{ws}/kept")
+    kept.write.mode("errorifexists").parquet(f"{ws}/kept")
     m = obs.get
     rows = [(n, int(m[n]), int(m["_kept"])) for n in NO_SENTINEL_RULES]
     return spark.createDataFrame(rows, "rule STRING, failed BIGINT, kept BIGINT")
@@ -90,7 +90,7 @@ def quality_tiers(spark: SparkSession, tables_dir: str, workspace: str | None =
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{ws}/catalog'")
 
     def save(df: DataFrame, name: str, tier: str) -> None:
-        df.write.mode("overwrite").option("path", f"{ws}/{name}").saveAsTable(f"{db}.{name}")
+        df.write.mode("errorifexists").option("path", f"{ws}/{name}").saveAsTable(f"{db}.{name}")
         spark.sql(f"ALTER TABLE {db}.{name} SET TBLPROPERTIES ('quality' = '{tier}')")
 
     save(read_declared(spark, table_path(tables_dir, "readings"), READINGS_SCHEMA), "bronze", "Bronze")
@@ -103,7 +103,7 @@ def quality_tiers(spark: SparkSession, tables_dir: str, workspace: str | None =
     bronze_stream = stream_parquet(spark, f"{ws}/bronze", READINGS_SCHEMA)
     run_append(expect_or_drop(bronze_stream, rules), f"{ws}/silver", f"{ws}/_checkpoints/silver")
     rule_failure_counts(spark.read.table(f"{db}.bronze"), rules) \
-        .write.mode("overwrite").parquet(f"{ws}/silver_rule_failures")
+        .write.mode("errorifexists").parquet(f"{ws}/silver_rule_failures")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.silver USING parquet LOCATION '{ws}/silver' "
               "TBLPROPERTIES ('quality' = 'Silver')")
 

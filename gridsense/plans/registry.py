@@ -146,11 +146,11 @@ def model_promotion(spark: SparkSession, tables_dir: str, log_path: str | None =
     runs = read_table(spark, tables_dir, "runs")
     versions = drop_verbatim_repeats(read_table(spark, tables_dir, "model_versions"))
     log_path = log_path or f"{new_workspace(spark, 'registry')}/model_versions"
-    versions.write.mode("overwrite").parquet(log_path)
+    versions.write.mode("errorifexists").parquet(log_path)
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     events = promotion_events(runs, spark.read.parquet(log_path), now)
     events = events.withColumn("description", F.lit(None).cast("string"))
     events_path = f"{log_path}_new_events"
-    events.write.mode("overwrite").parquet(events_path)
+    events.write.mode("errorifexists").parquet(events_path)
     spark.read.parquet(events_path).write.mode("append").parquet(log_path)
     return spark.read.parquet(events_path).select("model_name", "version", "run_id", "stage", "event_time")

@@ -43,7 +43,7 @@ def read_declared(spark: SparkSession, path: str, schema: StructType = READINGS_
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> None:
     """Writes ``df`` as Parquet at ``path``."""
     writer = df.write.mode(mode)
@@ -52,7 +52,7 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
-def write_and_reload(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+def write_and_reload(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Materialises ``df`` at ``path`` and returns a DataFrame over the written files.
 
     Reading back cuts the lineage: later steps restart from shared storage, not from the plan,
@@ -91,7 +91,7 @@ def read_csv_declared(spark: SparkSession, path: str, schema: StructType,
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Writes ``df`` as CSV with a header, ISO times with zone, NULL as an empty field; text keeps
     its leading and trailing white space."""
-    writer = (df.write.mode("overwrite").option("header", True).option("escape", '"')
+    writer = (df.write.mode("errorifexists").option("header", True).option("escape", '"')
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
     if partition_by:

@@ -66,26 +66,40 @@ def watermarked_counts(stream: DataFrame, size: str = "5 minutes", delay: str =
 
 # --- sinks ---------------------------------------------------------------------------------------
 
-def replace_table_each_batch(dest: str):
-    """``foreachBatch`` writer that replaces the table at ``dest`` with the batch (complete mode)."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(dest)
-    return write
+def write_once(df: DataFrame, path: str) -> None:
+    """Writes ``df`` to ``path`` unless an earlier attempt already committed it there.
+
+    The file committer only publishes files when a write job succeeds (a failed attempt leaves
+    nothing readers see), and a committed folder carries a success marker, so replaying a batch
+    after a failure neither duplicates nor deletes anything."""
+    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return
+    df.write.mode("append").parquet(path)
 
 
 def write_batch_folder(dest: str):
-    """``foreachBatch`` writer that stores each batch under ``dest/batch=<id>``; a replayed batch
-    overwrites its own folder, so output is exactly once."""
+    """``foreachBatch`` writer that stores each batch under ``dest/batch=<id>`` exactly once."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{dest}/batch={batch_id}")
+        write_once(batch, f"{dest}/batch={batch_id}")
     return write
 
 
+def read_latest_batch(spark, dest: str) -> DataFrame:
+    """The table as replaced by the latest committed batch under ``dest``."""
+    from gridsense.sources.storage import _fs_path
+    fs, hpath = _fs_path(spark, dest)
+    done = [st.getPath() for st in fs.listStatus(hpath)
+            if st.getPath().getName().startswith("batch=") and fs.exists(st.getPath().suffix("/_SUCCESS"))]
+    latest = max(done, key=lambda p: int(p.getName().split("=", 1)[1]))
+    return spark.read.parquet(latest.toString())
+
+
 def run_complete(agg: DataFrame, dest: str, checkpoint: str) -> DataFrame:
-    """Runs a complete-mode aggregate, replacing the table at ``dest`` after every micro-batch."""
-    writer = agg.writeStream.outputMode("complete").foreachBatch(replace_table_each_batch(dest))
+    """Runs a complete-mode aggregate; after every micro-batch the full result is committed as the
+    table's newest state under ``dest/batch=<id>``, and readers take the latest committed one."""
+    writer = agg.writeStream.outputMode("complete").foreachBatch(write_batch_folder(dest))
     run_until_drained(writer, checkpoint)
-    return agg.sparkSession.read.parquet(dest)
+    return read_latest_batch(agg.sparkSession, dest).select(*agg.columns)
 
 
 def run_append(stream: DataFrame, dest: str, checkpoint: str) -> DataFrame:
@@ -124,10 +138,10 @@ def upsert_latest_by_id(stream: DataFrame, dest: str, checkpoint: str) -> DataFr
     """Keeps the latest delivery (greatest ingest time) of each id.
 
     Each micro-batch is reduced to its latest row per id and stored under its own batch folder
-    (idempotent on replay); the table is the latest row per id over all batches, which the reader
+    (written once, so a replay adds nothing); the table is the latest row per id over all batches, which the reader
     computes with one partially aggregated pass and a periodic compaction can fold into a base."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        _first_per_id(batch, ascending=False).write.mode("overwrite").parquet(f"{dest}/batch={batch_id}")
+        write_once(_first_per_id(batch, ascending=False), f"{dest}/batch={batch_id}")
     run_until_drained(stream.writeStream.foreachBatch(write), checkpoint)
     changes = stream.sparkSession.read.parquet(dest)
     return _first_per_id(changes, ascending=False).select(*stream.columns)
@@ -137,8 +151,8 @@ def append_first_delivery(stream: DataFrame, dest: str, checkpoint: str) -> Data
     """Appends each id once: its first delivery (least ingest time).  Later deliveries, however
     late, are dropped by an anti-join against the ids already in the table.
 
-    A batch's output goes to its own folder; on replay the folder is rewritten and the anti-join
-    ignores it, so restarts neither lose nor duplicate rows."""
+    A batch's output goes to its own folder, written once; a replayed batch whose folder is
+    already committed is skipped, so restarts neither lose nor duplicate rows."""
     spark = stream.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -146,7 +160,7 @@ def append_first_delivery(stream: DataFrame, dest: str, checkpoint: str) -> Data
         if path_exists(spark, dest):
             seen = spark.read.parquet(dest).where(F.col("batch") != batch_id).select("id")
             first = first.join(seen, "id", "left_anti")
-        first.write.mode("overwrite").parquet(f"{dest}/batch={batch_id}")
+        write_once(first, f"{dest}/batch={batch_id}")
     run_until_drained(stream.writeStream.foreachBatch(write), checkpoint)
     return spark.read.parquet(dest).select(*stream.columns)
 
