@@ -48,6 +48,7 @@ def window_features(df: DataFrame, key: str = "device_id", time: str = "reading_
     cols = [f"{prefix}{v}" for v in values]
     rows = (df.where(F.col(key).isNotNull() & F.col(time).isNotNull())
             .withColumn("_ws", F.window(time, size).start)
+            .where(F.col("_ws").isNotNull())
             .repartition(key, "_ws"))
     if dedup:
         rows = rows.distinct()

@@ -62,16 +62,18 @@ def write_and_reload(df: DataFrame, path: str, mode: str = "errorifexists") -> D
     return df.sparkSession.read.parquet(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",", multi_line: bool = False) -> DataFrame:
     """Reads comma-separated text with a header line, inferring column types.
 
-    Quoted fields may hold the separator, quotes and line breaks; empty fields read as NULL.
+    Quoted fields may hold the separator and quotes; empty fields read as NULL.  Set
+    ``multi_line`` when quoted fields contain line breaks (each file is then read by one task,
+    so large inputs should come as many files).
     Inference costs an extra pass over the files, so prefer :func:`read_csv_declared` for
     recurring loads.  Inferred integer columns are widened to 64 bits, so an id column does not
     change type as its values grow past 2^31.
     """
     df = (spark.read.option("header", True).option("inferSchema", True)
-          .option("sep", sep).option("multiLine", True).option("escape", '"')
+          .option("sep", sep).option("multiLine", multi_line).option("escape", '"')
           .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
           .csv(path))
     return df.select([df[f.name].cast(T.LongType()).alias(f.name)
@@ -80,10 +82,10 @@ def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFra
 
 
 def read_csv_declared(spark: SparkSession, path: str, schema: StructType,
-                      header: bool = True, sep: str = ",") -> DataFrame:
+                      header: bool = True, sep: str = ",", multi_line: bool = False) -> DataFrame:
     """Reads comma-separated text with a declared schema (no inference pass)."""
     return (spark.read.schema(schema).option("header", header).option("sep", sep)
-            .option("multiLine", True).option("escape", '"')
+            .option("multiLine", multi_line).option("escape", '"')
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
             .csv(path))
 

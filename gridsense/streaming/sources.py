@@ -31,9 +31,10 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType = CURRENT_
 
 
 def stream_csv(spark: SparkSession, path: str, schema: StructType = CURRENT_READINGS_SCHEMA,
-               header: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+               header: bool = True, max_files_per_trigger: int | None = None,
+               multi_line: bool = False) -> DataFrame:
     """Streams CSV files landing in a folder, with a declared schema and header lines skipped."""
-    reader = (spark.readStream.schema(schema).option("header", header).option("multiLine", True)
+    reader = (spark.readStream.schema(schema).option("header", header).option("multiLine", multi_line)
               .option("escape", '"').option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

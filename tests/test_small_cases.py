@@ -214,3 +214,13 @@ def test_nearest_valid_brute_force(spark, bucket_seconds):
             prev = next((x[4] for x in reversed(dev_rows[:i]) if x[4] not in (None, S)), None)
             nxt = next((x[4] for x in dev_rows[i + 1:] if x[4] not in (None, S)), None)
             assert got[r[0]] == (prev, nxt), r
+
+
+def test_cross_counts_inline_and_replicated_agree(spark, sf01):
+    from gridsense.operators.joins import plant_cross_counts
+    readings_df = spark.read.parquet(f"{sf01}/readings.parquet")
+    plants_df = spark.read.parquet(f"{sf01}/plants.parquet")
+    inline = plant_cross_counts(readings_df, plants_df)
+    replicated = plant_cross_counts(readings_df, plants_df, max_inline_groups=1)
+    assert sorted(map(repr, inline.collect())) == sorted(map(repr, replicated.collect()))
+    assert inline.count() > 0
