@@ -179,3 +179,18 @@ def enrich_gold(stream: DataFrame, plants: DataFrame, dest: str, checkpoint: str
 __all__ = ["running_avg", "sliding_agg", "plant_sliding_agg", "latest_rows", "watermarked_counts",
            "run_complete", "run_append", "run_update_merge", "upsert_latest_by_id",
            "append_first_delivery", "ingest_files", "enrich_gold", "CURRENT_READINGS_SCHEMA"]
+
+
+def start_plant_dashboard(stream: DataFrame, plants: DataFrame, dest: str, checkpoint: str, k: int = 10,
+                          every: str = "1 minute", name: str | None = None):
+    """Starts the plant dashboard as a long-running query: every ``every`` it takes the newly
+    landed readings, updates the sliding-window state and commits the ``k`` latest rows as the
+    dashboard's newest state under ``dest``.  Stop it with ``query.stop()``; a restart with the
+    same checkpoint resumes without losing or double-counting rows."""
+    agg = latest_rows(plant_sliding_agg(stream, plants), k,
+                      ("device_type", "plant_id", "plant_type", STATUS))
+    writer = (agg.writeStream.outputMode("complete").foreachBatch(write_batch_folder(dest))
+              .option("checkpointLocation", checkpoint).trigger(processingTime=every))
+    if name:
+        writer = writer.queryName(name)
+    return writer.start()

@@ -83,3 +83,18 @@ def test_watermarked_counts_within_bounds(spark, sf01, landing, tmp_path):
     for (w, d), b in bounds.iterrows():
         c = got_counts.get((w, d), 0)
         assert b["low"] <= c <= b["high"], (w, d, c, b["low"], b["high"])
+
+
+def test_dashboard_stops_and_resumes(spark, sf01, landing, tmp_path):
+    plants = read_table(spark, sf01, "plants")
+    dest, cp = str(tmp_path / "dash"), str(tmp_path / "cp")
+    for wave in (0, 1):
+        land(sf01, landing, wave)
+        query = jobs.start_plant_dashboard(stream_parquet(spark, landing, max_files_per_trigger=5), plants,
+                                           dest, cp, every="1 second")
+        query.processAllAvailable()
+        query.stop()
+        assert not query.isActive and query.exception() is None
+    order = ("device_type", "plant_id", "plant_type", "device_operational_status")
+    got = jobs.latest_rows(jobs.read_latest_batch(spark, dest), 10, order)
+    assert_same_rows(got, duck(sf01, live.STREAM_PLANT_DASHBOARD_SQL), ordered=True)
