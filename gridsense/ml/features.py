@@ -7,7 +7,6 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridsense.functions.columns import time_bucket
 from gridsense.operators.changes import assert_unique
 from gridsense.operators.windows import window_features
 from gridsense.schemas import READINGS_COLUMNS
@@ -127,6 +126,3 @@ def chronological_split(df: DataFrame, n: int | None = None, fraction: float | N
         return df.withColumn("split", F.lit("train"))
     return df.withColumn("split", F.when(in_first_part(cutoff, time, tie), "train").otherwise("test"))
 
-
-__all__ = ["training_set", "write_feature_table", "compute_training_data", "chronological_cutoff",
-           "chronological_split", "FEATURE_COLUMNS", "TRAINING_COLUMNS", "time_bucket"]

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridsense.operators.layout import TARGET_FILE_BYTES, file_profile as profile_files, write_clustered
@@ -21,18 +19,10 @@ def compact_table(spark: SparkSession, table: SnapshotTable, cols: list[str] = C
     """Rewrites the latest version of ``table`` Z-ordered on ``cols`` into files near
     ``target_bytes``, as a new version recorded as OPTIMIZE.  No row changes."""
     latest = table.latest_version()
-    src_path = table.version_path(latest)
-    src_bytes = sum(size for _, size in list_files(spark, src_path))
+    src_bytes = sum(size for _, size in list_files(spark, table.version_path(latest)))
     src_rows = table.history().where(F.col("version") == latest).first()["rows"]
-    version = latest + 1
-    obs = Observation("optimize")
-    dest = table.version_path(version)
-    counted = table.read(latest).observe(obs, F.count(F.lit(1)).alias("rows"))
-    write_clustered(counted, dest, cols, src_bytes, src_rows, target_bytes)
-    table._written.add(version)
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    table._append_audit([(version, "OPTIMIZE", int(obs.get["rows"]), now, dest, None, None, False)])
-    return version
+    return table.commit(table.read(latest), "OPTIMIZE",
+                        writer=lambda df, path: write_clustered(df, path, cols, src_bytes, src_rows, target_bytes))
 
 
 def cluster_and_compact(spark: SparkSession, tables_dir: str, target_bytes: int = TARGET_FILE_BYTES,

@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from gridsense.ml import lifecycle as lc
 from gridsense.ml.encoding import NUMERIC_FEATURES, CATEGORICAL_FEATURES, fit_feature_spec
 from gridsense.ml.encoding import status_index as encode_status
-from gridsense.ml.features import (FEATURE_COLUMNS, TRAINING_COLUMNS, chronological_split as split_rows,
+from gridsense.ml.features import (FEATURE_COLUMNS, chronological_split as split_rows,
                                    compute_training_data, enriched_rows, write_feature_table)
 from gridsense.operators.changes import drop_verbatim_repeats
 from gridsense.operators.snapshots import SnapshotTable
 from gridsense.operators.windows import tumbling_means as tumbling, window_features as point_in_time
-from gridsense.schemas import READINGS_COLUMNS
+from gridsense.schemas import CURRENT_READINGS_SCHEMA, READINGS_COLUMNS
 from gridsense.session import new_workspace
-from gridsense.sources.tables import read_table, write_and_reload
+from gridsense.sources.tables import read_table, table_path, write_and_reload
+from gridsense.streaming.jobs import run_append
+from gridsense.streaming.sources import stream_parquet
 
 LABEL = "device_operational_status"
 MODEL_NAME = "failure_classifier"
@@ -264,10 +266,6 @@ def sql_scoring_function(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores the live stream as rows arrive with the Production model, appending predictions."""
-    from gridsense.schemas import CURRENT_READINGS_SCHEMA
-    from gridsense.sources.tables import table_path
-    from gridsense.streaming.jobs import run_append
-    from gridsense.streaming.sources import stream_parquet
     p, _ = production_model(spark, tables_dir)
     model = p.store.load_production(MODEL_NAME)
     feats = live_feature_rows(spark, tables_dir, f"{p.refresh.workspace}/live_features")
@@ -327,5 +325,3 @@ def drift_monitor_retrain(spark: SparkSession, tables_dir: str, threshold: float
     data = p.refresh.training.read().where(F.col(LABEL).isNotNull())
     return monitor_and_retrain(p.store, data, p.train, p.test, p.refresh.training_version, threshold)
 
-
-__all__ = ["FEATURE_COLUMNS"]

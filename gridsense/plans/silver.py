@@ -16,7 +16,6 @@ from gridsense.operators.repair import lag_lead as with_lag_lead
 from gridsense.operators.sequence import with_neighbours
 from gridsense.plans.curation import load_silver_history
 from gridsense.schemas import READING_COLS, READINGS_SCHEMA
-from gridsense.session import new_workspace
 from gridsense.sources.tables import read_declared, read_table, table_path
 
 STATUS = "device_operational_status"

@@ -66,3 +66,16 @@ def read_texts(spark: SparkSession, folder: str, suffix: str = ".json") -> list[
         finally:
             stream.close()
     return texts
+
+
+def committed_subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Sub-folders of ``path`` whose name starts with ``prefix`` and that hold a success marker."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for status in fs.listStatus(hpath):
+        p = status.getPath()
+        if status.isDirectory() and p.getName().startswith(prefix) and fs.exists(p.suffix("/_SUCCESS")):
+            out.append(p.toString())
+    return out

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from gridsense.functions.columns import flatten_window
 from gridsense.operators.joins import enrich_left
-from gridsense.schemas import CURRENT_READINGS_SCHEMA
-from gridsense.sources.storage import path_exists
+from gridsense.sources.storage import committed_subfolders, path_exists
 from gridsense.streaming.sources import run_until_drained
 
 STATUS = "device_operational_status"
@@ -84,14 +83,11 @@ def write_batch_folder(dest: str):
     return write
 
 
-def read_latest_batch(spark, dest: str) -> DataFrame:
+def read_latest_batch(spark: SparkSession, dest: str) -> DataFrame:
     """The table as replaced by the latest committed batch under ``dest``."""
-    from gridsense.sources.storage import _fs_path
-    fs, hpath = _fs_path(spark, dest)
-    done = [st.getPath() for st in fs.listStatus(hpath)
-            if st.getPath().getName().startswith("batch=") and fs.exists(st.getPath().suffix("/_SUCCESS"))]
-    latest = max(done, key=lambda p: int(p.getName().split("=", 1)[1]))
-    return spark.read.parquet(latest.toString())
+    done = committed_subfolders(spark, dest, "batch=")
+    latest = max(done, key=lambda p: int(p.rstrip("/").rsplit("=", 1)[1]))
+    return spark.read.parquet(latest)
 
 
 def run_complete(agg: DataFrame, dest: str, checkpoint: str) -> DataFrame:
@@ -176,11 +172,6 @@ def enrich_gold(stream: DataFrame, plants: DataFrame, dest: str, checkpoint: str
     return run_append(enrich_left(stream, plants), dest, checkpoint)
 
 
-__all__ = ["running_avg", "sliding_agg", "plant_sliding_agg", "latest_rows", "watermarked_counts",
-           "run_complete", "run_append", "run_update_merge", "upsert_latest_by_id",
-           "append_first_delivery", "ingest_files", "enrich_gold", "CURRENT_READINGS_SCHEMA"]
-
-
 def start_plant_dashboard(stream: DataFrame, plants: DataFrame, dest: str, checkpoint: str, k: int = 10,
                           every: str = "1 minute", name: str | None = None):
     """Starts the plant dashboard as a long-running query: every ``every`` it takes the newly

@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from gridsense.plans import ml
 from tests.compare import assert_same_rows, duck
