@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from gridsense.ml.encoding import CATEGORICAL_FEATURES, fit_feature_spec, sorted_distinct
 from gridsense.ml.models import StatusModel, fit_boosted, fit_ridge
 from gridsense.operators.metrics import class_report, confusion_counts, report_metrics
-from gridsense.operators.registry import production_versions
+from gridsense.operators.registry import current_stages, production_versions
 from gridsense.sources.storage import path_exists
 
 LABEL = "device_operational_status"
@@ -106,6 +106,16 @@ class ModelStore:
         self.append("model_versions", rows, VERSIONS_SCHEMA)
         return new
 
+    def retire(self, model_name: str) -> int:
+        """Removes a model from service: every version not yet Archived gets an Archived event.
+        The log keeps its history; returns the number of versions archived."""
+        current = current_stages(self.versions().where(F.col("model_name") == model_name))
+        live = current.where(F.col("stage") != "Archived").select("version", "run_id").collect()
+        now = _now()
+        self.append("model_versions", [(model_name, int(r.version), r.run_id, "Archived", now, None) for r in live],
+                    VERSIONS_SCHEMA)
+        return len(live)
+
     def production(self, model_name: str) -> tuple[int, str]:
         row = production_versions(self.versions().where(F.col("model_name") == model_name)).first()
         if row is None:

@@ -124,3 +124,13 @@ def test_model_promotion_events(spark, sf01):
         if len(had):
             assert int(archived.version.iloc[0]) == int(had.version.iloc[0])
             assert archived.event_time.iloc[0] >= mine[mine.stage == "Production"].event_time.iloc[0]
+
+
+def test_retire_archives_every_version(prepared, boosted):
+    from gridsense.operators.registry import current_stages
+    store = prepared.store
+    store.retire(ml.MODEL_NAME)
+    stages = {r.stage for r in current_stages(store.versions()).where(F.col("model_name") == ml.MODEL_NAME).collect()}
+    assert stages == {"Archived"}
+    with pytest.raises(LookupError):
+        store.production(ml.MODEL_NAME)
