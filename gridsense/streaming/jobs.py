@@ -130,17 +130,48 @@ def _first_per_id(batch: DataFrame, ascending: bool) -> DataFrame:
     return batch.groupBy("id").agg(agg.alias("_r")).select(*[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
+def _folder_number(path: str) -> int:
+    return int(path.rstrip("/").rsplit("=", 1)[1])
+
+
+def read_upserted(spark: SparkSession, dest: str) -> DataFrame:
+    """The upserted table: the newest compacted base plus the batches committed after it, reduced
+    to the latest delivery per id."""
+    bases = committed_subfolders(spark, dest, "base=")
+    batches = committed_subfolders(spark, dest, "batch=")
+    base_no = max((_folder_number(b) for b in bases), default=-1)
+    paths = [b for b in bases if _folder_number(b) == base_no]
+    paths += sorted(b for b in batches if _folder_number(b) > base_no)
+    frames = [spark.read.parquet(p) for p in paths]
+    merged = frames[0]
+    for f in frames[1:]:
+        merged = merged.unionByName(f)
+    return _first_per_id(merged, ascending=False)
+
+
+def compact_upserts(spark: SparkSession, dest: str) -> None:
+    """Folds the committed batches into a new base folder named after the newest batch it covers,
+    so readers touch one base and the few batches after it.  Nothing is deleted."""
+    batches = committed_subfolders(spark, dest, "batch=")
+    if not batches:
+        return
+    newest = max(_folder_number(b) for b in batches)
+    write_once(read_upserted(spark, dest), f"{dest}/base={newest}")
+
+
 def upsert_latest_by_id(stream: DataFrame, dest: str, checkpoint: str) -> DataFrame:
     """Keeps the latest delivery (greatest ingest time) of each id.
 
     Each micro-batch is reduced to its latest row per id and stored under its own batch folder
-    (written once, so a replay adds nothing); the table is the latest row per id over all batches, which the reader
-    computes with one partially aggregated pass and a periodic compaction can fold into a base."""
+    (written once, so a replay adds nothing).  When the input is drained the batches are merged
+    into a compacted base by id; the table is that base plus any later batches, latest per id."""
+    spark = stream.sparkSession
+
     def write(batch: DataFrame, batch_id: int) -> None:
         write_once(_first_per_id(batch, ascending=False), f"{dest}/batch={batch_id}")
     run_until_drained(stream.writeStream.foreachBatch(write), checkpoint)
-    changes = stream.sparkSession.read.parquet(dest)
-    return _first_per_id(changes, ascending=False).select(*stream.columns)
+    compact_upserts(spark, dest)
+    return read_upserted(spark, dest).select(*stream.columns)
 
 
 def append_first_delivery(stream: DataFrame, dest: str, checkpoint: str) -> DataFrame:
