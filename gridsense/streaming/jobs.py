@@ -185,7 +185,10 @@ def append_first_delivery(stream: DataFrame, dest: str, checkpoint: str) -> Data
     def write(batch: DataFrame, batch_id: int) -> None:
         first = _first_per_id(batch, ascending=True)
         if path_exists(spark, dest):
-            seen = spark.read.parquet(dest).where(F.col("batch") != batch_id).select("id")
+            # Only ids of this batch are looked up: the semi-join's small side is the batch, so
+            # silver's id column is scanned but not shuffled.
+            seen = (spark.read.parquet(dest).where(F.col("batch") != batch_id).select("id")
+                    .join(first.select("id"), "id", "left_semi"))
             first = first.join(seen, "id", "left_anti")
         write_once(first, f"{dest}/batch={batch_id}")
     run_until_drained(stream.writeStream.foreachBatch(write), checkpoint)
