@@ -23,9 +23,10 @@ def _live(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_running_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All-time running mean of reading_1 per device type and status."""
+    """All-time running mean of reading_1 per device type and status, ordered by device type."""
     ws = new_workspace(spark, "running_avg")
-    return jobs.run_complete(jobs.running_avg(_live(spark, tables_dir)), f"{ws}/table", f"{ws}/_checkpoint")
+    table = jobs.run_complete(jobs.running_avg(_live(spark, tables_dir)), f"{ws}/table", f"{ws}/_checkpoint")
+    return table.orderBy(F.col("device_type").asc_nulls_first())
 
 
 STREAM_RUNNING_AVG_SQL = """

@@ -26,3 +26,9 @@ def test_stream_matches_sql(spark, request, folder, job, sql, ordered):
 def test_late_arrival_report(spark, request, folder):
     tables_dir = request.getfixturevalue(folder)
     assert_same_rows(live.late_arrival_report(spark, tables_dir), duck(tables_dir, live.LATE_ARRIVAL_REPORT_SQL))
+
+
+def test_running_avg_is_ordered_by_device_type(spark, sf01):
+    types = [r.device_type for r in live.stream_running_avg(spark, sf01).collect()]
+    keyed = [(t is not None, t or "") for t in types]
+    assert keyed == sorted(keyed)
