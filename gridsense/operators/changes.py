@@ -6,7 +6,7 @@ place, so a failed job leaves the previous snapshot untouched.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -38,20 +38,36 @@ def assert_unique(df: DataFrame, keys: list[str], what: str = "table") -> None:
 
 
 def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str],
-                 check_source: bool = True) -> DataFrame:
+                 check_source: bool = True, observation: Observation | None = None) -> DataFrame:
     """Replaces target rows whose key is in ``source`` with the source row, and adds the rest.
 
     A matched row takes every source value, NULLs included.  NULL keys never match.  Applying
     the same source twice gives the same result.  With ``check_source`` the merge fails when the
     source holds a key twice, as a merge into a table would.
+
+    The source keys are grouped once; that grouped side drives the anti-join (it is already
+    partitioned by key, so only the target moves) and also yields the largest number of copies
+    of a key.  With an ``observation`` that number is measured during the write of the result
+    (as ``max_copies``) and the caller checks it before publishing; otherwise it is checked
+    up front.
     """
-    if check_source:
+    counts = (source.where(all_not_null(keys)).groupBy(*keys)
+              .agg(F.count(F.lit(1)).alias("_copies")))
+    if observation is not None:
+        counts = counts.observe(observation, F.max("_copies").alias("max_copies"))
+    elif check_source:
         assert_unique(source, keys, "merge source")
-    source_keys = source.select(*keys).where(all_not_null(keys))
-    kept = target.join(source_keys, keys, "left_anti")
+    kept = target.join(counts.select(*keys), keys, "left_anti")
     return kept.unionByName(source.select(*target.columns))
 
 
+def check_merge_source(observation: Observation, what: str = "merge source") -> None:
+    """Raises :class:`DuplicateKeyError` when the observed merge source held a key twice."""
+    copies = observation.get.get("max_copies")
+    if copies is not None and copies > 1:
+        raise DuplicateKeyError(f"{what} holds a key {copies} times")
+
+
 def merge_columns(target: DataFrame, updates: DataFrame, keys: list[str], cols: list[str],
                   insert_unmatched: bool = False) -> DataFrame:
     """Sets ``cols`` of matched target rows from ``updates``; all other columns stay.

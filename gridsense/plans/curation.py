@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridsense.functions.columns import any_sentinel, corrected_device_id, is_mistyped_device_id
-from gridsense.operators.changes import delete_where, drop_verbatim_repeats, merge_upsert, update_where
+from gridsense.operators.changes import (check_merge_source, delete_where, drop_verbatim_repeats, merge_upsert,
+                                         update_where)
 from gridsense.operators.joins import enrich_inner
 from gridsense.operators.repair import REPAIRED, repair_pass
 from gridsense.operators.snapshots import SnapshotTable
@@ -94,7 +95,9 @@ def load_silver_history(spark: SparkSession, tables_dir: str, workspace: str | N
     silver.commit(drop_verbatim_repeats(bronze), SILVER_OPERATIONS[0])
     if through >= 1:
         backfill = read_declared(spark, table_path(tables_dir, "backfill"), READINGS_SCHEMA)
-        silver.commit(merge_upsert(silver.read(0), backfill, ["id"]), SILVER_OPERATIONS[1])
+        copies = Observation("backfill_copies")
+        silver.commit(merge_upsert(silver.read(0), backfill, ["id"], observation=copies), SILVER_OPERATIONS[1],
+                      check=lambda: check_merge_source(copies, "backfill"))
     if through >= 2:
         # One pass computes neighbours and repaired values for every row; the interpolation table
         # and the repaired snapshot are narrow projections of that work table.

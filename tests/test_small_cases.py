@@ -224,3 +224,22 @@ def test_cross_counts_inline_and_replicated_agree(spark, sf01):
     replicated = plant_cross_counts(readings_df, plants_df, max_inline_groups=1)
     assert sorted(map(repr, inline.collect())) == sorted(map(repr, replicated.collect()))
     assert inline.count() > 0
+
+
+def test_observed_duplicate_source_leaves_no_version(spark, tmp_path):
+    from pyspark.sql import Observation
+    from gridsense.operators.snapshots import SnapshotTable
+    target = spark.createDataFrame([(1, 5.0), (2, 6.0)], "id BIGINT, v DOUBLE")
+    table = SnapshotTable(spark, str(tmp_path / "t"))
+    table.commit(target, "CREATE TABLE AS SELECT")
+    bad = spark.createDataFrame([(2, 1.0), (2, 2.0), (3, 3.0)], "id BIGINT, v DOUBLE")
+    obs = Observation("copies_test")
+    with pytest.raises(changes.DuplicateKeyError):
+        table.commit(changes.merge_upsert(table.read(0), bad, ["id"], observation=obs), "MERGE",
+                     check=lambda: changes.check_merge_source(obs))
+    assert table.latest_version() == 0
+    good = bad.where("v <> 1.0")
+    obs2 = Observation("copies_ok")
+    v = table.commit(changes.merge_upsert(table.read(0), good, ["id"], observation=obs2), "MERGE",
+                     check=lambda: changes.check_merge_source(obs2))
+    assert v == 1 and sorted(table.read().collect()) == [(1, 5.0), (2, 2.0), (3, 3.0)]
