@@ -243,3 +243,21 @@ def test_observed_duplicate_source_leaves_no_version(spark, tmp_path):
     v = table.commit(changes.merge_upsert(table.read(0), good, ["id"], observation=obs2), "MERGE",
                      check=lambda: changes.check_merge_source(obs2))
     assert v == 1 and sorted(table.read().collect()) == [(1, 5.0), (2, 2.0), (3, 3.0)]
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_merge_laws_on_random_frames(spark, seed):
+    rng = random.Random(seed)
+    target = [(i, rng.choice([None, float(i)])) for i in rng.sample(range(60), 30)]
+    source = [(i, rng.choice([None, -float(i)])) for i in rng.sample(range(60), 20)]
+    t = spark.createDataFrame(target, "id BIGINT, v DOUBLE")
+    s = spark.createDataFrame(source, "id BIGINT, v DOUBLE")
+    once = changes.merge_upsert(t, s, ["id"])
+    twice = changes.merge_upsert(once, s, ["id"])
+    rows = sorted(once.collect(), key=lambda r: r.id)
+    assert rows == sorted(twice.collect(), key=lambda r: r.id)
+    source_ids = {i for i, _ in source}
+    assert len(rows) == len(target) + len(source_ids - {i for i, _ in target})
+    by_id = {r.id: r.v for r in rows}
+    assert all(by_id[i] == v for i, v in source)
+    assert all(by_id[i] == v for i, v in target if i not in source_ids)
