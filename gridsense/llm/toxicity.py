@@ -22,7 +22,11 @@ from gridsense.llm.texts import fold, id_and_text, map_texts, read_table
 # Labelled texts of each kind that the dictionaries and thresholds are fitted on, at most.
 SAMPLE_TEXTS = 4000
 TOXIC_DICTIONARY, ORDINARY_DICTIONARY = 8 << 10, 64 << 10
-LEVEL = 19
+LEVEL = 3
+# Both dictionaries and every window begin with this.  A lone word is too short for zstandard to compress
+# at all; the shared start makes each window compressible, so the difference is the word's alone.
+LEAD = b"0123456789abcdefghij9876543210"
+LARGEST_GAP = 12
 # Beginnings (with the space before the word) that mark samples of toxic text.
 STEM_BYTES = 5
 LEAST_TEXTS, LEAST_RATIO = 4, 8.0
@@ -76,12 +80,13 @@ class ToxicityModel:
         if gap is None:
             if self._compressors is None:
                 self._compressors = [zstandard.ZstdCompressor(
-                    level=LEVEL, dict_data=zstandard.ZstdCompressionDict(data), write_content_size=False,
-                    write_dict_id=False) for data in (self.ordinary, self.toxic)]
+                    level=LEVEL, write_content_size=False, write_dict_id=False,
+                    dict_data=zstandard.ZstdCompressionDict(LEAD + data, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+                    for data in (self.ordinary, self.toxic)]
             # A longer word is read in stretches, so all of it counts.
             stretches = [word[at:at + LONGEST_WINDOW] for at in range(0, len(word), LONGEST_WINDOW)] or [b""]
             ordinary, toxic = self._compressors
-            gap = max(len(ordinary.compress(_padded(s))) - len(toxic.compress(_padded(s))) for s in stretches)
+            gap = max(len(ordinary.compress(LEAD + _padded(s))) - len(toxic.compress(LEAD + _padded(s))) for s in stretches)
             if len(word) <= LONGEST_WINDOW:
                 if len(self._memo) >= MEMO_WINDOWS:
                     self._memo.clear()
@@ -120,7 +125,7 @@ def fit_toxicity(texts: list[bytes], toxic: list[bool]) -> ToxicityModel:
                           _dictionary(ORDINARY_DICTIONARY, ordinary_words or [b" "]))
     held = [[text for i, text in enumerate(kind) if not i % 4 or len(kind) < 8] for kind in kinds]
     best = None
-    for gap in range(1, 7):
+    for gap in range(1, LARGEST_GAP + 1):
         hits = [np.array([model.marked(text, gap) for text in kind]) for kind in held]
         recall, false = (hits[0] > 0).mean(), (hits[1] > 0).mean()
         # Ordinary texts are the many: an error among them weighs more.
