@@ -25,7 +25,7 @@ GRAPH_LINKS = 10
 PART_ROWS, TASK_ROWS = 2000, 4000
 MOST_PARTS = 1024
 # Share of the sample's true neighbours that the visited parts must hold.
-AIM = 0.97
+AIM = 0.95
 QUERY_STEP = 20
 
 
@@ -141,19 +141,36 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = NEIGHBOURS, id_col
     """
     spark, rows = vectors.sparkSession, usable(vectors, id_col, vector_col)
     total = rows.count()
-    sample = [r["vector"] for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).collect()]
-    router = PartRouter(np.array(sample), min(MOST_PARTS, len(sample) // 50, math.ceil(total / PART_ROWS)))
-    shared = spark.sparkContext.broadcast(router)
+    chosen = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).collect()
+    sample, sample_ids = np.array([r["vector"] for r in chosen]), np.array([r["vec_id"] for r in chosen])
+    router = PartRouter(sample, min(MOST_PARTS, len(sample) // 50, math.ceil(total / PART_ROWS)))
+    shared = spark.sparkContext.broadcast((router, sample, sample_ids))
 
     def routed(visits: int):
         def run(batches):
             for batch in batches:
                 if len(batch):
-                    parts = shared.value.route(np.stack(batch["vector"]), visits)
+                    parts = shared.value[0].route(np.stack(batch["vector"]), visits)
                     batch["parts"] = list(parts.astype(np.int32))
                     yield batch
         return run
 
+    def with_bound(batches):
+        """Adds the k-th best score among the sample: no row below it can be one of the k nearest."""
+        for batch in routed(router.visits)(batches):
+            _, sample, ids = shared.value
+            bounds = np.full(len(batch), -np.inf)
+            if len(ids) > k:
+                for at in range(0, len(batch), 1000):
+                    part = batch.iloc[at:at + 1000]
+                    scores = np.stack(part["vector"]) @ sample.T
+                    scores[part["vec_id"].to_numpy()[:, None] == ids] = -np.inf
+                    best = np.partition(scores, -k, axis=1)[:, -k]
+                    # Sums may round differently elsewhere.
+                    bounds[at:at + 1000] = best - 1e-9 * np.abs(best)
+            batch["bound"] = bounds
+            yield batch
+
     schema = "vec_id long, vector array<double>, parts array<int>"
     indexed = rows.mapInPandas(routed(1), schema).withColumn("part", F.col("parts")[0]).drop("parts")
     # A part of any size is cut into slices, and its queries visit every slice.
@@ -161,9 +178,9 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = NEIGHBOURS, id_col
     candidates = indexed.join(sizes, "part").select(
         F.col("part").alias("held_part"), F.pmod(F.xxhash64("vec_id"), F.col("slices")).cast("int").alias("held_slice"),
         "vec_id", "vector")
-    queries = (rows.where(is_query(F.col("vec_id"))).mapInPandas(routed(router.visits), schema)
+    queries = (rows.where(is_query(F.col("vec_id"))).mapInPandas(with_bound, f"{schema}, bound double")
                .withColumn("part", F.explode("parts")).drop("parts").join(sizes, "part")
-               .select("part", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), "vec_id", "vector"))
+               .select("part", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), "vec_id", "vector", "bound"))
 
     def rank(wanted: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -177,6 +194,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = NEIGHBOURS, id_col
                 scores[own[:, None] == ids] = -np.inf
                 # Everything that ties with the k-th best stays until the smaller ids are chosen.
                 least = np.partition(scores, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
+                least = np.maximum(least, block["bound"].to_numpy())
                 q, c = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
                 found = pd.DataFrame({"query_id": own[q], "vec_id": ids[c], "score": scores[q, c]})
                 out.append(found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
