@@ -15,7 +15,7 @@ from gridsense.operators.changes import delete_where, drop_verbatim_repeats, upd
 from gridsense.operators.snapshots import SnapshotTable
 from gridsense.operators.sequence import running_count, with_neighbours
 from gridsense.operators.windows import latest_per_key
-from gridsense.schemas import INPUT_TABLES, READINGS_COLUMNS, READINGS_SCHEMA
+from gridsense.schemas import INPUT_TABLES, READING_COLS, READINGS_COLUMNS, READINGS_SCHEMA, SENTINEL
 from gridsense.session import new_workspace
 from gridsense.sources.tables import read_declared, read_table, table_path
 
@@ -154,7 +154,7 @@ PREVIEW_READINGS_SQL = "SELECT * FROM readings ORDER BY id LIMIT 10"
 
 def sentinel_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows where any reading holds the bad-value marker 999.99 exactly; repeats kept."""
-    return _readings(spark, tables_dir).where(any_sentinel())
+    return _readings(spark, tables_dir).where(" OR ".join(f"{name} = {SENTINEL}D" for name in READING_COLS))
 
 
 SENTINEL_ROWS_SQL = """

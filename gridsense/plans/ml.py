@@ -3,6 +3,7 @@ scoring and drift monitoring."""
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,11 +106,14 @@ def refresh(spark: SparkSession, tables_dir: str, workspace: str | None = None)
     """Recomputes the feature table (keyed by id, checked unique) and writes the training data as
     a new version of the training table, whose number is recorded for the runs it feeds."""
     ws = workspace or new_workspace(spark, "features")
-    enriched = write_and_reload(enriched_rows(_readings(spark, tables_dir)), f"{ws}/enriched")
-    write_feature_table(enriched.select("id", *FEATURE_COLUMNS), f"{ws}/window_features")
+    # Each refresh writes folders of its own, so it can run again in one workspace, also after a stop.
+    run = uuid.uuid4().hex[:12]
+    enriched = write_and_reload(enriched_rows(_readings(spark, tables_dir)), f"{ws}/enriched-{run}")
+    features_path = f"{ws}/window_features-{run}"
+    write_feature_table(enriched.select("id", *FEATURE_COLUMNS), features_path)
     training = SnapshotTable(spark, f"{ws}/training_data")
     version = training.commit(enriched.where(F.col(FEATURE_COLUMNS[0]).isNotNull()), "CREATE OR REPLACE")
-    return FeatureRefresh(ws, f"{ws}/window_features", training, version)
+    return FeatureRefresh(ws, features_path, training, version)
 
 
 def refresh_features(spark: SparkSession, tables_dir: str) -> DataFrame:

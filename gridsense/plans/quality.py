@@ -33,11 +33,13 @@ def constrained_insert(spark: SparkSession, tables_dir: str, workspace: str | No
     readings = read_table(spark, tables_dir, "readings")
     table = ConstrainedTable.create(spark, f"{ws}/silver_clean", READINGS_SCHEMA, NO_SENTINEL_RULES)
     table.insert(readings.where(F.expr(_ALL_RULES_SQL)))
-    try:
-        table.insert(readings.where(F.col("reading_1") == 999.99))
+    offending = readings.where(F.col("reading_1") == 999.99)
+    if not offending.isEmpty():
+        try:
+            table.insert(offending)
+        except ConstraintViolation:
+            return table.read()
         raise AssertionError("an insert breaking a rule was accepted")
-    except ConstraintViolation:
-        pass
     return table.read()
 
 

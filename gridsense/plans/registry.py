@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from gridsense.operators import registry as reg
 from gridsense.operators.changes import drop_verbatim_repeats
 from gridsense.operators.ranking import row_number_within
 from gridsense.session import new_workspace
+from gridsense.sources.storage import path_exists
 from gridsense.sources.tables import read_table
 
 F1 = "macro_avg__f1_score"
@@ -146,11 +148,12 @@ def model_promotion(spark: SparkSession, tables_dir: str, log_path: str | None =
     runs = read_table(spark, tables_dir, "runs")
     versions = drop_verbatim_repeats(read_table(spark, tables_dir, "model_versions"))
     log_path = log_path or f"{new_workspace(spark, 'registry')}/model_versions"
-    versions.write.mode("errorifexists").parquet(log_path)
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    if not path_exists(spark, f"{log_path}/_SUCCESS"):
+        versions.write.mode("errorifexists").parquet(log_path)
+    now = dt.datetime.now(dt.timezone.utc)
     events = promotion_events(runs, spark.read.parquet(log_path), now)
     events = events.withColumn("description", F.lit(None).cast("string"))
-    events_path = f"{log_path}_new_events"
+    events_path = f"{log_path}_new_events-{uuid.uuid4().hex[:12]}"
     events.write.mode("errorifexists").parquet(events_path)
     spark.read.parquet(events_path).write.mode("append").parquet(log_path)
     return spark.read.parquet(events_path).select("model_name", "version", "run_id", "stage", "event_time")
