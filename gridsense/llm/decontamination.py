@@ -127,8 +127,11 @@ class ItemIndex:
         best: dict[int, tuple[float, float, float]] = {}
         for at in np.flatnonzero(sums[ends] - sums[starts] >= THRESHOLD - 1e-6):
             passage = words[starts[at]:ends[at]]
-            hits = self.search(set(passage))
-            for item, score in hits:
+            # The first bound counts repeated words again; this one does not.
+            distinct = {word for word in passage if word in self.upper}
+            if sum(map(self.upper.__getitem__, distinct)) < THRESHOLD - 1e-6:
+                continue
+            for item, score in self.search(distinct):
                 _, question, answer = self.items[item]
                 overlaps = []
                 for part in (question, answer):
