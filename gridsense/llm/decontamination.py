@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,9 @@ K1, B = 1.2, 0.75
 # Items indexed at a time; more items are searched in further blocks of this size.
 INDEX_ITEMS = 20_000
 LEAST_PASSAGE = 32
+# Items that share one upper bound per word when passages are screened.
+RUN = 4
+BOUND_CELLS = 4_000_000
 
 _WORD_BYTES = bytes(c if 97 <= c <= 122 or 48 <= c <= 57 or c >= 128 else 32 for c in range(256))
 _LAST_SENTENCE = re.compile(r"(?s)^(.*[.!?\n])\s*(\S.*)$")
@@ -73,6 +77,37 @@ class ItemIndex:
             self.postings[word] = ([item for item, _ in rows], shares,
                                    [max(shares[i:i + BLOCK]) for i in range(0, len(shares), BLOCK)])
         self.upper = {word: max(blocks) for word, (_, _, blocks) in self.postings.items()}
+        self._index_blocks()
+
+    def _index_blocks(self) -> None:
+        """For each word, its greatest weight in every run of RUN items, as flat arrays."""
+        self.numbers = {word: number for number, word in enumerate(self.postings)}
+        self.runs = -(-len(self.items) // RUN)
+        first, runs, tops = [0], [], []
+        for items, shares, _ in self.postings.values():
+            best: dict[int, float] = {}
+            for item, share in zip(items, shares):
+                best[item // RUN] = max(share, best.get(item // RUN, 0.0))
+            runs += best.keys()
+            tops += best.values()
+            first.append(len(runs))
+        self.run_first, self.run_of, self.run_top = np.array(first), np.array(runs, int), np.array(tops, float)
+
+    def _hopeful(self, words: list[bytes], stride: int, passages: int) -> np.ndarray:
+        """The passages, each two strides long, in which some run of items may reach the threshold."""
+        numbers = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int64, len(words))
+        at = np.flatnonzero(numbers >= 0)
+        # A word lies in the passage that starts with its stride and in the one before.
+        passage = np.concatenate([at // stride, at // stride - 1])
+        pairs = passage * len(self.numbers) + np.tile(numbers[at], 2)
+        pairs = np.unique(pairs[(passage >= 0) & (passage < passages)])
+        passage, number = np.divmod(pairs, max(1, len(self.numbers)))
+        sizes = self.run_first[number + 1] - self.run_first[number]
+        ends = np.cumsum(sizes)
+        rows = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.run_first[number] - ends + sizes, sizes)
+        cells = np.repeat(passage, sizes) * self.runs + self.run_of[rows]
+        bounds = np.bincount(cells, self.run_top[rows], passages * self.runs).reshape(passages, self.runs)
+        return np.flatnonzero(bounds.max(1) >= THRESHOLD - 1e-6)
 
     def search(self, words: set[bytes], threshold: float = THRESHOLD) -> list[tuple[int, float]]:
         """All (item, score) at or above the threshold for a passage's distinct words."""
@@ -120,17 +155,16 @@ class ItemIndex:
         if not words or not self.items:
             return []
         stride = max(LEAST_PASSAGE, self.longest)
-        bounds = np.fromiter((self.upper.get(w, 0.0) for w in words), float, len(words))
-        sums = np.concatenate([[0.0], np.cumsum(bounds)])
-        starts = np.arange(0, max(1, len(words) - stride), stride)
-        ends = np.minimum(starts + 2 * stride, len(words))
+        total = max(1, -(-(len(words) - stride) // stride))
+        # Passages bounded at a time, so that memory follows neither the text nor the index.
+        step = max(1, BOUND_CELLS // (2 * stride * self.runs))
+        starts = [stride * (first + at) for first in range(0, total, step)
+                  for at in self._hopeful(words[first * stride:(first + step + 1) * stride], stride,
+                                          min(step, total - first)).tolist()]
         best: dict[int, tuple[float, float, float]] = {}
-        for at in np.flatnonzero(sums[ends] - sums[starts] >= THRESHOLD - 1e-6):
-            passage = words[starts[at]:ends[at]]
-            # The first bound counts repeated words again; this one does not.
+        for start in starts:
+            passage = words[start:start + 2 * stride]
             distinct = {word for word in passage if word in self.upper}
-            if sum(map(self.upper.__getitem__, distinct)) < THRESHOLD - 1e-6:
-                continue
             for item, score in self.search(distinct):
                 _, question, answer = self.items[item]
                 overlaps = []
