@@ -53,7 +53,7 @@ PERFORMANCE_SCHEMA = T.StructType([
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def split_features(features: list[str]) -> tuple[list[str], list[str]]:

@@ -17,6 +17,9 @@ from gridsense.schemas import PLANT_COLUMNS
 GOLD_COLUMNS = ["plant_id", "device_id", "plant_type", "device_type", "device_operational_status",
                 "reading_time", "reading_1", "reading_2", "reading_3"]
 
+# Buckets over which plant groups are spread when groups are paired.
+PAIR_BUCKETS = 64
+
 
 def enrich_inner(facts: DataFrame, plants: DataFrame, on: str = "device_id") -> DataFrame:
     """Inner equi-join on the device only; dates play no part.  The nine-column gold detail."""
@@ -53,35 +56,20 @@ def unknown_devices(readings: DataFrame, plants: DataFrame) -> DataFrame:
     return per_device.join(plants.select("device_id"), "device_id", "left_anti")
 
 
-def plant_cross_counts(readings: DataFrame, plants: DataFrame, max_inline_groups: int = 10_000) -> DataFrame:
+def plant_cross_counts(readings: DataFrame, plants: DataFrame) -> DataFrame:
     """Counts of the unkeyed pairing of every reading with every plant row, per plant, plant type,
     device type and status.
 
     The pairing of readings is never materialised: readings are counted per device type and status
     (NULL device types count 0), plant rows per plant and type, and each pair of groups gets the
-    product.  Up to ``max_inline_groups`` plant groups are attached to every reading group as a
-    literal array; beyond that, the plant groups are spread over buckets and every reading group is
-    replicated once per bucket, so the pairs are produced by an ordinary distributed equi-join.
+    product.  The plant groups are spread over buckets and every reading group, of which there are
+    few, is repeated once per bucket, so an ordinary equi-join makes the pairs.
     """
     reading_groups = (readings.groupBy("device_type", "device_operational_status")
                       .agg(F.count("device_type").alias("_n")))
     plant_groups = plants.groupBy("plant_id", "plant_type").agg(F.count(F.lit(1)).alias("_p"))
-    inline = plant_groups.limit(max_inline_groups + 1).collect()
-    if len(inline) <= max_inline_groups:
-        if not inline:
-            return readings.sparkSession.createDataFrame(
-                [], "plant_id INT, plant_type STRING, device_type STRING, device_operational_status STRING, "
-                    "count BIGINT")
-        structs = [F.struct(F.lit(r.plant_id).cast("int").alias("plant_id"),
-                            F.lit(r.plant_type).cast("string").alias("plant_type"),
-                            F.lit(r._p).cast("long").alias("_p")) for r in inline]
-        paired = reading_groups.withColumn("_pair", F.explode(F.array(*structs))).select(
-            "device_type", "device_operational_status", "_n", "_pair.*")
-    else:
-        buckets = max(2, plant_groups.count() // max_inline_groups + 1)
-        spread = plant_groups.withColumn("_b", F.pmod(F.xxhash64("plant_id", "plant_type"), F.lit(buckets)))
-        replicated = reading_groups.withColumn("_b", F.explode(F.sequence(F.lit(0).cast("long"),
-                                                                          F.lit(buckets - 1).cast("long"))))
-        paired = replicated.join(spread, "_b", "inner")
+    spread = plant_groups.withColumn("_b", F.pmod(F.xxhash64("plant_id", "plant_type"), F.lit(PAIR_BUCKETS)).cast("int"))
+    repeated = reading_groups.withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(PAIR_BUCKETS - 1))))
+    paired = repeated.join(spread, "_b", "inner")
     return paired.select("plant_id", "plant_type", "device_type", "device_operational_status",
                          (F.col("_n") * F.col("_p")).cast("long").alias("count"))

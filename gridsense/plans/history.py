@@ -45,10 +45,6 @@ def load_bronze(spark: SparkSession, tables_dir: str, dest: str | None = None) -
     return bronze
 
 
-def bronze_rows_per_date(bronze: DataFrame) -> DataFrame:
-    return daily_counts_of(bronze)
-
-
 # --- simple counts -------------------------------------------------------------------------------
 
 def daily_counts_of(df: DataFrame) -> DataFrame:

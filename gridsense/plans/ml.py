@@ -157,8 +157,10 @@ def feature_vectors(spark: SparkSession, tables_dir: str, n: int = TRAIN_ROWS) -
     """Model inputs per training row: six numeric features (NULL as NaN), then one-hot device
     type and device id over the categories seen in train rows (unseen values all zeros)."""
     data = split_rows(refresh(spark, tables_dir).training.read(), n=n)
-    spec = fit_feature_spec(data.where(F.col("split") == "train"), NUMERIC_FEATURES, CATEGORICAL_FEATURES)
-    return data.select("id", spec.array_column(impute=False).alias("features"))
+    # A row of the result holds a number per category, so the list of categories is no larger than that.
+    spec = fit_feature_spec(data.where(F.col("split") == "train"), NUMERIC_FEATURES, CATEGORICAL_FEATURES,
+                            max_categories=None)
+    return spec.with_dense_vector(data, "features").select("id", "features")
 
 
 # --- classifiers ---------------------------------------------------------------------------------

@@ -3,6 +3,9 @@ bronze / dimension / silver / gold pipeline."""
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from gridsense.operators.quality import (ConstrainedTable, ConstraintViolation,
                                          expect_or_drop, expect_or_drop_observed, rule_failure_counts)
 from gridsense.schemas import PLANTS_SCHEMA, READINGS_SCHEMA
 from gridsense.session import new_workspace
+from gridsense.sources.storage import committed_subfolders
 from gridsense.sources.tables import read_declared, read_table, table_path
 from gridsense.streaming.jobs import run_append
 from gridsense.streaming.sources import stream_parquet
@@ -88,32 +92,39 @@ def quality_tiers(spark: SparkSession, tables_dir: str, workspace: str | None =
     job resumes where it stopped.  Each table is registered in the session catalog with its tier
     as the ``quality`` table property.  Returns gold."""
     ws = workspace or new_workspace(spark, "tiers")
-    db = "tiers_" + ws.rstrip("/").rsplit("-", 1)[-1]
+    db = "tiers_" + hashlib.sha256(ws.encode()).hexdigest()[:16]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{ws}/catalog'")
 
-    def save(df: DataFrame, name: str, tier: str) -> None:
-        df.write.mode("errorifexists").option("path", f"{ws}/{name}").saveAsTable(f"{db}.{name}")
-        spark.sql(f"ALTER TABLE {db}.{name} SET TBLPROPERTIES ('quality' = '{tier}')")
+    def stored(df: DataFrame, name: str) -> str:
+        """The folder of a table that is written once; what a stopped run left unfinished is ignored."""
+        done = committed_subfolders(spark, ws, f"{name}-")
+        if done:
+            return min(done)
+        path = f"{ws}/{name}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def register(name: str, path: str, tier: str) -> None:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{name} USING parquet LOCATION '{path}' "
+                  f"TBLPROPERTIES ('quality' = '{tier}')")
 
-    save(read_declared(spark, table_path(tables_dir, "readings"), READINGS_SCHEMA), "bronze", "Bronze")
-    save(read_declared(spark, table_path(tables_dir, "plants"), PLANTS_SCHEMA), "dim_plant", "Dim")
+    bronze = stored(read_declared(spark, table_path(tables_dir, "readings"), READINGS_SCHEMA), "bronze")
+    register("bronze", bronze, "Bronze")
+    register("dim_plant", stored(read_declared(spark, table_path(tables_dir, "plants"), PLANTS_SCHEMA), "dim_plant"), "Dim")
 
     rules = {"not_corrupted": F.col("device_operational_status") != "CORRUPTED",
              "reading_1_valid": F.col("reading_1") != 999.99,
              "reading_2_valid": F.col("reading_2") != 999.99,
              "reading_3_valid": F.col("reading_3") != 999.99}
-    bronze_stream = stream_parquet(spark, f"{ws}/bronze", READINGS_SCHEMA)
+    bronze_stream = stream_parquet(spark, bronze, READINGS_SCHEMA)
     run_append(expect_or_drop(bronze_stream, rules), f"{ws}/silver", f"{ws}/_checkpoints/silver")
-    rule_failure_counts(spark.read.table(f"{db}.bronze"), rules) \
-        .write.mode("errorifexists").parquet(f"{ws}/silver_rule_failures")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.silver USING parquet LOCATION '{ws}/silver' "
-              "TBLPROPERTIES ('quality' = 'Silver')")
+    stored(rule_failure_counts(spark.read.table(f"{db}.bronze"), rules), "silver_rule_failures")
+    register("silver", f"{ws}/silver", "Silver")
 
     dim = spark.read.table(f"{db}.dim_plant")
     gold_stream = enrich_left(stream_parquet(spark, f"{ws}/silver", READINGS_SCHEMA), dim)
     gold = run_append(gold_stream, f"{ws}/gold", f"{ws}/_checkpoints/gold")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.gold USING parquet LOCATION '{ws}/gold' "
-              "TBLPROPERTIES ('quality' = 'Gold')")
+    register("gold", f"{ws}/gold", "Gold")
     return gold
 
 

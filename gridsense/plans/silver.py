@@ -216,8 +216,8 @@ def read_as_of_time(spark: SparkSession, tables_dir: str, when: dt.datetime | No
     Without ``when``, the moment just after version 1 was committed is used."""
     run = load_silver_history(spark, tables_dir, through=4)
     if when is None:
-        committed = {r.version: r.committed_at for r in run.silver.history().collect()}
-        when = committed[1]
+        committed = run.silver.history().where(F.col("version") == 1).select(F.unix_micros("committed_at")).first()[0]
+        when = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=committed)
     return run.silver.read_as_of_time(when)
 
 

@@ -95,6 +95,8 @@ def run_complete(agg: DataFrame, dest: str, checkpoint: str) -> DataFrame:
     table's newest state under ``dest/batch=<id>``, and readers take the latest committed one."""
     writer = agg.writeStream.outputMode("complete").foreachBatch(write_batch_folder(dest))
     run_until_drained(writer, checkpoint)
+    if not committed_subfolders(agg.sparkSession, dest, "batch="):
+        return agg.sparkSession.createDataFrame([], agg.schema)
     return read_latest_batch(agg.sparkSession, dest).select(*agg.columns)
 
 
@@ -142,11 +144,7 @@ def read_upserted(spark: SparkSession, dest: str) -> DataFrame:
     base_no = max((_folder_number(b) for b in bases), default=-1)
     paths = [b for b in bases if _folder_number(b) == base_no]
     paths += sorted(b for b in batches if _folder_number(b) > base_no)
-    frames = [spark.read.parquet(p) for p in paths]
-    merged = frames[0]
-    for f in frames[1:]:
-        merged = merged.unionByName(f)
-    return _first_per_id(merged, ascending=False)
+    return _first_per_id(spark.read.parquet(*paths), ascending=False)
 
 
 def compact_upserts(spark: SparkSession, dest: str) -> None:
@@ -184,15 +182,17 @@ def append_first_delivery(stream: DataFrame, dest: str, checkpoint: str) -> Data
 
     def write(batch: DataFrame, batch_id: int) -> None:
         first = _first_per_id(batch, ascending=True)
-        if path_exists(spark, dest):
+        earlier = [p for p in committed_subfolders(spark, dest, "batch=") if _folder_number(p) != batch_id]
+        if earlier:
             # Only ids of this batch are looked up: the semi-join's small side is the batch, so
             # silver's id column is scanned but not shuffled.
-            seen = (spark.read.parquet(dest).where(F.col("batch") != batch_id).select("id")
+            seen = (spark.read.schema("id " + stream.schema["id"].dataType.simpleString()).parquet(*earlier)
                     .join(first.select("id"), "id", "left_semi"))
             first = first.join(seen, "id", "left_anti")
         write_once(first, f"{dest}/batch={batch_id}")
     run_until_drained(stream.writeStream.foreachBatch(write), checkpoint)
-    return spark.read.parquet(dest).select(*stream.columns)
+    written = committed_subfolders(spark, dest, "batch=")
+    return spark.read.schema(stream.schema).parquet(*written) if written else spark.createDataFrame([], stream.schema)
 
 
 def ingest_files(stream: DataFrame, bronze: str, checkpoint: str) -> DataFrame:

@@ -1,8 +1,25 @@
 """Jobs that write tables give the same result when run again, or after a stop that left files behind."""
 
 import os
+import time
 
-from gridsense.plans import history, ml, quality, registry, setup
+import pytest
+from pyspark.sql import functions as F
+
+from gridsense.ml.encoding import FeatureSpec
+from gridsense.operators.snapshots import SnapshotTable
+from gridsense.plans import history, ml, quality, registry, setup, silver
+from gridsense.streaming import jobs
+
+
+@pytest.fixture
+def new_york(monkeypatch):
+    """The driver's clock in another time zone than the session's."""
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    yield
+    monkeypatch.undo()
+    time.tzset()
 
 
 def test_features_can_be_refreshed_twice_in_one_workspace(spark, sf01, tmp_path):
@@ -44,3 +61,49 @@ def test_sentinel_filter_reaches_the_scan(spark, sf01):
     plan = history.sentinel_rows(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     pushed = plan.split("PushedFilters: ")[1].split("ReadSchema")[0]
     assert "999.99" in pushed
+
+
+def test_tiers_resume_in_one_workspace(spark, sf01, tmp_path):
+    os.makedirs(tmp_path / "bronze-unfinished" / "_temporary")
+    first = quality.quality_tiers(spark, sf01, str(tmp_path)).count()
+    assert first and quality.quality_tiers(spark, sf01, str(tmp_path)).count() == first
+
+
+def test_commit_after_an_interrupted_one(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path))
+    table.commit(spark.range(3), "WRITE")
+    os.makedirs(tmp_path / "v=1" / "_temporary")
+    os.makedirs(tmp_path / "v=1-unfinished")
+    again = SnapshotTable(spark, str(tmp_path))
+    assert again.commit(spark.range(5), "WRITE") == 1
+    assert again.read().count() == 5 and again.read(0).count() == 3
+
+
+def test_first_deliveries_after_an_interrupted_batch(spark, tmp_path):
+    spark.range(4).withColumn("ingest_time", F.current_timestamp()).write.parquet(str(tmp_path / "in"))
+    os.makedirs(tmp_path / "out" / "batch=0" / "_temporary")
+    schema = spark.read.parquet(str(tmp_path / "in")).schema
+    for _ in range(2):
+        stream = spark.readStream.schema(schema).parquet(str(tmp_path / "in"))
+        kept = jobs.append_first_delivery(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+        assert sorted(r["id"] for r in kept.collect()) == [0, 1, 2, 3]
+
+
+def test_times_do_not_depend_on_the_drivers_zone(spark, sf01, tmp_path, new_york):
+    by_time, by_version = silver.read_as_of_time(spark, sf01), silver.read_as_of_version(spark, sf01)
+    assert by_time.count() == by_version.count()
+    events = registry.model_promotion(spark, sf01, str(tmp_path / "log"))
+    dated = events.agg(F.max(F.unix_seconds("event_time"))).first()[0]
+    assert abs(dated - time.time()) < 600
+
+
+def test_dense_vectors_of_many_devices(spark):
+    ids = [f"device-{n:05d}" for n in range(3000)]
+    spec = FeatureSpec(["x"], ["kind", "device_id"], {"kind": ["a", "b"], "device_id": ids})
+    rows = [(1.0, "b", ids[7]), (None, None, ids[-1]), (2.0, "new", None)]
+    df = spark.createDataFrame(rows, "x DOUBLE, kind STRING, device_id STRING")
+    found = {r["device_id"]: r["v"] for r in spec.with_dense_vector(df, "v").collect()}
+    assert all(len(v) == 3003 for v in found.values())
+    assert [i for i, v in enumerate(found[ids[7]]) if v] == [0, 2, 10]
+    assert found[ids[-1]][0] != found[ids[-1]][0] and found[ids[-1]][-1] == 1.0 and sum(found[ids[-1]][1:]) == 1.0
+    assert found[None][0] == 2.0 and not any(found[None][1:])

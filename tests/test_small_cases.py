@@ -3,6 +3,7 @@ operators against the plain single-window forms."""
 
 import datetime as dt
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -216,14 +217,19 @@ def test_nearest_valid_brute_force(spark, bucket_seconds):
             assert got[r[0]] == (prev, nxt), r
 
 
-def test_cross_counts_inline_and_replicated_agree(spark, sf01):
+def test_cross_counts_equal_the_counted_pairs(spark, sf01):
     from gridsense.operators.joins import plant_cross_counts
-    readings_df = spark.read.parquet(f"{sf01}/readings.parquet")
-    plants_df = spark.read.parquet(f"{sf01}/plants.parquet")
-    inline = plant_cross_counts(readings_df, plants_df)
-    replicated = plant_cross_counts(readings_df, plants_df, max_inline_groups=1)
-    assert sorted(map(repr, inline.collect())) == sorted(map(repr, replicated.collect()))
-    assert inline.count() > 0
+    readings_df = spark.read.parquet(f"{sf01}/readings.parquet").limit(300)
+    plants_df = spark.read.parquet(f"{sf01}/plants.parquet").limit(40)
+    rows, plant_rows, counted = readings_df.collect(), plants_df.collect(), Counter()
+    readings_df = spark.createDataFrame(rows, readings_df.schema)
+    plants_df = spark.createDataFrame(plant_rows, plants_df.schema)
+    for r in rows:
+        for p in plant_rows:
+            counted[p.plant_id, p.plant_type, r.device_type, r.device_operational_status] += r.device_type is not None
+    got = {tuple(row)[:4]: row["count"] for row in plant_cross_counts(readings_df, plants_df).collect()}
+    assert got == dict(counted)
+    assert plant_cross_counts(readings_df, plants_df.limit(0)).isEmpty()
 
 
 def test_observed_duplicate_source_leaves_no_version(spark, tmp_path):
