@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridsense.ml.encoding import CATEGORICAL_FEATURES, fit_feature_spec, sorted_distinct
-from gridsense.ml.models import StatusModel, fit_boosted, fit_ridge
+from gridsense.ml.models import (MIN_NODE_SHARE, MIN_VALUE_ROWS, WIDE_FEATURE, StatusModel, TrainingVectors,
+                                 fit_boosted, fit_ridge, training_vectors)
 from gridsense.operators.metrics import class_report, confusion_counts, report_metrics
 from gridsense.operators.registry import current_stages, production_versions
 from gridsense.sources.storage import path_exists
@@ -131,7 +132,7 @@ class ModelStore:
 
 def predict(model: StatusModel, df: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns plus ``prediction``, computed by the model's SQL expression."""
-    return df.select(*keep, model.prediction().alias("prediction"))
+    return model.with_weights(df).select(*keep, model.prediction().alias("prediction"))
 
 
 def evaluate(model: StatusModel, df: DataFrame, label: str = LABEL) -> tuple[DataFrame, dict]:
@@ -141,34 +142,51 @@ def evaluate(model: StatusModel, df: DataFrame, label: str = LABEL) -> tuple[Dat
     return report, report_metrics(report)
 
 
+def encode_training_rows(train: DataFrame, features: list[str], label: str = LABEL) -> TrainingVectors:
+    """The rows that boosted trees are fitted on, encoded once."""
+    spec = fit_feature_spec(train, *split_features(features), min_share=MIN_NODE_SHARE)
+    return training_vectors(train, spec, label, sorted_distinct(train, label))
+
+
 def fit_model(train: DataFrame, kind: str, params: dict, features: list[str], model_dir: str,
-              label: str = LABEL, parallelism: int = 8) -> StatusModel:
-    numeric, categorical = split_features(features)
-    spec = fit_feature_spec(train, numeric, categorical)
-    classes = sorted_distinct(train, label)
+              label: str = LABEL, parallelism: int = 8, vectors: TrainingVectors | None = None) -> StatusModel:
+    """Fits a model; pass persisted ``vectors`` to fit several boosted-tree models on the same rows."""
     if kind == "ridge":
-        return fit_ridge(train, spec, label, classes, alpha=params.get("alpha", 1.0))
-    return fit_boosted(train, spec, label, classes, f"{model_dir}/spark_model",
-                       trees=int(params.get("n_estimators", 20)), depth=int(params.get("max_depth", 1)),
-                       min_gain=float(params.get("gamma", 0.0)), parallelism=parallelism)
+        numeric, categorical = split_features(features)
+        wide = WIDE_FEATURE if WIDE_FEATURE in categorical else None
+        spec = fit_feature_spec(train, numeric, [c for c in categorical if c != wide])
+        return fit_ridge(train, spec, label, sorted_distinct(train, label), float(params.get("alpha", 1.0)),
+                         params.get("fit_intercept", True), params.get("normalize", False), wide,
+                         params.get("min_value_rows", MIN_VALUE_ROWS))
+    own = encode_training_rows(train, features, label) if vectors is None else None
+    if own:
+        own.rows.persist()
+    try:
+        return fit_boosted(own or vectors, f"{model_dir}/spark_model", trees=int(params.get("n_estimators", 20)),
+                           depth=int(params.get("max_depth", 1)), min_gain=float(params.get("gamma", 0.0)),
+                           parallelism=parallelism)
+    finally:
+        if own:
+            own.rows.unpersist()
 
 
 def train_and_log(store: ModelStore, train: DataFrame, test: DataFrame, kind: str, params: dict,
                   features: list[str], model_name: str, experiment_id: int, source_table: str,
                   source_version: int | None, label: str = LABEL, note: str | None = None,
-                  parallelism: int = 8, defer: list | None = None) -> tuple[str, StatusModel, dict]:
+                  parallelism: int = 8, defer: list | None = None,
+                  vectors: TrainingVectors | None = None) -> tuple[str, StatusModel, dict]:
     """Fits a model, saves it, scores the test rows and appends a run with parameters, source
     table and version, and the test metrics.  Returns the run id, the model and the metrics.
     With ``defer`` the run row is added to that list instead, for one later append."""
     run_id = uuid.uuid4().hex
     start = _now()
-    model = fit_model(train, kind, params, features, store.artifact(run_id), label, parallelism)
+    model = fit_model(train, kind, params, features, store.artifact(run_id), label, parallelism, vectors)
     model.save(store.spark, store.artifact(run_id))
     _, metrics = evaluate(model, test, label)
     p = {"model_type": kind, "n_estimators": None, "max_depth": None, "gamma": None, "alpha": None,
          "fit_intercept": None, "normalize": None}
     if kind == "ridge":
-        p.update(alpha=float(params.get("alpha", 1.0)), fit_intercept=True, normalize=False)
+        p.update({name: model.params[name] for name in ("alpha", "fit_intercept", "normalize")})
     else:
         p.update(n_estimators=int(params.get("n_estimators", 20)), max_depth=int(params.get("max_depth", 1)),
                  gamma=float(params.get("gamma", 0.0)))
@@ -190,6 +208,8 @@ def tune(store: ModelStore, train: DataFrame, test: DataFrame, features: list[st
     logged as a run.  Trials run as concurrent Spark jobs.  The best trial's run is noted 'best'."""
     rng = random.Random(seed)
     run_rows: list = []
+    vectors = encode_training_rows(train, features)
+    vectors.rows.persist()
     settings = [(i + 1, rng.randint(1, 14), rng.randint(1, 3), rng.uniform(0.01, 1.0)) for i in range(trials)]
 
     def run_trial(s):
@@ -197,11 +217,14 @@ def tune(store: ModelStore, train: DataFrame, test: DataFrame, features: list[st
         run_id, _, metrics = train_and_log(store, train, test, "boosted_trees",
                                            {"n_estimators": n, "max_depth": depth, "gamma": gamma},
                                            features, model_name, experiment_id, source_table, source_version,
-                                           note=f"trial {trial}", parallelism=2, defer=run_rows)
+                                           note=f"trial {trial}", parallelism=2, defer=run_rows, vectors=vectors)
         return trial, n, depth, gamma, metrics["weighted_avg__f1_score"], run_id
 
-    with ThreadPoolExecutor(max_workers=concurrent) as pool:
-        results = list(pool.map(run_trial, settings))
+    try:
+        with ThreadPoolExecutor(max_workers=concurrent) as pool:
+            results = list(pool.map(run_trial, settings))
+    finally:
+        vectors.rows.unpersist()
     best = min(results, key=lambda r: (1.0 - r[4], r[0]))
     run_rows = [r[:-1] + (f"{r[-1]}; best",) if r[0] == best[5] else r for r in run_rows]
     store.append("runs", run_rows, RUNS_SCHEMA)
@@ -223,7 +246,11 @@ def drift_check(store: ModelStore, model_name: str, data: DataFrame, threshold:
 
 
 def register_scoring_function(spark: SparkSession, model: StatusModel, name: str = "predict_status") -> str:
-    """Registers the model as a session SQL function taking its input features by name."""
+    """Registers the model as a session SQL function taking its input features by name.
+
+    A model with a table of weights cannot be one expression; score it with :func:`predict`."""
+    if model.wide is not None:
+        raise ValueError(f"the weights of {model.wide} are a table: use predict")
     types = {c: "DOUBLE" for c in model.spec.numeric}
     types.update({c: "STRING" for c in model.spec.categorical})
     args = ", ".join(f"{c} {types[c]}" for c in model.spec.inputs())

@@ -1,15 +1,18 @@
 """Classifiers of operational status, trained on Spark and compiled to SQL for scoring.
 
 * Ridge: per class, least squares with an L2 penalty on targets +1 / -1; the score is linear.
-  The normal equations need only X'X and X'Y, which every task sums over its rows with NumPy
-  (one pass, results of size features x features); the small system is solved on the driver.
+  Device ids can be very many, so their weights are never part of a dense system: given the other
+  weights, a device's weight follows from its own sums alone.  Spark adds up those sums per device,
+  the driver solves a system of the few other features, and the device weights stay a table.
 * Boosted trees: Spark ML gradient-boosted trees, one binary model per class (one-vs-rest); a
-  class's score is the boosted margin.
+  class's score is the boosted margin.  A split must leave ``MIN_NODE_SHARE`` of the rows on each
+  side, so a device id with fewer rows could never be split off and gets no slot.
 
 A fitted model is plain data (feature encoding, classes, weights or trees).  It compiles into
 one SQL expression that returns the class with the highest score (ties to the first class in
 sorted order), so batch scoring, stream scoring and the SQL function are the same expression,
-evaluated inside the JVM with code generation instead of a Python UDF.
+evaluated inside the JVM with code generation instead of a Python UDF.  Where weights are a table,
+:meth:`StatusModel.with_weights` joins them to the rows first.
 """
 
 from __future__ import annotations
@@ -21,16 +24,28 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import GBTClassifier, OneVsRest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridsense.ml.encoding import FeatureSpec, quote_ident, sql_double, sql_string
 
+# Least share of the training rows on each side of a tree's split; also bounds the slots per feature.
+MIN_NODE_SHARE = 0.002
+# The categorical feature whose ridge weights are kept as a table.
+WIDE_FEATURE = "device_id"
+# Training rows that a value of it needs for a weight of its own.  Mistyped ids are seen once or twice;
+# a weight would only learn those rows' labels by heart.  Rarer values count as unseen ones do.
+MIN_VALUE_ROWS = 30
+
 
 @dataclass
 class StatusModel:
-    """A fitted classifier: ``kind`` is 'ridge' or 'boosted_trees'."""
+    """A fitted classifier: ``kind`` is 'ridge' or 'boosted_trees'.
+
+    ``value_weights`` (value, value_weights: one number per class) holds the ridge weights of the
+    values of ``wide``."""
     kind: str
     classes: list[str]
     spec: FeatureSpec
@@ -38,11 +53,14 @@ class StatusModel:
     intercepts: list[float] = field(default_factory=list)
     weights: list[list[float]] = field(default_factory=list)
     trees: list[list[tuple[float, dict]]] = field(default_factory=list)
+    wide: str | None = None
+    value_weights: DataFrame | None = None
 
     # -- scoring ---------------------------------------------------------------------------------
     def class_score_sql(self, i: int) -> str:
         if self.kind == "ridge":
-            return _linear_sql(self.spec, self.intercepts[i], self.weights[i])
+            own = f" + coalesce(element_at(value_weights, {i + 1}), 0.0D)" if self.wide else ""
+            return _linear_sql(self.spec, self.intercepts[i], self.weights[i]) + own
         return _ensemble_sql(self.spec, self.trees[i])
 
     def prediction_sql(self) -> str:
@@ -57,11 +75,18 @@ class StatusModel:
     def prediction(self) -> Column:
         return F.expr(self.prediction_sql())
 
+    def with_weights(self, df: DataFrame) -> DataFrame:
+        """``df`` with what :meth:`prediction` needs besides the features."""
+        if self.wide is None:
+            return df
+        weights = self.value_weights.withColumnRenamed("value", "weighted_value")
+        return df.join(weights, F.col(quote_ident(self.wide)) == F.col("weighted_value"), "left")
+
     # -- persistence -----------------------------------------------------------------------------
     def to_json(self) -> str:
         return json.dumps({"kind": self.kind, "classes": self.classes, "spec": json.loads(self.spec.to_json()),
                            "params": self.params, "intercepts": self.intercepts, "weights": self.weights,
-                           "trees": self.trees})
+                           "trees": self.trees, "wide": self.wide})
 
     @staticmethod
     def from_json(text: str) -> "StatusModel":
@@ -73,19 +98,23 @@ class StatusModel:
     def save(self, spark, path: str) -> None:
         spark.createDataFrame([(self.to_json(),)], "model STRING").coalesce(1).write.mode("errorifexists") \
             .json(os.path.join(path, "scorer"))
+        if self.wide is not None:
+            self.value_weights.write.mode("errorifexists").parquet(os.path.join(path, "value_weights"))
+            self.value_weights = spark.read.parquet(os.path.join(path, "value_weights"))
 
     @staticmethod
     def load(spark, path: str) -> "StatusModel":
-        return StatusModel.from_json(spark.read.json(os.path.join(path, "scorer")).first()["model"])
+        model = StatusModel.from_json(spark.read.json(os.path.join(path, "scorer")).first()["model"])
+        if model.wide is not None:
+            model.value_weights = spark.read.parquet(os.path.join(path, "value_weights"))
+        return model
 
 
 def _linear_sql(spec: FeatureSpec, intercept: float, weights: list[float]) -> str:
     terms = [sql_double(intercept)]
-    slots = spec.slot_sql(impute=True)
-    pos = 0
-    for _ in spec.numeric:
-        terms.append(f"{sql_double(weights[pos])} * {slots[pos]}")
-        pos += 1
+    for weight, c in zip(weights, spec.numeric):
+        terms.append(f"{sql_double(weight)} * {spec.number_sql(c)}")
+    pos = len(spec.numeric)
     for c in spec.categorical:
         cats = spec.categories[c]
         if cats:
@@ -120,52 +149,77 @@ def _label_index(label: str, classes: list[str]) -> Column:
     return idx
 
 
-def fit_ridge(train: DataFrame, spec: FeatureSpec, label: str, classes: list[str],
-              alpha: float = 1.0) -> StatusModel:
-    """Ridge classifier: per class, minimise ||t - Xw - b||^2 + alpha ||w||^2 with t = +1 for the
-    class and -1 otherwise (intercept not penalised); predict the class of highest score."""
-    p, k = spec.size + 1, len(classes)
-    data = train.select(spec.array_column(impute=True).alias("x"), _label_index(label, classes).alias("y")) \
-        .where(F.col("y").isNotNull())
+def _products(rows: DataFrame, width: int) -> np.ndarray:
+    """Sum over rows (x: ``width`` numbers, share) of share * x x', added up by tasks, then by Spark."""
 
     def partial_sums(batches):
-        gram = np.zeros((p, p))
-        cross = np.zeros((p, k))
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.column_stack([np.vstack(pdf["x"].to_numpy()), np.ones(len(pdf))])
-            t = -np.ones((len(pdf), k))
-            t[np.arange(len(pdf)), pdf["y"].to_numpy().astype(int)] = 1.0
-            gram += x.T @ x
-            cross += x.T @ t
-        values = np.concatenate([gram.ravel(), cross.ravel()])
-        yield pd.DataFrame({"i": np.arange(values.size, dtype=np.int64), "v": values})
-
-    sums = (data.mapInPandas(partial_sums, "i BIGINT, v DOUBLE").groupBy("i").agg(F.sum("v").alias("v"))
-            .collect())
-    flat = np.zeros(p * p + p * k)
-    for r in sums:
+        total = np.zeros((width, width))
+        for batch in batches:
+            if len(batch):
+                x = np.vstack(batch["x"].to_numpy())
+                total += x.T @ (x * batch["share"].to_numpy()[:, None])
+        yield pd.DataFrame({"i": np.arange(total.size), "v": total.ravel()})
+
+    flat = np.zeros(width * width)
+    for r in rows.mapInPandas(partial_sums, "i BIGINT, v DOUBLE").groupBy("i").agg(F.sum("v").alias("v")).collect():
         flat[r["i"]] = r["v"]
-    gram, cross = flat[:p * p].reshape(p, p), flat[p * p:].reshape(p, k)
-    penalty = np.eye(p) * alpha
-    penalty[-1, -1] = 0.0
-    coef = np.linalg.lstsq(gram + penalty, cross, rcond=None)[0]
-    return StatusModel("ridge", classes, spec, {"alpha": alpha},
-                       intercepts=[float(v) for v in coef[-1, :]],
-                       weights=[[float(v) for v in coef[:-1, j]] for j in range(k)])
-
-
-def _nodes_to_tree(nodes: dict[int, dict], node_id: int) -> dict:
-    n = nodes[node_id]
-    if n["leftChild"] < 0:
-        return {"leaf": True, "value": float(n["prediction"])}
-    split = n["split"]
-    if split["numCategories"] != -1:
-        raise ValueError("categorical splits are not expected")
-    return {"leaf": False, "feature": int(split["featureIndex"]),
-            "threshold": float(split["leftCategoriesOrThreshold"][0]),
-            "left": _nodes_to_tree(nodes, n["leftChild"]), "right": _nodes_to_tree(nodes, n["rightChild"])}
+    return flat.reshape(width, width)
+
+
+def fit_ridge(train: DataFrame, spec: FeatureSpec, label: str, classes: list[str], alpha: float = 1.0,
+              fit_intercept: bool = True, normalize: bool = False, wide: str | None = None,
+              min_value_rows: int = MIN_VALUE_ROWS) -> StatusModel:
+    """Ridge classifier: per class, minimise ||t - Xw - b||^2 + alpha ||w||^2 with t = +1 for the
+    class and -1 otherwise (intercept not penalised); predict the class of highest score.
+
+    ``spec`` holds the features but ``wide``, a categorical one with any number of values, of which
+    those with ``min_value_rows`` rows get a weight.
+    ``normalize`` penalises weights as if every feature were centred and scaled to length one; it
+    needs an intercept and is ignored without one."""
+    p, k = spec.size + fit_intercept, len(classes)
+    normalize = normalize and fit_intercept
+    inputs = [spec.model_input()] + ([F.array(F.lit(1.0))] if fit_intercept else [])
+    targets = F.transform(F.array(*[F.lit(c) for c in classes]),
+                          lambda c: F.when(F.col(label) == c, 1.0).otherwise(-1.0))
+    rows = train.where(F.col(label).isNotNull()).select(
+        F.concat(*inputs, targets).alias("x"), F.lit(1.0).alias("share"),
+        (F.col(quote_ident(wide)) if wide else F.lit(None).cast("string")).alias("value"))
+    total = _products(rows.select("x", "share"), p + k)
+    penalty = np.full(p, float(alpha))
+    n_rows = total[p - 1, p - 1] if fit_intercept else 0.0
+    if normalize and n_rows:
+        penalty *= np.diag(total)[:p] - total[p - 1, :p] ** 2 / n_rows
+    if fit_intercept:
+        penalty[-1] = 0.0
+    if wide:
+        # Per value: its sums of x, and one over its penalised number of rows.
+        own = F.lit(float(alpha)) * ((F.col("n") * (1 - F.col("n") / F.lit(float(n_rows)))) if normalize else F.lit(1.0))
+        sums = (rows.where(F.col("value").isNotNull()).groupBy("value")
+                .agg(F.count(F.lit(1)).alias("n"), F.array(*[F.sum(F.col("x")[i]) for i in range(p + k)]).alias("x"))
+                .where(F.col("n") >= min_value_rows)
+                .select("value", "x", (1.0 / (F.col("n") + own)).alias("share")))
+        total = total - _products(sums.select("x", "share"), p + k)
+    system = total[:p, :p] + np.diag(penalty)
+    scale = 1.0 / np.sqrt(np.maximum(np.diag(system), 1e-12))
+    coef = scale[:, None] * np.linalg.lstsq(system * np.outer(scale, scale), total[:p, p:] * scale[:, None],
+                                            rcond=None)[0]
+    model = StatusModel("ridge", classes, spec, {"alpha": alpha, "fit_intercept": fit_intercept, "normalize": normalize},
+                        intercepts=[float(v) for v in coef[-1, :]] if fit_intercept else [0.0] * k,
+                        weights=[[float(v) for v in coef[:spec.size, j]] for j in range(k)])
+    if wide:
+        left = [F.col("x")[p + j] - sum((F.col("x")[i] * float(coef[i, j]) for i in range(p)), F.lit(0.0))
+                for j in range(k)]
+        model.wide = wide
+        model.value_weights = sums.select("value", F.array(*[v * F.col("share") for v in left]).alias("value_weights"))
+    return model
+
+
+def _tree(node) -> dict:
+    """A fitted tree's nodes as plain data."""
+    if node.getClass().getSimpleName() == "LeafNode":
+        return {"leaf": True, "value": float(node.prediction())}
+    return {"leaf": False, "feature": int(node.split().featureIndex()), "threshold": float(node.split().threshold()),
+            "left": _tree(node.leftChild()), "right": _tree(node.rightChild())}
 
 
 # Training rows per partition of the cached training frame: boosting runs many small passes, so
@@ -173,36 +227,34 @@ def _nodes_to_tree(nodes: dict[int, dict], node_id: int) -> dict:
 ROWS_PER_PARTITION = 250_000
 
 
-def fit_boosted(train: DataFrame, spec: FeatureSpec, label: str, classes: list[str], model_dir: str,
-                trees: int = 20, depth: int = 1, min_gain: float = 0.0, seed: int = 42,
-                parallelism: int = 8, rows: int | None = None) -> StatusModel:
+@dataclass
+class TrainingVectors:
+    """Training rows encoded once for any number of tree fits: (features, label)."""
+    spec: FeatureSpec
+    classes: list[str]
+    rows: DataFrame
+
+
+def training_vectors(train: DataFrame, spec: FeatureSpec, label: str, classes: list[str]) -> TrainingVectors:
+    """Encodes training rows as sparse vectors; persist ``rows`` while fitting."""
+    data = train.select(array_to_vector(spec.model_input()).alias("all"), _label_index(label, classes).alias("label")) \
+        .where(F.col("label").isNotNull())
+    sparse = VectorAssembler(inputCols=["all"], outputCol="features").transform(data).select("features", "label")
+    return TrainingVectors(spec, classes, sparse.repartition(max(1, -(-train.count() // ROWS_PER_PARTITION))))
+
+
+def fit_boosted(vectors: TrainingVectors, model_dir: str, trees: int = 20, depth: int = 1, min_gain: float = 0.0,
+                seed: int = 42, parallelism: int = 8) -> StatusModel:
     """One-vs-rest gradient-boosted trees (Spark ML); the fitted Spark model is saved under
-    ``model_dir`` and its trees are read back from the saved files to build the scorer."""
-    spark = train.sparkSession
-    params = {"n_estimators": trees, "max_depth": depth, "gamma": min_gain}
+    ``model_dir`` and its trees make up the scorer."""
+    params, classes = {"n_estimators": trees, "max_depth": depth, "gamma": min_gain}, vectors.classes
     if len(classes) == 1:
-        return StatusModel("boosted_trees", classes, spec, params, trees=[[]])
-    data = train.select(array_to_vector(spec.array_column(impute=True)).alias("features"),
-                        _label_index(label, classes).alias("label")).where(F.col("label").isNotNull())
+        return StatusModel("boosted_trees", classes, vectors.spec, params, trees=[[]])
     gbt = GBTClassifier(maxIter=trees, maxDepth=depth, minInfoGain=min_gain, seed=seed,
-                        featuresCol="features", labelCol="label")
-    ovr = OneVsRest(classifier=gbt, featuresCol="features", labelCol="label",
-                    parallelism=max(1, min(parallelism, len(classes))))
-    rows = rows if rows is not None else data.count()
-    data = data.repartition(max(1, -(-rows // ROWS_PER_PARTITION))).persist()
-    try:
-        fitted = ovr.fit(data)
-    finally:
-        data.unpersist()
+                        minWeightFractionPerNode=MIN_NODE_SHARE, featuresCol="features", labelCol="label")
+    fitted = OneVsRest(classifier=gbt, featuresCol="features", labelCol="label",
+                       parallelism=max(1, min(parallelism, len(classes)))).fit(vectors.rows)
     fitted.write().save(model_dir)
-    per_class = []
-    for i, m in enumerate(fitted.models):
-        path = os.path.join(model_dir, f"model_{i}")
-        rows = spark.read.parquet(os.path.join(path, "data")).collect()
-        by_tree: dict[int, dict[int, dict]] = {}
-        for r in rows:
-            nd = r["nodeData"].asDict(recursive=True)
-            by_tree.setdefault(r["treeID"], {})[nd["id"]] = nd
-        weights = list(m.treeWeights)
-        per_class.append([(float(weights[t]), _nodes_to_tree(by_tree[t], 0)) for t in sorted(by_tree)])
-    return StatusModel("boosted_trees", classes, spec, params, trees=per_class)
+    return StatusModel("boosted_trees", classes, vectors.spec, params,
+                       trees=[[(float(w), _tree(t._java_obj.rootNode())) for w, t in zip(m.treeWeights, m.trees)]
+                              for m in fitted.models])

@@ -158,8 +158,7 @@ def feature_vectors(spark: SparkSession, tables_dir: str, n: int = TRAIN_ROWS) -
     type and device id over the categories seen in train rows (unseen values all zeros)."""
     data = split_rows(refresh(spark, tables_dir).training.read(), n=n)
     # A row of the result holds a number per category, so the list of categories is no larger than that.
-    spec = fit_feature_spec(data.where(F.col("split") == "train"), NUMERIC_FEATURES, CATEGORICAL_FEATURES,
-                            max_categories=None)
+    spec = fit_feature_spec(data.where(F.col("split") == "train"), NUMERIC_FEATURES, CATEGORICAL_FEATURES)
     return spec.with_dense_vector(data, "features").select("id", "features")
 
 
@@ -191,9 +190,11 @@ def _classify(spark: SparkSession, tables_dir: str, kind: str, params: dict) ->
     return lc.predict(model, p.test, ["id", F.col(LABEL).alias("label")])
 
 
-def ridge_classifier(spark: SparkSession, tables_dir: str, alpha: float = 1.0) -> DataFrame:
+def ridge_classifier(spark: SparkSession, tables_dir: str, alpha: float = 1.0, fit_intercept: bool = True,
+                     normalize: bool = False) -> DataFrame:
     """Linear least-squares (ridge) classifier: test rows with label and prediction."""
-    return _classify(spark, tables_dir, "ridge", {"alpha": alpha})
+    return _classify(spark, tables_dir, "ridge",
+                     {"alpha": alpha, "fit_intercept": fit_intercept, "normalize": normalize})
 
 
 def boosted_tree_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:

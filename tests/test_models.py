@@ -51,6 +51,13 @@ def test_ridge_laws(prepared):
     check_laws(prepared, lc.fit_model(prepared.train, "ridge", {"alpha": 1.0}, ml.TRAINING_FEATURES, "/unused"))
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.1", "odd"])
+def test_laws_at_other_scales(spark, data_root, tmp_path, folder):
+    p = ml.prepare(spark, f"{data_root}/{folder}", str(tmp_path / "models"))
+    for kind, params in (("ridge", {}), ("boosted_trees", ml.BOOSTED_PARAMS)):
+        check_laws(p, lc.fit_model(p.train, kind, params, ml.TRAINING_FEATURES, str(tmp_path / kind)))
+
+
 def test_boosted_laws_and_run_metrics(prepared, boosted):
     run_id, model, metrics = boosted
     check_laws(prepared, model)
