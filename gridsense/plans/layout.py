@@ -12,6 +12,7 @@ from gridsense.session import new_workspace
 from gridsense.sources.storage import list_files
 
 CLUSTER_COLUMNS = ["device_id", "device_operational_status"]
+TIE_COLUMNS = ["reading_time", "id"]
 
 
 def compact_table(spark: SparkSession, table: SnapshotTable, cols: list[str] = CLUSTER_COLUMNS,
@@ -22,7 +23,8 @@ def compact_table(spark: SparkSession, table: SnapshotTable, cols: list[str] = C
     src_bytes = sum(size for _, size in list_files(spark, table.version_path(latest)))
     src_rows = table.history().where(F.col("version") == latest).first()["rows"]
     return table.commit(table.read(latest), "OPTIMIZE",
-                        writer=lambda df, path: write_clustered(df, path, cols, src_bytes, src_rows, target_bytes))
+                        writer=lambda df, path: write_clustered(df, path, cols, src_bytes, src_rows, target_bytes,
+                                                                TIE_COLUMNS))
 
 
 def cluster_and_compact(spark: SparkSession, tables_dir: str, target_bytes: int = TARGET_FILE_BYTES,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridsense.functions.columns import count_if, valid_reading
@@ -143,3 +143,82 @@ m AS (
    AND p.start_day <= CAST(timezone('UTC', r.reading_time) AS DATE))
 SELECT id, device_id, reading_time, plant_id, plant_type FROM m WHERE rn = 1
 """
+
+
+def device_placement_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's plant placements as closed date ranges, with the readings sent during each.
+
+    A placement ends on its end date or the day before the device's next placement, whichever is
+    earlier; a current one has no last day.  Readings are counted per device and day before the join."""
+    readings, plants = _inputs(spark, tables_dir)
+    later = (Window.partitionBy("device_id").orderBy(F.unix_date("first_day"))
+             .rangeBetween(1, Window.unboundedFollowing))
+    placements = (plants.select("device_id", "plant_id", F.to_date("start_date", "yyyy-MM-dd").alias("first_day"),
+                                F.to_date("end_date", "yyyy-MM-dd").alias("end_day")).distinct()
+                  .withColumn("last_day", F.least("end_day", F.date_sub(F.min("first_day").over(later), 1)))
+                  .drop("end_day"))
+    daily = (drop_verbatim_repeats(readings).where(F.col("device_id").isNotNull() & F.col("reading_time").isNotNull())
+             .groupBy(F.col("device_id").alias("sender"), F.to_date("reading_time").alias("day"))
+             .agg(F.count(F.lit(1)).alias("sent")))
+    during = ((F.col("device_id") == F.col("sender")) & (F.col("day") >= F.col("first_day"))
+              & (F.col("last_day").isNull() | (F.col("day") <= F.col("last_day"))))
+    return (placements.join(daily, during, "left").groupBy("device_id", "plant_id", "first_day", "last_day")
+            .agg(F.coalesce(F.sum("sent"), F.lit(0)).cast("long").alias("readings")))
+
+
+DEVICE_PLACEMENT_HISTORY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM readings),
+p AS (
+  SELECT DISTINCT device_id, plant_id, CAST(start_date AS DATE) AS first_day, CAST(end_date AS DATE) AS end_day
+  FROM plants),
+q AS (
+  SELECT device_id, plant_id, first_day, least(end_day, (
+    SELECT min(n.first_day) - 1 FROM p n WHERE n.device_id = p.device_id AND n.first_day > p.first_day)) AS last_day
+  FROM p)
+SELECT q.device_id, q.plant_id, q.first_day, CAST(q.last_day AS DATE) AS last_day, count(r.device_id) AS readings
+FROM q LEFT JOIN r ON r.device_id = q.device_id
+  AND CAST(timezone('UTC', r.reading_time) AS DATE) BETWEEN q.first_day AND coalesce(q.last_day, DATE '9999-12-31')
+GROUP BY 1, 2, 3, 4
+"""
+
+
+def plant_daily_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per plant and UTC day: readings, the share of them that are NOMINAL, and hours without any.
+
+    Every plant has a row for every day between the first and the last reading of the history.
+    Readings are counted per device and hour before they meet the plants."""
+    readings, plants = _inputs(spark, tables_dir)
+    timed = readings.where(F.col("reading_time").isNotNull())
+    first, last = timed.agg(F.to_date(F.min("reading_time")), F.to_date(F.max("reading_time"))).first()
+    nominal = F.upper(F.trim("device_operational_status")) == "NOMINAL"
+    hourly = (drop_verbatim_repeats(timed).where(F.col("device_id").isNotNull())
+              .groupBy("device_id", F.date_trunc("hour", "reading_time").alias("hour"))
+              .agg(F.count(F.lit(1)).alias("n"), count_if(nominal).alias("good")))
+    daily = (hourly.join(plants.select("plant_id", "device_id").distinct(), "device_id")
+             .groupBy("plant_id", "hour").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
+             .groupBy("plant_id", F.to_date("hour").alias("reading_date"))
+             .agg(F.sum("n").alias("n"), F.sum("good").alias("good"), F.count(F.lit(1)).alias("hours")))
+    days = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    calendar = plants.select("plant_id").distinct().select("plant_id", F.explode(days).alias("reading_date"))
+    return calendar.join(daily, ["plant_id", "reading_date"], "left").select(
+        "plant_id", "reading_date", F.coalesce("n", F.lit(0)).cast("long").alias("readings"),
+        (F.col("good") / F.col("n")).alias("nominal_share"),
+        (24 - F.coalesce("hours", F.lit(0))).cast("int").alias("silent_hours"))
+
+
+PLANT_DAILY_AVAILABILITY_SQL = """
+WITH r AS (
+  SELECT DISTINCT *, timezone('UTC', reading_time) AS utc_time FROM readings WHERE reading_time IS NOT NULL),
+days AS (
+  SELECT CAST(unnest(generate_series(CAST(min(utc_time) AS DATE), CAST(max(utc_time) AS DATE), INTERVAL 1 DAY)) AS DATE)
+    AS reading_date FROM r),
+d AS (SELECT DISTINCT plant_id, device_id FROM plants),
+j AS (SELECT d.plant_id, r.* FROM r JOIN d ON r.device_id = d.device_id)
+SELECT p.plant_id, days.reading_date, count(j.utc_time) AS readings,
+  count(*) FILTER (WHERE upper(trim(j.device_operational_status)) = 'NOMINAL') / nullif(count(j.utc_time), 0)
+    AS nominal_share,
+  CAST(24 - count(DISTINCT hour(j.utc_time)) AS INTEGER) AS silent_hours
+FROM (SELECT DISTINCT plant_id FROM plants) p CROSS JOIN days
+LEFT JOIN j ON j.plant_id = p.plant_id AND CAST(j.utc_time AS DATE) = days.reading_date
+GROUP BY 1, 2
+"""

@@ -2,17 +2,29 @@ import os
 
 from pyspark.sql import functions as F
 
-from gridsense.operators.layout import file_profile, interleave_bits, prefix_key, write_clustered
+from gridsense.operators.layout import (cluster_by_zorder, file_profile, interleave_bits, range_bounds, range_number,
+                                        write_clustered)
 from gridsense.plans import layout, setup
 from tests.compare import assert_same_rows, duck
 
 
-def test_prefix_key_keeps_binary_order(spark):
-    words = ["", "A", "AB", "ABC", "ABD", "B", "a", "zzz", "9Y9N7T", "9Y9N7TTTT"]
-    df = spark.createDataFrame([(w,) for w in words], "w STRING").select("w", prefix_key("w").alias("k"))
-    rows = sorted(df.collect(), key=lambda r: r.w.encode())
+def test_range_numbers_keep_order_of_values_with_one_prefix(spark):
+    df = spark.range(5000).select(F.format_string("PLANT-%06d", "id").alias("w"))
+    bounds = range_bounds(df, "w")
+    rows = df.select("w", range_number("w", bounds).alias("k")).orderBy("w").collect()
     keys = [r.k for r in rows]
-    assert keys == sorted(keys)
+    assert keys == sorted(keys) and len(set(keys)) == 64
+    assert spark.createDataFrame([(None,)], "w STRING").select(range_number("w", bounds)).first()[0] == 0
+
+
+def test_clustering_splits_a_device_with_a_third_of_the_rows(spark):
+    i = F.col("id")
+    df = spark.range(60_000).select(
+        "id", F.when(i % 3 == 0, "FLEET-000").otherwise(F.format_string("FLEET-%03d", i % 200)).alias("device_id"),
+        F.when(i % 10 == 0, "FAULT").otherwise("NOMINAL").alias("status"))
+    sizes = [r["count"] for r in cluster_by_zorder(df, ["device_id", "status"], 16, ["id"])
+             .groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 60_000 and max(sizes) < 2 * 60_000 / 16
 
 
 def test_interleave_bits(spark):
