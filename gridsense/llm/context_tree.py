@@ -3,8 +3,9 @@
 A text is a sequence of words, each closed by a space, and one end mark.  Every byte is coded as eight
 binary choices; each choice is predicted from the bytes before it in the word, at all depths at once:
 a node's Krichevsky-Trofimov estimate is mixed with those of its longer contexts in proportion to how
-well each has coded the training text.  Counts come from all training words; a context is refined only
-while it holds a fixed share of them, so the tree's size has a bound that does not follow the corpus.
+well each has coded the training text.  Every context of the training texts takes part, however rare.
+Contexts that end in the same bytes form a branch, which is weighed in one task; what each byte costs
+after each context is a table, which grows with the corpus and is joined to the texts.
 """
 
 from __future__ import annotations
@@ -21,14 +22,19 @@ from gridsense.llm.texts import fold, fold_of, id_and_text, read_table
 from gridsense.session import new_workspace
 
 DEPTH = 6
-# A context is kept if it holds at least one part in this many of all training bytes, so each depth has
-# at most this many contexts.
-CONTEXT_SHARE = 1 << 16
+# Contexts with the same last bytes, this many, are one branch.
+BRANCH_DEPTH = 3
+# Grams weighed at a time, about.
+GROUP_GRAMS = 60_000
 # Words at least this frequent (one in so many) are looked up in the tasks; there are at most that many.
 FREQUENT_SHARE = 60_000
+# The most frequent grams are looked up in the tasks, at most this many; the others are joined.
+LOOKUP_GRAMS = 2_000_000
 END = b"\n"
 FOLDS, HELD_OUT_FOLD = 7, 2
 MEMO_WORDS = 600_000
+# Text whose grams a task counts at a time.
+COUNTED_BYTES = 8_000_000
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -36,18 +42,18 @@ def words_of(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
-def _grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of each coded word, the byte with the DEPTH bytes before it; and where words start."""
-    coded = [word if word == END else word + b" " for word in words]
-    sizes = np.fromiter(map(len, coded), np.int64, len(coded))
+def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte of each text, the byte with the DEPTH bytes before it in its word; and where texts start."""
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     starts = np.cumsum(sizes) - sizes
-    data = np.frombuffer(b"".join(coded), np.uint8).astype(np.uint64)
-    place = np.arange(len(data)) - np.repeat(starts, sizes)
-    grams = data.copy()
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    grams = data.astype(np.uint64)
     for back in range(1, DEPTH + 1):
-        earlier = np.zeros_like(data)
-        earlier[back:] = data[:-back] if len(data) > back else 0
-        grams |= np.where(place >= back, earlier, 0).astype(np.uint64) << np.uint64(8 * back)
+        grams[back:] |= data[:-back].astype(np.uint64) << np.uint64(8 * back)
+    first = np.union1d(starts, np.flatnonzero(data[:-1] == ord(" ")) + 1)
+    room = np.diff(np.append(first, len(data)))
+    for place in range(DEPTH):
+        grams[first[room > place] + place] &= np.uint64((1 << 8 * (place + 1)) - 1)
     return grams, starts
 
 
@@ -61,82 +67,55 @@ def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 
 class ContextTree:
-    """Binary nodes of all kept contexts, with their estimates and mixing weights."""
-
-    def __init__(self, counts: dict[int, tuple[np.ndarray, np.ndarray]]):
-        """``counts`` has, for each depth, the grams (context and next byte) of kept contexts and how often they occur."""
-        self.levels, below = [], None
-        for depth in range(DEPTH, -1, -1):
-            grams, counted = counts.get(depth, (np.zeros(0), np.zeros(0)))
-            grams, counted = np.asarray(grams).astype(np.uint64), np.asarray(counted, float)
-            context, byte = grams >> np.uint64(8), (grams & np.uint64(255)).astype(np.int64)
-            keys, bits, weights = [], [], []
-            for bit in range(8):
-                node = (1 << bit) | (byte >> (8 - bit))
-                keys.append((context << np.uint64(8)) | node.astype(np.uint64))
-                bits.append((byte >> (7 - bit)) & 1)
-                weights.append(counted)
-            keys, back = np.unique(np.concatenate(keys), return_inverse=True)
-            bits, weights = np.concatenate(bits), np.concatenate(weights)
-            ones = np.bincount(back, weights * bits, len(keys))
-            zeros = np.bincount(back, weights * (1 - bits), len(keys))
+    """Binary nodes of contexts of several depths, with their estimates and mixing weights.
+
+    A node is a context and the bits of the next byte so far.  The longest contexts are given with the
+    zeros and ones that followed them and, if still longer ones were weighed elsewhere, the log
+    probability of those together.  ``above`` has the same for the contexts one byte shorter than ``top``.
+    """
+
+    def __init__(self, keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, longer: np.ndarray | None = None,
+                 depth: int = DEPTH, top: int = 0):
+        self.levels = []
+        for level in range(depth, top - 1, -1):
             own = _log_kt(zeros, ones)
-            if below is None:
-                odds, block = np.full(len(keys), np.inf), own
-            else:
-                # Longer contexts of a node; those not kept stand together as one more.
-                long_keys, long_zeros, long_ones, long_block = below
-                parents = self._parents(long_keys, depth)
-                at = np.searchsorted(keys, parents)
-                rest_zeros = np.maximum(0, zeros - np.bincount(at, long_zeros, len(keys)))
-                rest_ones = np.maximum(0, ones - np.bincount(at, long_ones, len(keys)))
-                children = np.bincount(at, long_block, len(keys)) + _log_kt(rest_zeros, rest_ones)
-                odds = np.exp(np.clip(own - children, -700, 700))
-                odds[np.bincount(at, minlength=len(keys)) == 0] = np.inf
-                block = np.logaddexp(own, children) - math.log(2)
-            below = (keys, zeros, ones, block)
-            self.levels.insert(0, (keys, (ones + 0.5) / (zeros + ones + 1), odds))
-        self._known, self._costs = np.zeros(0, np.uint64), np.zeros(0)
-
-    @staticmethod
-    def _parents(keys: np.ndarray, depth: int) -> np.ndarray:
-        node, context = keys & np.uint64(255), keys >> np.uint64(8)
-        return ((context & np.uint64((1 << 8 * depth) - 1)) << np.uint64(8)) | node
-
-    def _log10(self, grams: np.ndarray) -> np.ndarray:
-        total, byte = np.zeros(len(grams)), (grams & np.uint64(255)).astype(np.int64)
-        for bit in range(8):
-            node = ((1 << bit) | (byte >> (8 - bit))).astype(np.uint64)
-            chance, alive, path = np.full(len(grams), 0.5), np.ones(len(grams), bool), []
-            for depth, (keys, estimate, odds) in enumerate(self.levels):
-                key = (((grams >> np.uint64(8)) & np.uint64((1 << 8 * depth) - 1)) << np.uint64(8)) | node
-                at = np.minimum(np.searchsorted(keys, key), max(0, len(keys) - 1))
-                alive = alive & (keys[at] == key) if len(keys) else np.zeros(len(grams), bool)
-                path.append((alive, at))
-            deeper = np.zeros(len(grams), bool)
-            for (alive, at), (_, estimate, odds) in zip(path[::-1], self.levels[::-1]):
-                if len(estimate):
-                    weight = np.where(deeper & np.isfinite(odds[at]), 1 / (1 + odds[at]), 0.0)
-                    chance = np.where(alive, weight * chance + (1 - weight) * estimate[at], chance)
-                deeper |= alive
-            total += np.log10(np.where((byte >> (7 - bit)) & 1, chance, 1 - chance))
-        return total
-
-    def word_scores(self, words: list[bytes]) -> np.ndarray:
-        """The log10 probability of each word with its closing space, or of the end mark."""
-        if not words:
-            return np.zeros(0)
-        grams, starts = _grams(words)
-        distinct, back = np.unique(grams, return_inverse=True)
-        new = np.setdiff1d(distinct, self._known, assume_unique=True)
-        if len(new):
-            if len(self._known) > 2_000_000:
-                self._known, self._costs, new = np.zeros(0, np.uint64), np.zeros(0), distinct
-            known = np.concatenate([self._known, new])
-            costs = np.concatenate([self._costs, self._log10(new)])
-            order = np.argsort(known, kind="stable")
-            self._known, self._costs = known[order], costs[order]
-        return np.add.reduceat(self._costs[np.searchsorted(self._known, distinct)][back], starts)
+            weight, block = np.zeros(len(keys)), own
+            if longer is not None:
+                weight = 1 / (1 + np.exp(np.clip(own - longer, -700, 700)))
+                block = np.logaddexp(own, longer) - math.log(2)
+            shorter, up = np.unique(keys & np.uint64((1 << 8 * level) - 1), return_inverse=True)
+            self.levels.insert(0, (up, zeros + ones > 0, (ones + 0.5) / (zeros + ones + 1), weight))
+            keys, (zeros, ones, longer) = shorter, (np.bincount(up, x, len(shorter)) for x in (zeros, ones, block))
+        self.above = keys, zeros, ones, longer
+
+    def chances(self, alone=np.array([0.5]), mixed=np.array([0.0]), share=np.array([1.0])):
+        """For the longest contexts' nodes, the probability of a one, and what still longer ones need.
+
+        The arguments are the same three values for the nodes ``above``: the probability if no longer
+        context was seen; the part that shorter contexts add otherwise; and the share left to longer ones.
+        """
+        for up, seen, estimate, weight in self.levels:
+            alone, mixed, share = alone[up], mixed[up], share[up]
+            alone, mixed, share = (np.where(seen, mixed + share * estimate, alone),
+                                   np.where(seen, mixed + share * (1 - weight) * estimate, alone),
+                                   np.where(seen, share * weight, 0.0))
+        return alone, mixed, share
+
+
+def _nodes(grams: np.ndarray, counts: np.ndarray):
+    """The binary nodes of grams with their zeros and ones; and each gram's eight nodes and bits."""
+    byte, place = grams & np.uint64(255), np.arange(8, dtype=np.uint64)[:, None]
+    node = (np.uint64(1) << place) | (byte >> (np.uint64(8) - place))
+    bits = (byte >> (np.uint64(7) - place)) & np.uint64(1)
+    keys, at = np.unique((grams ^ byte) | node, return_inverse=True)
+    at = at.reshape(bits.shape)
+    zeros, ones = (np.bincount(at.ravel(), (counts * (bits == bit)).ravel(), len(keys)) for bit in (0, 1))
+    return (keys, zeros, ones), at, bits
+
+
+def _costs(chances: np.ndarray, at: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """The log10 probability of each gram's byte after its context."""
+    return np.log10(np.where(bits == 1, chances[at], 1 - chances[at])).sum(0)
 
 
 def _word_counts(texts: DataFrame, is_held_out) -> DataFrame:
@@ -157,33 +136,89 @@ def _word_counts(texts: DataFrame, is_held_out) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def _gram_counts(vocabulary: DataFrame) -> DataFrame:
-    """How often each byte follows each context, from counted words."""
+def _gram_counts(texts: DataFrame, is_held_out) -> DataFrame:
+    """Every gram of the texts, how often training texts have it (n) and how often all have it (used)."""
+
+    def counted(texts: list[bytes], learn: bool) -> pd.DataFrame:
+        grams, used = np.unique(_grams(texts)[0], return_counts=True)
+        return pd.DataFrame({"gram": grams.astype(np.int64), "n": used * learn, "used": used})
 
     def count(batches):
+        waiting, sizes = {True: [], False: []}, Counter()
         for batch in batches:
-            if len(batch):
-                words = list(batch["word"])
-                grams, starts = _grams(words)
-                times = np.repeat(batch["n"].to_numpy(), np.diff(np.append(starts, len(grams))))
-                distinct, back = np.unique(grams, return_inverse=True)
-                yield pd.DataFrame({"gram": distinct.astype(np.int64),
-                                    "n": np.bincount(back, times).astype(np.int64)})
-
-    return vocabulary.mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def _kept_counts(grams: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """For each depth, the grams whose context holds its share of all bytes, and their counts."""
-    size = grams.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    masks = F.array(*[F.lit((1 << 8 * (depth + 1)) - 1).cast("long") for depth in range(DEPTH + 1)])
-    levels = (grams.select("n", "gram", F.posexplode(masks).alias("depth", "mask"))
-              .groupBy("depth", F.col("gram").bitwiseAND(F.col("mask")).alias("gram")).agg(F.sum("n").alias("n"))
-              .withColumn("context", F.shiftright("gram", 8)))
-    contexts = (levels.groupBy("depth", "context").agg(F.sum("n").alias("held"))
-                .where(F.col("held") * CONTEXT_SHARE >= size))
-    kept = levels.join(contexts, ["depth", "context"], "left_semi").select("depth", "gram", "n").toPandas()
-    return {int(depth): (rows["gram"].to_numpy(), rows["n"].to_numpy()) for depth, rows in kept.groupby("depth")}
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                learn = not is_held_out(doc_id)
+                waiting[learn].append(b" ".join(words_of(text)))
+                sizes[learn] += len(text)
+                if sizes[learn] > COUNTED_BYTES:
+                    yield counted(waiting[learn], learn)
+                    waiting[learn], sizes[learn] = [], 0
+        for learn, rest in waiting.items():
+            if rest:
+                yield counted(rest, learn)
+
+    return (texts.mapInPandas(count, "gram long, n long, used long")
+            .groupBy("gram").agg(F.sum("n").alias("n"), F.sum("used").alias("used")))
+
+
+def _gram_costs(grams: DataFrame) -> DataFrame:
+    """(gram, used, cost): the log10 probability of each gram's last byte after the bytes before it."""
+    groups = max(1, math.ceil(grams.count() / GROUP_GRAMS))
+    branch = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * BRANCH_DEPTH) - 1))
+    branches = grams.groupBy(F.pmod(F.xxhash64(branch), F.lit(groups)).alias("group"))
+
+    def grown(rows: pd.DataFrame):
+        nodes, at, bits = _nodes(rows["gram"].to_numpy().astype(np.uint64), rows["n"].to_numpy())
+        return ContextTree(*nodes, top=BRANCH_DEPTH), at, bits
+
+    def above(rows: pd.DataFrame) -> pd.DataFrame:
+        keys, *sums = grown(rows)[0].above
+        return pd.DataFrame(dict(zip(("key", "zeros", "ones", "longer"), (keys.astype(np.int64), *sums))))
+
+    # The shortest contexts have at most two bytes, so their number does not follow the corpus.
+    short = (branches.applyInPandas(above, "key long, zeros double, ones double, longer double")
+             .groupBy("key").agg(*[F.sum(name).alias(name) for name in ("zeros", "ones", "longer")]).toArrow())
+    keys, *sums = (short[name].to_numpy() for name in ("key", "zeros", "ones", "longer"))
+    order = np.argsort(keys)
+    keys = keys[order].astype(np.uint64)
+    trunk = ContextTree(keys, *(x[order] for x in sums), depth=BRANCH_DEPTH - 1)
+    shared = grams.sparkSession.sparkContext.broadcast((keys, trunk.chances()))
+
+    def cost(rows: pd.DataFrame) -> pd.DataFrame:
+        tree, at, bits = grown(rows)
+        keys, values = shared.value
+        place = np.searchsorted(keys, tree.above[0])
+        chances = tree.chances(*(x[place] for x in values))[0]
+        return pd.DataFrame({"gram": rows["gram"], "used": rows["used"], "cost": _costs(chances, at, bits)})
+
+    return branches.applyInPandas(cost, "gram long, used long, cost double")
+
+
+def _most_used(costs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent grams, sorted, and their costs."""
+    level = F.floor(8 * F.log2("used"))
+    room, least = LOOKUP_GRAMS, None
+    for row in costs.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row["level"]
+    found = costs.where(F.lit(False) if least is None else level >= least).select("gram", "cost").toArrow()
+    grams, cost = found["gram"].to_numpy(), found["cost"].to_numpy()
+    order = np.argsort(grams)
+    return grams[order].astype(np.uint64), cost[order]
+
+
+def _look_up(texts: list[bytes], known: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The summed cost of each text's known grams, and its other grams."""
+    grams, starts = _grams(texts)
+    distinct, back = np.unique(grams, return_inverse=True)
+    at = np.searchsorted(known, distinct)
+    found = (np.append(known, np.uint64(0))[at] == distinct) & (at < len(known))
+    cost = np.where(found, np.append(costs, 0.0)[at], 0.0)
+    others = np.flatnonzero(~found[back])
+    return (np.add.reduceat(cost[back], starts),
+            np.split(grams[others].astype(np.int64), np.searchsorted(others, starts[1:])))
 
 
 def score_texts(docs: DataFrame, is_held_out=lambda doc_id: False, id_col: str = "doc_id",
@@ -203,50 +238,49 @@ def score_texts(docs: DataFrame, is_held_out=lambda doc_id: False, id_col: str =
     vocabulary = spark.read.parquet(f"{folder}/words")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     frequent = {bytes(r["word"]): r["n"] for r in vocabulary.where(F.col("n") * FREQUENT_SHARE >= total).collect()}
-    _gram_counts(vocabulary).write.parquet(f"{folder}/grams")
-    tree = ContextTree(_kept_counts(spark.read.parquet(f"{folder}/grams")))
-    model = spark.sparkContext.broadcast((tree, frequent))
+    _gram_counts(texts, is_held_out).write.parquet(f"{folder}/grams")
+    _gram_costs(spark.read.parquet(f"{folder}/grams")).write.parquet(f"{folder}/costs")
+    costs = spark.read.parquet(f"{folder}/costs")
+    model = spark.sparkContext.broadcast((frequent, *_most_used(costs)))
     base = math.log10(total + distinct + 1)
 
     def score(batches):
-        tree, common = model.value
-        memo: dict[bytes, float] = {}
+        common, known, known_costs = model.value
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
-                counted = [Counter(words_of(text)) for text in part["text"]]
-                new = list({word for words in counted for word in words}.difference(memo))
-                if len(memo) + len(new) > MEMO_WORDS:
-                    memo.clear()
-                    new = list({word for words in counted for word in words})
-                memo.update(zip(new, tree.word_scores(new).tolist()))
+                split = [words_of(text) for text in part["text"]]
+                scores, others = _look_up([b" ".join(words) for words in split], known, known_costs)
                 rows = []
-                for words in counted:
+                for words, cost, grams in zip(map(Counter, split), scores, others):
                     rare = [word for word in words if word not in common]
                     usual = [(times, common[word]) for word, times in words.items() if word in common]
                     n = sum(words.values())
                     rows.append((n, sum(times for times, _ in usual),
                                  sum(times * math.log10(count + 1) for times, count in usual) - n * base,
-                                 sum(times * memo[word] for word, times in words.items()),
-                                 rare, [words[word] for word in rare]))
-                rows = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "score", "rare", "times"])
+                                 cost, rare, [words[word] for word in rare], grams))
+                rows = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "score", "rare", "times",
+                                                   "grams"])
                 rows.insert(0, "doc_id", part["doc_id"].to_numpy())
                 yield rows
 
     scored = texts.mapInPandas(score, "doc_id long, n_tokens long, n_known long, base_score double, score double, "
-                                      "rare array<binary>, times array<int>")
+                                      "rare array<binary>, times array<int>, grams array<long>")
     scored.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/texts")
     rows = spark.read.parquet(f"{folder}/texts")
-    # Rare words are looked up by a join; each holds too few rows to weigh on one task.
+    # Rare words and grams are looked up by joins; each holds too few rows to weigh on one task.
     rare = (rows.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r"))
             .select("row", F.col("r.rare").alias("word"), F.col("r.times").alias("times"))
             .join(vocabulary, "word")
             .groupBy("row").agg(F.sum("times").alias("rare_known"),
                                 F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_score")))
-    return rows.drop("rare", "times").join(rare, "row", "left").select(
+    others = (rows.select("row", F.explode("grams").alias("gram")).join(costs, "gram")
+              .groupBy("row").agg(F.sum("cost").alias("other_score")))
+    return rows.drop("rare", "times", "grams").join(rare, "row", "left").join(others, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), "score")
+        (F.col("base_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("other_score", F.lit(0.0))).alias("score"))
 
 
 def document_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

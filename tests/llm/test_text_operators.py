@@ -136,13 +136,30 @@ def test_context_tree_is_a_distribution_and_base_counts_are_exact(spark, odd_doc
         assert r["base_score"] == pytest.approx(expected) and r["n_tokens"] == len(words)
         assert r["n_known"] == sum(counts[w] > 0 for w in words) and r["score"] < 0
     grams, n = np.unique(context_tree._grams([w.encode() for w in WORDS])[0], return_counts=True)
-    levels = {}
-    for depth in range(context_tree.DEPTH + 1):
-        kept, back = np.unique(grams & np.uint64((1 << 8 * (depth + 1)) - 1), return_inverse=True)
-        levels[depth] = (kept, np.bincount(back, n))
-    tree = context_tree.ContextTree(levels)
     context = np.uint64(int.from_bytes(b"riv", "big") << 8)
-    assert (10 ** tree._log10(context | np.arange(256, dtype=np.uint64))).sum() == pytest.approx(1)
+    following = context | np.arange(256, dtype=np.uint64)
+    nodes, at, bits = context_tree._nodes(np.append(grams, following), np.append(n, np.zeros(256, int)))
+    costs = context_tree._costs(context_tree.ContextTree(*nodes).chances()[0], at, bits)
+    assert (10 ** costs[len(grams):]).sum() == pytest.approx(1)
+
+
+def test_rare_contexts_count_in_a_large_corpus(spark, monkeypatch):
+    # Made-up text; "vexqzj" is the rare word.
+    texts = [prose(i, 10_000) for i in range(12)] + ["vexqzj"] * 5 + ["vexqzj", "jzqxev", "vexqzj amber"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = {}
+    for lookup in (context_tree.LOOKUP_GRAMS, 50):
+        monkeypatch.setattr(context_tree, "LOOKUP_GRAMS", lookup)
+        scores[lookup] = {r["doc_id"]: r["score"] for r in context_tree.score_texts(docs, lambda i: i >= 17).collect()}
+        assert scores[lookup][17] > scores[lookup][18] + 3
+    assert scores[50] == pytest.approx(scores[2_000_000])
+    # One tree of all contexts gives the same as branches weighed apart.
+    coded = [b" ".join(context_tree.words_of(text.encode())) for text in texts]
+    seen, n = np.unique(context_tree._grams(coded[:17])[0], return_counts=True)
+    asked = context_tree._grams(coded[19:])[0]
+    nodes, at, bits = context_tree._nodes(np.append(seen, asked), np.append(n, np.zeros(len(asked), int)))
+    costs = context_tree._costs(context_tree.ContextTree(*nodes).chances()[0], at, bits)
+    assert scores[50][19] == pytest.approx(costs[len(seen):].sum())
 
 
 def test_near_duplicate_classes_match_brute_force(spark, odd_docs):
