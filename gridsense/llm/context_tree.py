@@ -1,7 +1,7 @@
-"""Language-model scores by context-tree weighting over the bytes of words.
+"""Language-model scores by context-tree weighting over the bytes of texts.
 
 A text is a sequence of words, each closed by a space, and one end mark.  Every byte is coded as eight
-binary choices; each choice is predicted from the bytes before it in the word, at all depths at once:
+binary choices; each choice is predicted from the bytes before it, across words, at all depths at once:
 a node's Krichevsky-Trofimov estimate is mixed with those of its longer contexts in proportion to how
 well each has coded the training text.  Every context of the training texts takes part, however rare.
 Contexts that end in the same bytes form a branch, which is weighed in one task; what each byte costs
@@ -43,17 +43,15 @@ def words_of(text: bytes) -> list[bytes]:
 
 
 def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of each text, the byte with the DEPTH bytes before it in its word; and where texts start."""
+    """For each byte of each text, the byte with the DEPTH bytes before it; and where texts start."""
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     starts = np.cumsum(sizes) - sizes
     data = np.frombuffer(b"".join(texts), np.uint8)
     grams = data.astype(np.uint64)
     for back in range(1, DEPTH + 1):
         grams[back:] |= data[:-back].astype(np.uint64) << np.uint64(8 * back)
-    first = np.union1d(starts, np.flatnonzero(data[:-1] == ord(" ")) + 1)
-    room = np.diff(np.append(first, len(data)))
     for place in range(DEPTH):
-        grams[first[room > place] + place] &= np.uint64((1 << 8 * (place + 1)) - 1)
+        grams[starts[sizes > place] + place] &= np.uint64((1 << 8 * (place + 1)) - 1)
     return grams, starts
 
 

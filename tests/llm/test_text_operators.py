@@ -162,6 +162,14 @@ def test_rare_contexts_count_in_a_large_corpus(spark, monkeypatch):
     assert scores[50][19] == pytest.approx(costs[len(seen):].sum())
 
 
+def test_word_order_changes_the_score(spark):
+    # Made-up text: the same words in a fixed order.
+    rows = [(i, " ".join(WORDS * 20)) for i in range(5)] + [(5, " ".join(WORDS)), (6, " ".join(WORDS[::-1]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in context_tree.score_texts(docs, lambda i: i >= 5).collect()}
+    assert scores[5] > scores[6] + 5
+
+
 def test_near_duplicate_classes_match_brute_force(spark, odd_docs):
     rng = np.random.default_rng(2)
     values = rng.integers(0, 2 ** 63, 150, dtype=np.uint64)
