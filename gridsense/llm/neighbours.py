@@ -201,8 +201,21 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = NEIGHBOURS, id_col
                            .groupby("query_id").head(k))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
-    found = (queries.groupBy("part", "slice").cogroup(candidates.groupBy("held_part", "held_slice"))
-             .applyInPandas(rank, "query_id long, vec_id long, score double"))
+    def rank_sample(batches):
+        """Each query's k best rows of the sample: they set its bound, and may lie in parts it does not visit."""
+        _, sample, ids = shared.value
+        held = pd.DataFrame({"vec_id": ids, "vector": list(sample)})
+        for batch in batches:
+            yield rank(batch.assign(bound=-np.inf), held)
+
+    schema = "query_id long, vec_id long, score double"
+    visited = (queries.groupBy("part", "slice").cogroup(candidates.groupBy("held_part", "held_slice"))
+               .applyInPandas(rank, schema))
+    sampled = rows.where(is_query(F.col("vec_id"))).mapInPandas(rank_sample, schema)
+    # A row found both ways counts once.
+    pair = Window.partitionBy("query_id", "vec_id")
+    found = (visited.withColumn("way", F.lit(0)).union(sampled.withColumn("way", F.lit(1))).repartition("query_id")
+             .withColumn("first_way", F.min("way").over(pair)).where(F.col("way") == F.col("first_way")))
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

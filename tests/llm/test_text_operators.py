@@ -237,6 +237,17 @@ def test_neighbours_match_brute_force(spark):
     assert total == 1000 and hits / total >= 0.9
 
 
+def test_every_query_gets_all_its_neighbours(spark):
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(size=(5000, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, lambda i: i % 50 == 0).toPandas()
+    assert not found.duplicated(["query_id", "vec_id"]).any()
+    assert found.groupby("query_id").size().tolist() == [20] * 100
+    few = neighbours.nearest_neighbours(table.where("vec_id < 8"), lambda i: i < 3).toPandas()
+    assert few.groupby("query_id").size().tolist() == [7] * 3
+
+
 def test_licence_expressions():
     parse = lambda text: licences.evaluate_expression(licences.parse_expression(text))
     assert parse("MIT OR (Apache-2.0 AND GPL-2.0-only WITH Classpath-exception-2.0) */") == ({"mit", "apache", "gpl"}, 0.9)
