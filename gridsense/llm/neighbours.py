@@ -25,7 +25,7 @@ GRAPH_LINKS = 10
 PART_ROWS, TASK_ROWS = 2000, 4000
 MOST_PARTS = 1024
 # Share of the sample's true neighbours that the visited parts must hold.
-AIM = 0.95
+AIM = 0.97
 QUERY_STEP = 20
 
 
