@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridsense.llm.texts import fold, fold_of, id_and_text, read_table
+from gridsense.llm.texts import fold, id_and_text, read_table
 from gridsense.session import new_workspace
 
 DEPTH = 6
@@ -116,25 +116,24 @@ def _costs(chances: np.ndarray, at: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return np.log10(np.where(bits == 1, chances[at], 1 - chances[at])).sum(0)
 
 
-def _word_counts(texts: DataFrame, is_held_out) -> DataFrame:
+def _word_counts(texts: DataFrame) -> DataFrame:
     """How often each word occurs in training texts."""
 
     def count(batches):
         seen = Counter()
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                if not is_held_out(doc_id):
-                    seen.update(words_of(text))
+            for text in batch["text"]:
+                seen.update(words_of(text))
             if len(seen) > MEMO_WORDS:
                 yield pd.DataFrame({"word": list(seen.keys()), "n": list(seen.values())})
                 seen.clear()
         yield pd.DataFrame({"word": list(seen.keys()), "n": list(seen.values())})
 
-    return (texts.mapInPandas(count, "word binary, n long")
+    return (texts.where(~F.col("held_out")).select("text").mapInPandas(count, "word binary, n long")
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def _gram_counts(texts: DataFrame, is_held_out) -> DataFrame:
+def _gram_counts(texts: DataFrame) -> DataFrame:
     """Every gram of the texts, how often training texts have it (n) and how often all have it (used)."""
 
     def counted(texts: list[bytes], learn: bool) -> pd.DataFrame:
@@ -144,8 +143,8 @@ def _gram_counts(texts: DataFrame, is_held_out) -> DataFrame:
     def count(batches):
         waiting, sizes = {True: [], False: []}, Counter()
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                learn = not is_held_out(doc_id)
+            for held_out, text in zip(batch["held_out"], batch["text"]):
+                learn = not held_out
                 waiting[learn].append(b" ".join(words_of(text)))
                 sizes[learn] += len(text)
                 if sizes[learn] > COUNTED_BYTES:
@@ -155,7 +154,7 @@ def _gram_counts(texts: DataFrame, is_held_out) -> DataFrame:
             if rest:
                 yield counted(rest, learn)
 
-    return (texts.mapInPandas(count, "gram long, n long, used long")
+    return (texts.select("held_out", "text").mapInPandas(count, "gram long, n long, used long")
             .groupBy("gram").agg(F.sum("n").alias("n"), F.sum("used").alias("used")))
 
 
@@ -219,9 +218,9 @@ def _look_up(texts: list[bytes], known: np.ndarray, costs: np.ndarray) -> tuple[
             np.split(grams[others].astype(np.int64), np.searchsorted(others, starts[1:])))
 
 
-def score_texts(docs: DataFrame, is_held_out=lambda doc_id: False, id_col: str = "doc_id",
+def score_texts(docs: DataFrame, is_held_out=lambda doc_id: F.lit(False), id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
-    """Scores every whole text, learning from those whose id ``is_held_out`` is false for.
+    """Scores every whole text, learning from all but those that ``is_held_out``, a condition on doc_id, holds for.
 
     Returns doc_id, n_tokens (words and the end mark), n_known (of them seen in training),
     train_tokens, base_score (log10 probability under word counts with one added to each) and score
@@ -230,13 +229,16 @@ def score_texts(docs: DataFrame, is_held_out=lambda doc_id: False, id_col: str =
     """
     spark = docs.sparkSession
     folder = new_workspace(spark, "context-tree")
-    texts = id_and_text(docs, id_col, text_col)
+    # Ids pass through pandas as text, which keeps them exact beside nulls.
+    texts = id_and_text(docs, id_col, text_col).select(
+        F.col("doc_id").cast("string").alias("doc_id"), "text",
+        F.coalesce(is_held_out(F.col("doc_id")), F.lit(False)).alias("held_out"))
 
-    _word_counts(texts, is_held_out).write.parquet(f"{folder}/words")
+    _word_counts(texts).write.parquet(f"{folder}/words")
     vocabulary = spark.read.parquet(f"{folder}/words")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     frequent = {bytes(r["word"]): r["n"] for r in vocabulary.where(F.col("n") * FREQUENT_SHARE >= total).collect()}
-    _gram_counts(texts, is_held_out).write.parquet(f"{folder}/grams")
+    _gram_counts(texts).write.parquet(f"{folder}/grams")
     _gram_costs(spark.read.parquet(f"{folder}/grams")).write.parquet(f"{folder}/costs")
     costs = spark.read.parquet(f"{folder}/costs")
     model = spark.sparkContext.broadcast((frequent, *_most_used(costs)))
@@ -262,7 +264,7 @@ def score_texts(docs: DataFrame, is_held_out=lambda doc_id: False, id_col: str =
                 rows.insert(0, "doc_id", part["doc_id"].to_numpy())
                 yield rows
 
-    scored = texts.mapInPandas(score, "doc_id long, n_tokens long, n_known long, base_score double, score double, "
+    scored = texts.drop("held_out").mapInPandas(score, "doc_id string, n_tokens long, n_known long, base_score double, score double, "
                                       "rare array<binary>, times array<int>, grams array<long>")
     scored.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/texts")
     rows = spark.read.parquet(f"{folder}/texts")
@@ -275,7 +277,7 @@ def score_texts(docs: DataFrame, is_held_out=lambda doc_id: False, id_col: str =
     others = (rows.select("row", F.explode("grams").alias("gram")).join(costs, "gram")
               .groupBy("row").agg(F.sum("cost").alias("other_score")))
     return rows.drop("rare", "times", "grams").join(rare, "row", "left").join(others, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        F.col("doc_id").cast("long").alias("doc_id"), "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"),
         (F.col("score") + F.coalesce("other_score", F.lit(0.0))).alias("score"))
@@ -284,6 +286,6 @@ def score_texts(docs: DataFrame, is_held_out=lambda doc_id: False, id_col: str =
 def document_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language-model scores of every document, learned without the held-out fold."""
     scored = score_texts(read_table(spark, tables_dir, "documents"),
-                         lambda doc_id: fold_of(doc_id, FOLDS) == HELD_OUT_FOLD)
+                         lambda doc_id: fold(doc_id, FOLDS) == HELD_OUT_FOLD)
     return scored.withColumn("held_out", fold(F.col("doc_id"), FOLDS) == HELD_OUT_FOLD).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -170,6 +170,15 @@ def test_word_order_changes_the_score(spark):
     assert scores[5] > scores[6] + 5
 
 
+def test_a_null_id_leaves_the_held_out_context_texts_alone(spark, tmp_path):
+    ids = [None, 2 ** 60 + 1, *range(60)]
+    docs = spark.createDataFrame([(i, prose(n, n + 1)) for n, i in enumerate(ids)], "doc_id long, text string")
+    docs.coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = context_tree.document_model_scores(spark, str(tmp_path)).collect()
+    assert {r["doc_id"] for r in rows} == set(ids) and any(r["held_out"] for r in rows)
+    assert {r["train_tokens"] for r in rows} == {sum(r["n_tokens"] for r in rows if not r["held_out"])}
+
+
 def test_near_duplicate_classes_match_brute_force(spark, odd_docs):
     rng = np.random.default_rng(2)
     values = rng.integers(0, 2 ** 63, 150, dtype=np.uint64)
