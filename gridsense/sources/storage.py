@@ -12,6 +12,12 @@ def _fs_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and host of its store, as programs outside Spark need it."""
+    fs, hpath = _fs_path(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath))
