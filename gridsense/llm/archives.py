@@ -268,8 +268,10 @@ def read_records(places: DataFrame, payloads: bool = True) -> DataFrame:
 
     names = [field.split()[0] for field in RECORD_SCHEMA.split(", ")]
     # A large package is read by many tasks, each of them in the order of the file.
+    # The number of tasks is set, because places are small and Spark would merge them into few.
     span = F.floor(F.col("start") / SPAN_BYTES)
-    return (places.repartition("package", span).sortWithinPartitions("package", "start")
+    tasks = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (places.repartition(tasks, "package", span).sortWithinPartitions("package", "start")
             .mapInPandas(read, RECORD_SCHEMA))
 
 

@@ -60,7 +60,9 @@ def count_words(docs: DataFrame, least_length: int = LEAST_LENGTH, least_count:
                 noise: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(word, n) of all words of whole texts that are long and common enough.
 
-    A word is a maximal run of Latin letters, with ASCII capitals in lower case.
+    A word is a maximal run of Latin letters, with ASCII capitals in lower case.  A null text has none;
+    repeated rows count each time.  With ``noise``, one distinct word of a document in so many loses a
+    character, chosen by the document's id (a null id counts as an empty one).
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -112,7 +114,9 @@ def rotated(words: DataFrame) -> DataFrame:
                         rows, held = [], 0
             yield pd.DataFrame(rows, columns=["prefix", "edit", "word", "n"])
 
-    return words.mapInPandas(rotate, "prefix string, edit int, word string, n long")
+    # A word grows to many rotations, so the few files of the words are spread over all tasks first.
+    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return words.repartition(tasks, "word").mapInPandas(rotate, "prefix string, edit int, word string, n long")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -154,7 +158,7 @@ def spelling_variants(words: DataFrame, ratio: int = FORM_RATIO) -> DataFrame:
     """Adds each word's form: its commonest neighbour, if that is at least ``ratio`` times as common.
 
     ``words`` has distinct words of letters (word, n) and must give the same rows each time, so pass a
-    written table.  Returns word, form, root (the last of the chain of forms, or the word itself), n,
+    written table.  ``ratio`` is 2 or more.  Returns word, form, root (the last of the chain of forms, or the word itself), n,
     n_near (its number of neighbours) and form_n.  Ties go to the first word in code-point order.
     """
     spark, folder = words.sparkSession, new_workspace(words.sparkSession, "spelling")
