@@ -15,6 +15,7 @@ from gridsense.schemas import CURRENT_READINGS_SCHEMA
 from gridsense.session import new_workspace
 from gridsense.sources.tables import read_table, table_path
 from gridsense.streaming import jobs
+from gridsense.streaming.features import follow_features
 from gridsense.streaming.sources import stream_parquet
 
 
@@ -148,6 +149,25 @@ SELECT DISTINCT ON (id) * FROM current_readings ORDER BY id, ingest_time ASC
 """
 
 
+def stream_window_features(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
+    """Five-minute features of every live reading from what had arrived when it came in, so that a
+    model trained on them is scored on what it would see in service."""
+    return follow_features(_live(spark, tables_dir), workspace or new_workspace(spark, "window_features"))
+
+
+STREAM_WINDOW_FEATURES_SQL = """
+WITH f AS (SELECT *, time_bucket(INTERVAL 5 MINUTE, timezone('UTC', reading_time), TIMESTAMP '1970-01-01') AS ws
+           FROM (SELECT DISTINCT ON (id) * FROM current_readings ORDER BY id, ingest_time) d
+           WHERE device_id IS NOT NULL AND reading_time IS NOT NULL),
+m AS (
+  SELECT r.id, r.ingest_time, avg(o.reading_1) AS mean_5m_reading_1, avg(o.reading_2) AS mean_5m_reading_2,
+    avg(o.reading_3) AS mean_5m_reading_3, row_number() OVER (PARTITION BY r.id ORDER BY o.ws DESC) AS rn
+  FROM f r JOIN f o ON r.device_id = o.device_id AND o.ingest_time <= r.ingest_time AND o.ws < r.ws
+  GROUP BY r.id, r.ingest_time, o.ws)
+SELECT id, ingest_time, mean_5m_reading_1, mean_5m_reading_2, mean_5m_reading_3 FROM m WHERE rn = 1
+"""
+
+
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per device, how late live readings land after their device time: deliveries, deliveries
     more than five minutes and more than a day late, and the greatest delay in seconds."""

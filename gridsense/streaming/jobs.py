@@ -172,6 +172,24 @@ def upsert_latest_by_id(stream: DataFrame, dest: str, checkpoint: str) -> DataFr
     return read_upserted(spark, dest).select(*stream.columns)
 
 
+def add_first_deliveries(batch: DataFrame, batch_id: int, dest: str) -> DataFrame:
+    """Stores the batch's first deliveries of ids that are not in ``dest`` yet, and returns them.
+
+    Only files whose ids overlap the batch's are searched.  Ids are given in order of arrival, so these
+    are recent files, however large the table.  A replayed batch returns what it stored before."""
+    spark, folder = batch.sparkSession, f"{dest}/batch={batch_id}"
+    if not path_exists(spark, f"{folder}/_SUCCESS"):
+        first = _first_per_id(batch, ascending=True)
+        earlier = [p for p in committed_subfolders(spark, dest, "batch=") if _folder_number(p) != batch_id]
+        if earlier:
+            low, high = batch.agg(F.min("id"), F.max("id")).first()
+            seen = (spark.read.schema("id " + batch.schema["id"].dataType.simpleString()).parquet(*earlier)
+                    .where(F.col("id").between(low, high)).join(first.select("id"), "id", "left_semi"))
+            first = first.join(seen, "id", "left_anti").select(*batch.columns)
+        write_once(first, folder)
+    return spark.read.schema(batch.schema).parquet(folder)
+
+
 def append_first_delivery(stream: DataFrame, dest: str, checkpoint: str) -> DataFrame:
     """Appends each id once: its first delivery (least ingest time).  Later deliveries, however
     late, are dropped by an anti-join against the ids already in the table.
@@ -179,20 +197,15 @@ def append_first_delivery(stream: DataFrame, dest: str, checkpoint: str) -> Data
     A batch's output goes to its own folder, written once; a replayed batch whose folder is
     already committed is skipped, so restarts neither lose nor duplicate rows."""
     spark = stream.sparkSession
+    run_until_drained(stream.writeStream.foreachBatch(lambda batch, n: add_first_deliveries(batch, n, dest) and None),
+                      checkpoint)
+    return read_batches(spark, dest, stream.schema)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        first = _first_per_id(batch, ascending=True)
-        earlier = [p for p in committed_subfolders(spark, dest, "batch=") if _folder_number(p) != batch_id]
-        if earlier:
-            # Only ids of this batch are looked up: the semi-join's small side is the batch, so
-            # silver's id column is scanned but not shuffled.
-            seen = (spark.read.schema("id " + stream.schema["id"].dataType.simpleString()).parquet(*earlier)
-                    .join(first.select("id"), "id", "left_semi"))
-            first = first.join(seen, "id", "left_anti")
-        write_once(first, f"{dest}/batch={batch_id}")
-    run_until_drained(stream.writeStream.foreachBatch(write), checkpoint)
-    written = committed_subfolders(spark, dest, "batch=")
-    return spark.read.schema(stream.schema).parquet(*written) if written else spark.createDataFrame([], stream.schema)
+
+def read_batches(spark: SparkSession, dest: str, schema, before: int | None = None) -> DataFrame:
+    """All rows of the committed batches, or of those ``before`` a batch."""
+    written = [p for p in committed_subfolders(spark, dest, "batch=") if before is None or _folder_number(p) < before]
+    return spark.read.schema(schema).parquet(*written) if written else spark.createDataFrame([], schema)
 
 
 def ingest_files(stream: DataFrame, bronze: str, checkpoint: str) -> DataFrame:
