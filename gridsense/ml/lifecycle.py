@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridsense.ml.encoding import CATEGORICAL_FEATURES, fit_feature_spec, sorted_distinct
-from gridsense.ml.models import (MIN_NODE_SHARE, MIN_VALUE_ROWS, WIDE_FEATURE, StatusModel, TrainingVectors,
-                                 fit_boosted, fit_ridge, training_vectors)
+from gridsense.ml.encoding import CATEGORICAL_FEATURES, FeatureSpec, fit_feature_spec, quote_ident, sorted_distinct
+from gridsense.ml.models import (MIN_VALUE_ROWS, WIDE_FEATURE, StatusModel, TrainingVectors, fit_boosted,
+                                 fit_ridge, training_vectors)
 from gridsense.operators.metrics import class_report, confusion_counts, report_metrics
 from gridsense.operators.registry import current_stages, production_versions
 from gridsense.sources.storage import path_exists
@@ -142,19 +142,24 @@ def evaluate(model: StatusModel, df: DataFrame, label: str = LABEL) -> tuple[Dat
     return report, report_metrics(report)
 
 
+def encoded_features(train: DataFrame, features: list[str]) -> tuple[FeatureSpec, str | None]:
+    """The encoding of all features but the one with any number of values, and that one's name."""
+    numeric, categorical = split_features(features)
+    wide = WIDE_FEATURE if WIDE_FEATURE in categorical else None
+    return fit_feature_spec(train, numeric, [c for c in categorical if c != wide]), wide
+
+
 def encode_training_rows(train: DataFrame, features: list[str], label: str = LABEL) -> TrainingVectors:
     """The rows that boosted trees are fitted on, encoded once."""
-    spec = fit_feature_spec(train, *split_features(features), min_share=MIN_NODE_SHARE)
-    return training_vectors(train, spec, label, sorted_distinct(train, label))
+    spec, wide = encoded_features(train, features)
+    return training_vectors(train, spec, label, sorted_distinct(train, label), wide)
 
 
-def fit_model(train: DataFrame, kind: str, params: dict, features: list[str], model_dir: str,
-              label: str = LABEL, parallelism: int = 8, vectors: TrainingVectors | None = None) -> StatusModel:
+def fit_model(train: DataFrame, kind: str, params: dict, features: list[str], label: str = LABEL,
+              parallelism: int = 8, vectors: TrainingVectors | None = None) -> StatusModel:
     """Fits a model; pass persisted ``vectors`` to fit several boosted-tree models on the same rows."""
     if kind == "ridge":
-        numeric, categorical = split_features(features)
-        wide = WIDE_FEATURE if WIDE_FEATURE in categorical else None
-        spec = fit_feature_spec(train, numeric, [c for c in categorical if c != wide])
+        spec, wide = encoded_features(train, features)
         return fit_ridge(train, spec, label, sorted_distinct(train, label), float(params.get("alpha", 1.0)),
                          params.get("fit_intercept", True), params.get("normalize", False), wide,
                          params.get("min_value_rows", MIN_VALUE_ROWS))
@@ -162,7 +167,7 @@ def fit_model(train: DataFrame, kind: str, params: dict, features: list[str], mo
     if own:
         own.rows.persist()
     try:
-        return fit_boosted(own or vectors, f"{model_dir}/spark_model", trees=int(params.get("n_estimators", 20)),
+        return fit_boosted(own or vectors, trees=int(params.get("n_estimators", 20)),
                            depth=int(params.get("max_depth", 1)), min_gain=float(params.get("gamma", 0.0)),
                            parallelism=parallelism)
     finally:
@@ -180,7 +185,7 @@ def train_and_log(store: ModelStore, train: DataFrame, test: DataFrame, kind: st
     With ``defer`` the run row is added to that list instead, for one later append."""
     run_id = uuid.uuid4().hex
     start = _now()
-    model = fit_model(train, kind, params, features, store.artifact(run_id), label, parallelism, vectors)
+    model = fit_model(train, kind, params, features, label, parallelism, vectors)
     model.save(store.spark, store.artifact(run_id))
     _, metrics = evaluate(model, test, label)
     p = {"model_type": kind, "n_estimators": None, "max_depth": None, "gamma": None, "alpha": None,
@@ -248,12 +253,17 @@ def drift_check(store: ModelStore, model_name: str, data: DataFrame, threshold:
 def register_scoring_function(spark: SparkSession, model: StatusModel, name: str = "predict_status") -> str:
     """Registers the model as a session SQL function taking its input features by name.
 
-    A model with a table of weights cannot be one expression; score it with :func:`predict`."""
-    if model.wide is not None:
-        raise ValueError(f"the weights of {model.wide} are a table: use predict")
-    types = {c: "DOUBLE" for c in model.spec.numeric}
-    types.update({c: "STRING" for c in model.spec.categorical})
-    args = ", ".join(f"{c} {types[c]}" for c in model.spec.inputs())
-    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({args}) RETURNS STRING "
+    What the model knows of single devices is looked up in a temporary view."""
+    types = {c: "STRING" for c in model.inputs()} | {c: "DOUBLE" for c in model.spec.numeric}
+    args = ", ".join(f"{quote_ident(c)} {types[c]}" for c in model.inputs())
+    create = "CREATE OR REPLACE TEMPORARY FUNCTION"
+    if model.wide is None:
+        spark.sql(f"{create} {name}({args}) RETURNS STRING RETURN {model.prediction_sql()}")
+        return name
+    model.value_weights.createOrReplaceTempView(f"{name}_weights")
+    known = ", ".join(f"{name}.{quote_ident(c)}" for c in model.inputs())
+    spark.sql(f"{create} {name}_weighted({args}, value_weights ARRAY<DOUBLE>) RETURNS STRING "
               f"RETURN {model.prediction_sql()}")
+    spark.sql(f"{create} {name}({args}) RETURNS STRING RETURN {name}_weighted({known}, "
+              f"(SELECT max(w.value_weights) FROM {name}_weights w WHERE w.value = {name}.{quote_ident(model.wide)}))")
     return name

@@ -4,37 +4,40 @@
   Device ids can be very many, so their weights are never part of a dense system: given the other
   weights, a device's weight follows from its own sums alone.  Spark adds up those sums per device,
   the driver solves a system of the few other features, and the device weights stay a table.
-* Boosted trees: Spark ML gradient-boosted trees, one binary model per class (one-vs-rest); a
-  class's score is the boosted margin.  A split must leave ``MIN_NODE_SHARE`` of the rows on each
-  side, so a device id with fewer rows could never be split off and gets no slot.
+* Boosted trees: Spark ML gradient-boosted trees, one binary model per class; a class's score is the
+  boosted margin.  Device ids are ordered by their share of the class and split on that order, so one
+  number stands for any number of devices, however rare.
 
 A fitted model is plain data (feature encoding, classes, weights or trees).  It compiles into
 one SQL expression that returns the class with the highest score (ties to the first class in
 sorted order), so batch scoring, stream scoring and the SQL function are the same expression,
-evaluated inside the JVM with code generation instead of a Python UDF.  Where weights are a table,
-:meth:`StatusModel.with_weights` joins them to the rows first.
+evaluated inside the JVM with code generation instead of a Python UDF.  What a model knows
+of single devices is a table, which :meth:`StatusModel.with_weights` joins to the rows first.
 """
 
 from __future__ import annotations
 
 import json
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import GBTClassifier, OneVsRest
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridsense.ml.encoding import FeatureSpec, quote_ident, sql_double, sql_string
 
-# Least share of the training rows on each side of a tree's split; also bounds the slots per feature.
-MIN_NODE_SHARE = 0.002
-# The categorical feature whose ridge weights are kept as a table.
+# The categorical feature that is kept as a table, with numbers for each of its values.
 WIDE_FEATURE = "device_id"
+# A value's share of a class is mixed with that of as many average rows, so that rare values stay near
+# the average.  Training rows take the shares of other rows than their own part.
+AVERAGE_ROWS, PARTS = 20, 4
+# Most places where a tree may split a feature.
+SPLIT_PLACES = 128
 # Training rows that a value of it needs for a weight of its own.  Mistyped ids are seen once or twice;
 # a weight would only learn those rows' labels by heart.  Rarer values count as unseen ones do.
 MIN_VALUE_ROWS = 30
@@ -45,7 +48,7 @@ class StatusModel:
     """A fitted classifier: ``kind`` is 'ridge' or 'boosted_trees'.
 
     ``value_weights`` (value, value_weights: one number per class) holds the ridge weights of the
-    values of ``wide``."""
+    values of ``wide``, or their shares of the classes; ``unseen`` has those of any other value."""
     kind: str
     classes: list[str]
     spec: FeatureSpec
@@ -55,13 +58,18 @@ class StatusModel:
     trees: list[list[tuple[float, dict]]] = field(default_factory=list)
     wide: str | None = None
     value_weights: DataFrame | None = None
+    unseen: list[float] = field(default_factory=list)
+
+    def inputs(self) -> list[str]:
+        """The columns that a row needs to be scored."""
+        return self.spec.inputs() + ([self.wide] if self.wide else [])
 
     # -- scoring ---------------------------------------------------------------------------------
     def class_score_sql(self, i: int) -> str:
+        own = f"coalesce(element_at(value_weights, {i + 1}), {sql_double(self.unseen[i])})" if self.wide else "0.0D"
         if self.kind == "ridge":
-            own = f" + coalesce(element_at(value_weights, {i + 1}), 0.0D)" if self.wide else ""
-            return _linear_sql(self.spec, self.intercepts[i], self.weights[i]) + own
-        return _ensemble_sql(self.spec, self.trees[i])
+            return f"{_linear_sql(self.spec, self.intercepts[i], self.weights[i])} + {own}"
+        return _ensemble_sql(self.spec, self.trees[i], own)
 
     def prediction_sql(self) -> str:
         """SQL expression of the predicted class over the model's named input columns."""
@@ -86,7 +94,7 @@ class StatusModel:
     def to_json(self) -> str:
         return json.dumps({"kind": self.kind, "classes": self.classes, "spec": json.loads(self.spec.to_json()),
                            "params": self.params, "intercepts": self.intercepts, "weights": self.weights,
-                           "trees": self.trees, "wide": self.wide})
+                           "trees": self.trees, "wide": self.wide, "unseen": self.unseen})
 
     @staticmethod
     def from_json(text: str) -> "StatusModel":
@@ -127,17 +135,19 @@ def _linear_sql(spec: FeatureSpec, intercept: float, weights: list[float]) -> st
     return "(" + " + ".join(terms) + ")"
 
 
-def _tree_sql(node: dict, spec: FeatureSpec) -> str:
+def _tree_sql(node: dict, spec: FeatureSpec, share: str) -> str:
     if node.get("leaf"):
         return sql_double(node["value"])
-    test = spec.slot_test_sql(node["feature"], node["threshold"])
-    return f"IF({test}, {_tree_sql(node['left'], spec)}, {_tree_sql(node['right'], spec)})"
+    # The value's share of the class comes after all other features.
+    test = (f"{share} <= {sql_double(node['threshold'])}" if node["feature"] == spec.size
+            else spec.slot_test_sql(node["feature"], node["threshold"]))
+    return f"IF({test}, {_tree_sql(node['left'], spec, share)}, {_tree_sql(node['right'], spec, share)})"
 
 
-def _ensemble_sql(spec: FeatureSpec, trees: list[tuple[float, dict]]) -> str:
+def _ensemble_sql(spec: FeatureSpec, trees: list[tuple[float, dict]], share: str) -> str:
     if not trees:
         return "0.0D"
-    return "(" + " + ".join(f"{sql_double(w)} * {_tree_sql(t, spec)}" for w, t in trees) + ")"
+    return "(" + " + ".join(f"{sql_double(w)} * {_tree_sql(t, spec, share)}" for w, t in trees) + ")"
 
 
 # --- fitting -------------------------------------------------------------------------------------
@@ -209,7 +219,7 @@ def fit_ridge(train: DataFrame, spec: FeatureSpec, label: str, classes: list[str
     if wide:
         left = [F.col("x")[p + j] - sum((F.col("x")[i] * float(coef[i, j]) for i in range(p)), F.lit(0.0))
                 for j in range(k)]
-        model.wide = wide
+        model.wide, model.unseen = wide, [0.0] * k
         model.value_weights = sums.select("value", F.array(*[v * F.col("share") for v in left]).alias("value_weights"))
     return model
 
@@ -229,32 +239,64 @@ ROWS_PER_PARTITION = 250_000
 
 @dataclass
 class TrainingVectors:
-    """Training rows encoded once for any number of tree fits: (features, label)."""
+    """Training rows encoded once for any number of tree fits: (inputs, shares, label), where shares
+    has the row's ``wide`` value's share of each class."""
     spec: FeatureSpec
     classes: list[str]
     rows: DataFrame
+    wide: str | None
+    value_weights: DataFrame | None
+    unseen: list[float]
+
+
+def training_vectors(train: DataFrame, spec: FeatureSpec, label: str, classes: list[str],
+                     wide: str | None = None) -> TrainingVectors:
+    """Encodes training rows; persist ``rows`` while fitting.
+
+    A row's shares come from the rows of other parts, so that a rare value does not give away the row's
+    own label.  Only one number per class reaches the driver."""
+    rows = train.select(spec.model_input().alias("inputs"), _label_index(label, classes).cast("int").alias("label"),
+                        (F.col(quote_ident(wide)) if wide else F.lit(None).cast("string")).alias("value"),
+                        F.pmod(F.xxhash64(*[F.col(quote_ident(c)) for c in train.columns]), F.lit(PARTS)).alias("part"))
+    rows, k = rows.where(F.col("label").isNotNull()), range(len(classes))
+    sizes = dict(rows.groupBy("label").count().collect())
+    n_rows = sum(sizes.values())
+    average = [sizes.get(i, 0) / n_rows for i in k]
+
+    def shares(counts: str) -> Column:
+        known = F.aggregate(counts, F.lit(0.0), lambda a, b: a + b) + AVERAGE_ROWS
+        return F.array(*[(F.col(counts)[i] + AVERAGE_ROWS * average[i]) / known for i in k])
+
+    tasks = max(1, -(-n_rows // ROWS_PER_PARTITION))
+    if not wide:
+        return TrainingVectors(spec, classes, rows.select("inputs", "label").repartition(tasks), None, None, average)
+    counts = rows.where(F.col("value").isNotNull()).groupBy("value", "part").agg(
+        F.array(*[F.count_if(F.col("label") == i) for i in k]).cast("array<double>").alias("own"))
+    totals = counts.groupBy("value").agg(F.array(*[F.sum(F.col("own")[i]) for i in k]).alias("total"))
+    others = counts.join(totals, "value").select(
+        "value", "part", F.zip_with("total", "own", lambda total, own: total - own).alias("others"))
+    encoded = rows.join(others.select("value", "part", shares("others").alias("shares")), ["value", "part"], "left")
+    return TrainingVectors(spec, classes, encoded.select(
+        "inputs", "label", F.coalesce("shares", F.array(*[F.lit(a) for a in average])).alias("shares")).repartition(tasks),
+        wide, totals.select("value", shares("total").alias("value_weights")), average)
+
+
+def fit_boosted(vectors: TrainingVectors, trees: int = 20, depth: int = 1, min_gain: float = 0.0,
+                seed: int = 42, parallelism: int = 8) -> StatusModel:
+    """Gradient-boosted trees (Spark ML) that tell each class from the rest; their trees make up the scorer."""
+    model = StatusModel("boosted_trees", vectors.classes, vectors.spec,
+                        {"n_estimators": trees, "max_depth": depth, "gamma": min_gain}, trees=[[] for _ in vectors.classes],
+                        wide=vectors.wide, value_weights=vectors.value_weights, unseen=vectors.unseen)
+    if len(vectors.classes) == 1:
+        return model
+    gbt = GBTClassifier(maxIter=trees, maxDepth=depth, minInfoGain=min_gain, seed=seed, maxBins=SPLIT_PLACES)
 
+    def fit(i: int) -> list:
+        parts = [F.col("inputs")] + ([F.array(F.col("shares")[i])] if vectors.wide else [])
+        fitted = gbt.fit(vectors.rows.select(array_to_vector(F.concat(*parts)).alias("features"),
+                                             (F.col("label") == i).cast("double").alias("label")))
+        return [(float(w), _tree(t._java_obj.rootNode())) for w, t in zip(fitted.treeWeights, fitted.trees)]
 
-def training_vectors(train: DataFrame, spec: FeatureSpec, label: str, classes: list[str]) -> TrainingVectors:
-    """Encodes training rows as sparse vectors; persist ``rows`` while fitting."""
-    data = train.select(array_to_vector(spec.model_input()).alias("all"), _label_index(label, classes).alias("label")) \
-        .where(F.col("label").isNotNull())
-    sparse = VectorAssembler(inputCols=["all"], outputCol="features").transform(data).select("features", "label")
-    return TrainingVectors(spec, classes, sparse.repartition(max(1, -(-train.count() // ROWS_PER_PARTITION))))
-
-
-def fit_boosted(vectors: TrainingVectors, model_dir: str, trees: int = 20, depth: int = 1, min_gain: float = 0.0,
-                seed: int = 42, parallelism: int = 8) -> StatusModel:
-    """One-vs-rest gradient-boosted trees (Spark ML); the fitted Spark model is saved under
-    ``model_dir`` and its trees make up the scorer."""
-    params, classes = {"n_estimators": trees, "max_depth": depth, "gamma": min_gain}, vectors.classes
-    if len(classes) == 1:
-        return StatusModel("boosted_trees", classes, vectors.spec, params, trees=[[]])
-    gbt = GBTClassifier(maxIter=trees, maxDepth=depth, minInfoGain=min_gain, seed=seed,
-                        minWeightFractionPerNode=MIN_NODE_SHARE, featuresCol="features", labelCol="label")
-    fitted = OneVsRest(classifier=gbt, featuresCol="features", labelCol="label",
-                       parallelism=max(1, min(parallelism, len(classes)))).fit(vectors.rows)
-    fitted.write().save(model_dir)
-    return StatusModel("boosted_trees", classes, vectors.spec, params,
-                       trees=[[(float(w), _tree(t._java_obj.rootNode())) for w, t in zip(m.treeWeights, m.trees)]
-                              for m in fitted.models])
+    with ThreadPoolExecutor(max(1, min(parallelism, len(vectors.classes)))) as pool:
+        model.trees = list(pool.map(fit, range(len(vectors.classes))))
+    return model

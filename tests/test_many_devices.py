@@ -22,7 +22,7 @@ def readings(spark, rows: int, devices: int):
 def test_150000_device_ids(spark, tmp_path, kind, params):
     rows = readings(spark, 450_000, 225_000)
     assert rows.select("device_id").distinct().count() > 150_000
-    model = lc.fit_model(rows, kind, params, FEATURES, str(tmp_path / "model"))
+    model = lc.fit_model(rows, kind, params, FEATURES)
     model.save(spark, str(tmp_path / "saved"))
     scored = lc.predict(lc.StatusModel.load(spark, str(tmp_path / "saved")), rows,
                         ["id", F.col("device_operational_status").alias("label")])
@@ -31,12 +31,25 @@ def test_150000_device_ids(spark, tmp_path, kind, params):
     assert model.spec.size < 600
 
 
+def test_trees_learn_from_equally_busy_devices(spark):
+    # Each of 2,000 devices has 0.05% of the rows, and nothing else tells the statuses apart.
+    i = F.col("id")
+    rows = spark.range(60_000).select(
+        "id", F.rand(1).alias("reading_1"), F.lit("A").alias("device_type"),
+        F.concat(F.lit("device-"), i % 2000).alias("device_id"),
+        F.element_at(F.array(F.lit("FAULT"), F.lit("NOMINAL"), F.lit("STANDBY")),
+                     (F.xxhash64(i % 2000) % 3 + 3).cast("int") % 3 + 1).alias("device_operational_status"))
+    model = lc.fit_model(rows.where("id < 40000"), "boosted_trees", {"n_estimators": 5}, FEATURES)
+    scored = lc.predict(model, rows.where("id >= 40000"), [F.col("device_operational_status").alias("label")])
+    assert scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("int"))).first()[0] > 0.95
+
+
 @pytest.mark.parametrize("fit_intercept,normalize", [(True, False), (False, False), (True, True)])
 def test_ridge_equals_the_dense_solution(spark, fit_intercept, normalize):
     rows = readings(spark, 600, 23).withColumn("device_id", F.when(F.col("id") % 50 != 0, F.col("device_id")))
     model = lc.fit_model(rows, "ridge", {"alpha": 2.0, "fit_intercept": fit_intercept, "normalize": normalize,
                                           "min_value_rows": 1},
-                         FEATURES, "/unused")
+                         FEATURES)
     data = rows.toPandas()
     devices = sorted(data["device_id"].dropna().unique())
     x = np.column_stack([data["reading_1"], data["device_type"] == "A", data["device_type"] == "B",

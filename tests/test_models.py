@@ -48,14 +48,14 @@ def test_split_is_chronological(prepared):
 
 
 def test_ridge_laws(prepared):
-    check_laws(prepared, lc.fit_model(prepared.train, "ridge", {"alpha": 1.0}, ml.TRAINING_FEATURES, "/unused"))
+    check_laws(prepared, lc.fit_model(prepared.train, "ridge", {"alpha": 1.0}, ml.TRAINING_FEATURES))
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.1", "odd"])
 def test_laws_at_other_scales(spark, data_root, tmp_path, folder):
     p = ml.prepare(spark, f"{data_root}/{folder}", str(tmp_path / "models"))
     for kind, params in (("ridge", {}), ("boosted_trees", ml.BOOSTED_PARAMS)):
-        check_laws(p, lc.fit_model(p.train, kind, params, ml.TRAINING_FEATURES, str(tmp_path / kind)))
+        check_laws(p, lc.fit_model(p.train, kind, params, ml.TRAINING_FEATURES))
 
 
 def test_boosted_laws_and_run_metrics(prepared, boosted):
@@ -77,7 +77,7 @@ def test_scoring_paths_agree(spark, sf01, prepared, boosted, tmp_path):
     batch = {r.id: r.prediction for r in lc.predict(model, feats, ["id"]).collect()}
     fn = lc.register_scoring_function(spark, model, "predict_status_test")
     feats.createOrReplaceTempView("live_feats_test")
-    args = ", ".join(f"{c} => {c}" for c in reversed(model.spec.inputs()))
+    args = ", ".join(f"{c} => {c}" for c in reversed(model.inputs()))
     via_sql = {r.id: r.p for r in spark.sql(f"SELECT id, {fn}({args}) AS p FROM live_feats_test").collect()}
     assert batch == via_sql
     nulls = spark.sql(f"SELECT {fn}(reading_1 => NULL, reading_2 => NULL, reading_3 => NULL, "
