@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridsense.operators.changes import assert_unique
+from gridsense.operators.snapshots import SnapshotTable
 from gridsense.operators.windows import window_features
 from gridsense.schemas import READINGS_COLUMNS
 
@@ -23,12 +24,10 @@ def training_set(rows: DataFrame, features: DataFrame, key: str = "id",
     return rows.join(feats, key, "left").where(F.col(first_feature).isNotNull())
 
 
-def write_feature_table(features: DataFrame, path: str, key: str = "id") -> DataFrame:
-    """Writes a keyed feature table, failing if a key repeats."""
-    features.write.mode("errorifexists").parquet(path)
-    table = features.sparkSession.read.parquet(path)
-    assert_unique(table, [key], "feature table")
-    return table
+def write_feature_table(features: DataFrame, table: SnapshotTable, key: str = "id") -> int:
+    """Replaces a keyed feature table by a new version, failing if a key repeats; returns the version."""
+    assert_unique(features, [key], "feature table")
+    return table.commit(features, "CREATE OR REPLACE")
 
 
 def enriched_rows(readings: DataFrame, dedup: bool = True) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from gridsense.ml.encoding import CATEGORICAL_FEATURES, FeatureSpec, fit_feature_spec, quote_ident, sorted_distinct
 from gridsense.ml.models import (MIN_VALUE_ROWS, WIDE_FEATURE, StatusModel, TrainingVectors, fit_boosted,
                                  fit_ridge, training_vectors)
-from gridsense.operators.metrics import class_report, confusion_counts, report_metrics
+from gridsense.operators.metrics import class_report, confusion_counts, daily_weighted_f1, report_metrics
 from gridsense.operators.registry import current_stages, production_versions
 from gridsense.sources.storage import path_exists
 
@@ -52,6 +52,12 @@ PERFORMANCE_SCHEMA = T.StructType([
     T.StructField("needed_retrain", T.BooleanType()), T.StructField("score", T.DoubleType()),
     T.StructField("ts", T.LongType())])
 
+LIVE_PERFORMANCE_SCHEMA = T.StructType([
+    T.StructField("reading_date", T.DateType()), T.StructField("scored", T.LongType()),
+    T.StructField("weighted_f1", T.DoubleType()), T.StructField("needed_retrain", T.BooleanType()),
+    T.StructField("version", T.IntegerType()), T.StructField("run_id", T.StringType()),
+    T.StructField("checked_at", T.TimestampType())])
+
 
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
@@ -88,6 +94,10 @@ class ModelStore:
     def performance(self) -> DataFrame:
         return self._read("performance", PERFORMANCE_SCHEMA).orderBy("ts")
 
+    def live_performance(self) -> DataFrame:
+        """Daily checks of live predictions, in the order they were made."""
+        return self._read("live_performance", LIVE_PERFORMANCE_SCHEMA).orderBy("checked_at", "reading_date")
+
     def append(self, name: str, rows: list, schema: T.StructType) -> None:
         self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(self.path(name))
 
@@ -117,6 +127,9 @@ class ModelStore:
                     VERSIONS_SCHEMA)
         return len(live)
 
+    def has_production(self, model_name: str) -> bool:
+        return not production_versions(self.versions().where(F.col("model_name") == model_name)).isEmpty()
+
     def production(self, model_name: str) -> tuple[int, str]:
         row = production_versions(self.versions().where(F.col("model_name") == model_name)).first()
         if row is None:
@@ -250,6 +263,22 @@ def drift_check(store: ModelStore, model_name: str, data: DataFrame, threshold:
     return store.spark.createDataFrame([row], PERFORMANCE_SCHEMA)
 
 
+def check_live_days(store: ModelStore, model_name: str, scored: DataFrame, threshold: float = 0.6) -> DataFrame:
+    """Weighted F1 per date of live predictions (reading_date, label, prediction), appended to the log.
+
+    Returns one row per date, with the number of its labelled predictions; retraining is needed when F1
+    is strictly below ``threshold``."""
+    version, run_id = store.production(model_name)
+    days = daily_weighted_f1(scored).select(
+        "reading_date", "scored", "weighted_f1", (F.col("weighted_f1") < threshold).alias("needed_retrain"),
+        F.lit(version).cast("int").alias("version"), F.lit(run_id).alias("run_id"),
+        F.lit(_now()).cast("timestamp").alias("checked_at"))
+    rows = days.collect()  # one row per date
+    store.append("live_performance", rows, LIVE_PERFORMANCE_SCHEMA)
+    return store.spark.createDataFrame(rows, LIVE_PERFORMANCE_SCHEMA).select(
+        "reading_date", "scored", "weighted_f1", "needed_retrain")
+
+
 def register_scoring_function(spark: SparkSession, model: StatusModel, name: str = "predict_status") -> str:
     """Registers the model as a session SQL function taking its input features by name.
 

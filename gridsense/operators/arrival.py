@@ -43,6 +43,15 @@ def add_sums(sums: DataFrame) -> DataFrame:
     return sums.groupBy("device_id", "window").agg(*[F.sum(c).alias(c) for c in SUMS])
 
 
+def recent_windows(known: DataFrame, start: int | None) -> DataFrame:
+    """The known windows from ``start`` on, and each device's latest one before: no later row sees others."""
+    if start is None:
+        return known.limit(0)
+    last = known.where(F.col("window") < start).groupBy("device_id").agg(F.max(F.struct("window", *SUMS)).alias("last"))
+    return known.where(F.col("window") >= start).select("device_id", "window", *SUMS).union(
+        last.select("device_id", "last.*"))
+
+
 def visible_windows(device: pd.DataFrame) -> pd.DataFrame:
     """For each of a device's windows with new readings: which earlier window they see, by arrival time.
 
@@ -58,7 +67,7 @@ def visible_windows(device: pd.DataFrame) -> pd.DataFrame:
         while back >= 0 and since[back] >= since[at]:
             back = sooner[back]
         sooner[at] = back
-        if since[at] == _LONG_AGO and not device["asked"].iat[at]:
+        if not device["asked"].iat[at]:
             continue
         until, back, first = _OPEN, at - 1, device["asked_from"].iat[at]
         while back >= 0 and until > first:
@@ -82,12 +91,7 @@ def features_on_arrival(rows: DataFrame, known: DataFrame | None = None) -> Data
     views = spans.select("device_id", "window", F.col("asked_from").alias("since"), "asked_from")
     readings = own.select("device_id", "window", "arrived", *[part for c in READING_COLS for part in _one_row(c)])
     if known is not None:
-        # Of the windows before all new readings, only each device's latest can be seen.
-        start = spans.agg(F.min("window")).first()[0]
-        recent = known.where(F.col("window") >= start) if start is not None else known.limit(0)
-        last = (known.where(F.col("window") < start) if start is not None else known.limit(0)) \
-            .groupBy("device_id").agg(F.max(F.struct("window", *SUMS)).alias("last")).select("device_id", "last.*")
-        earlier = recent.select("device_id", "window", *SUMS).union(last)
+        earlier = recent_windows(known, spans.agg(F.min("window")).first()[0])
         views = views.union(earlier.select("device_id", "window", F.lit(_LONG_AGO), F.lit(None).cast("long")))
         readings = readings.union(earlier.select("device_id", "window", F.lit(_LONG_AGO), *SUMS))
     views = views.groupBy("device_id", "window").agg(

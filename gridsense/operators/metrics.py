@@ -67,6 +67,23 @@ def class_report(confusion: DataFrame) -> DataFrame:
     return out.select(*[F.col(f"r.{c}").alias(c) for c in REPORT_COLUMNS])
 
 
+def daily_weighted_f1(pairs: DataFrame, day: str = "reading_date") -> DataFrame:
+    """Per day, the number of (label, prediction) pairs and the F1 of :func:`class_report`'s weighted row."""
+    counts = (pairs.where(F.col("label").isNotNull() & F.col("prediction").isNotNull())
+              .groupBy(day, "label", "prediction").agg(F.count(F.lit(1)).alias("n")))
+    right = F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(0)
+    tallies = counts.select(day, F.explode(F.array(
+        F.struct(F.col("label").alias("class"), F.col("n").alias("actual"), F.lit(0).alias("predicted"), right.alias("right")),
+        F.struct(F.col("prediction").alias("class"), F.lit(0).alias("actual"), F.col("n").alias("predicted"),
+                 F.lit(0).alias("right")))).alias("t"))
+    classes = tallies.groupBy(day, "t.class").agg(F.sum("t.actual").alias("actual"), F.sum("t.predicted").alias("predicted"),
+                                                  F.sum("t.right").alias("right"))
+    # 2PR / (P + R) is twice the right pairs over all that were labelled or predicted so.
+    f1 = safe_divide(2 * F.col("right"), F.col("actual") + F.col("predicted"))
+    return classes.groupBy(day).agg(F.sum("actual").alias("scored"),
+                                    safe_divide(F.sum(f1 * F.col("actual")), F.sum("actual")).alias("weighted_f1"))
+
+
 def report_metrics(report: DataFrame) -> dict[str, float]:
     """The eight summary metrics of a class report as a flat dict (a handful of numbers)."""
     out = {}

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridsense.functions.columns import utc_date
 from gridsense.ml import lifecycle as lc
 from gridsense.ml.encoding import NUMERIC_FEATURES, CATEGORICAL_FEATURES, fit_feature_spec
 from gridsense.ml.encoding import status_index as encode_status
@@ -18,9 +19,9 @@ from gridsense.operators.changes import drop_verbatim_repeats
 from gridsense.operators.snapshots import SnapshotTable
 from gridsense.operators.windows import tumbling_means as tumbling, window_features as point_in_time
 from gridsense.schemas import CURRENT_READINGS_SCHEMA, READINGS_COLUMNS
-from gridsense.session import new_workspace
+from gridsense.session import lasting_workspace, new_workspace
 from gridsense.sources.tables import read_table, table_path, write_and_reload
-from gridsense.streaming.jobs import run_append
+from gridsense.streaming.scoring import follow_predictions
 from gridsense.streaming.sources import stream_parquet
 
 LABEL = "device_operational_status"
@@ -97,23 +98,25 @@ FROM r LEFT JOIN f ON r.id = f.id WHERE f.mean_5m_reading_1 IS NOT NULL
 @dataclass
 class FeatureRefresh:
     workspace: str
-    features_path: str
+    features: SnapshotTable
+    features_version: int
     training: SnapshotTable
     training_version: int
 
 
 def refresh(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> FeatureRefresh:
-    """Recomputes the feature table (keyed by id, checked unique) and writes the training data as
-    a new version of the training table, whose number is recorded for the runs it feeds."""
-    ws = workspace or new_workspace(spark, "features")
+    """Recomputes the feature table (keyed by id, checked unique) and the training data, each as a new
+    version, whose numbers are recorded for the runs they feed.
+
+    Without a workspace of its own the job uses the one that all sessions share for ``tables_dir``, so
+    a later session reads the newest features there."""
+    ws = workspace or lasting_workspace(spark, "models", tables_dir)
     # Each refresh writes folders of its own, so it can run again in one workspace, also after a stop.
-    run = uuid.uuid4().hex[:12]
-    enriched = write_and_reload(enriched_rows(_readings(spark, tables_dir)), f"{ws}/enriched-{run}")
-    features_path = f"{ws}/window_features-{run}"
-    write_feature_table(enriched.select("id", *FEATURE_COLUMNS), features_path)
-    training = SnapshotTable(spark, f"{ws}/training_data")
+    enriched = write_and_reload(enriched_rows(_readings(spark, tables_dir)), f"{ws}/enriched-{uuid.uuid4().hex[:12]}")
+    features, training = SnapshotTable(spark, f"{ws}/window_features"), SnapshotTable(spark, f"{ws}/training_data")
+    features_version = write_feature_table(enriched.select("id", *FEATURE_COLUMNS), features)
     version = training.commit(enriched.where(F.col(FEATURE_COLUMNS[0]).isNotNull()), "CREATE OR REPLACE")
-    return FeatureRefresh(ws, features_path, training, version)
+    return FeatureRefresh(ws, features, features_version, training, version)
 
 
 def refresh_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,11 +177,11 @@ class Prepared:
 
 def prepare(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> Prepared:
     """Training data with NULL labels removed, split 75% / 25% by time, written once so every fit
-    and score reads the same files."""
-    ws = workspace or new_workspace(spark, "models")
-    fr = refresh(spark, tables_dir, ws)
+    and score reads the same files.  Runs and models are kept in the workspace's registry."""
+    fr = refresh(spark, tables_dir, workspace)
+    ws = fr.workspace
     labeled = fr.training.read().where(F.col(LABEL).isNotNull())
-    split = write_and_reload(split_rows(labeled, fraction=TRAIN_FRACTION), f"{ws}/split")
+    split = write_and_reload(split_rows(labeled, fraction=TRAIN_FRACTION), f"{ws}/split-{uuid.uuid4().hex[:12]}")
     return Prepared(fr, split.where(F.col("split") == "train").drop("split"),
                     split.where(F.col("split") == "test").drop("split"), lc.ModelStore(spark, f"{ws}/registry"))
 
@@ -227,67 +230,104 @@ def tune_hyperparameters(spark: SparkSession, tables_dir: str, trials: int = 20)
 
 # --- production model and scoring ----------------------------------------------------------------
 
-def production_model(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> tuple[Prepared, str]:
-    """Trains the failure classifier as in :func:`failure_model_training` and makes it the
-    Production version; returns the prepared data and the run id."""
+def production_store(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> lc.ModelStore:
+    """The registry of the workspace, with a model in Production.
+
+    Only if there is none yet, the failure classifier is trained as in :func:`failure_model_training`."""
+    ws = workspace or lasting_workspace(spark, "models", tables_dir)
+    store = lc.ModelStore(spark, f"{ws}/registry")
+    if not store.has_production(MODEL_NAME):
+        p = prepare(spark, tables_dir, ws)
+        run_id, _, _ = lc.train_and_log(store, p.train, p.test, "boosted_trees", BOOSTED_PARAMS, TRAINING_FEATURES,
+                                        MODEL_NAME, 1, "training_data", p.refresh.training_version)
+        store.promote(MODEL_NAME, run_id)
+    return store
+
+
+# Settings that compete for Production: (kind, parameters).
+CANDIDATES = [("ridge", {"alpha": 1.0, "fit_intercept": True, "normalize": False}),
+              ("ridge", {"alpha": 1.0, "fit_intercept": True, "normalize": True}),
+              ("ridge", {"alpha": 0.5, "fit_intercept": False, "normalize": True}),
+              ("boosted_trees", BOOSTED_PARAMS)]
+
+
+def model_selection(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
+    """Trains the candidate classifiers, records each as a run, and puts the one with the best macro F1
+    (ties to the first) into Production, where scoring jobs of later sessions find it."""
     p = prepare(spark, tables_dir, workspace)
-    run_id, _, _ = lc.train_and_log(p.store, p.train, p.test, "boosted_trees", BOOSTED_PARAMS, TRAINING_FEATURES,
-                                    MODEL_NAME, 1, "training_data", p.refresh.training_version)
-    p.store.promote(MODEL_NAME, run_id)
-    return p, run_id
+    runs = [lc.train_and_log(p.store, p.train, p.test, kind, params, TRAINING_FEATURES, MODEL_NAME, 1,
+                             "training_data", p.refresh.training_version) for kind, params in CANDIDATES]
+    macro = [metrics["macro_avg__f1_score"] for _, _, metrics in runs]
+    best = macro.index(max(macro))
+    p.store.promote(MODEL_NAME, runs[best][0])
+    rows = [(i + 1, kind, *[params.get(name) for name in ("alpha", "fit_intercept", "normalize", "n_estimators", "max_depth")],
+             macro[i], runs[i][2]["weighted_avg__f1_score"], "Production" if i == best else None)
+            for i, (kind, params) in enumerate(CANDIDATES)]
+    return spark.createDataFrame(rows, "candidate INT, model_type STRING, alpha DOUBLE, fit_intercept BOOLEAN, "
+                                       "normalize BOOLEAN, n_estimators INT, max_depth INT, macro_f1 DOUBLE, "
+                                       "weighted_f1 DOUBLE, stage STRING")
+
+
+def first_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live readings, each id once by its first delivery."""
+    live = read_table(spark, tables_dir, "current_readings")
+    return live.groupBy("id").agg(F.min(F.struct("ingest_time", *READINGS_COLUMNS[1:])).alias("_f")) \
+        .select("id", *[F.col(f"_f.{c}").alias(c) for c in READINGS_COLUMNS[1:]])
 
 
 def live_feature_rows(spark: SparkSession, tables_dir: str, dest: str) -> DataFrame:
     """Features of the live readings: each id taken once (first delivery), with window features
     computed as for training; written to ``dest``."""
-    live = read_table(spark, tables_dir, "current_readings")
-    first = live.groupBy("id").agg(F.min(F.struct("ingest_time", *READINGS_COLUMNS[1:])).alias("_f")) \
-        .select("id", *[F.col(f"_f.{c}").alias(c) for c in READINGS_COLUMNS[1:]])
-    return write_and_reload(compute_training_data(first, dedup=False)[1], dest)
+    return write_and_reload(compute_training_data(first_deliveries(spark, tables_dir), dedup=False)[1], dest)
 
 
-def batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+def batch_scoring(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Scores every delivered live reading whose id has features with the Production model."""
-    p, _ = production_model(spark, tables_dir)
-    model = p.store.load_production(MODEL_NAME)
-    feats = live_feature_rows(spark, tables_dir, f"{p.refresh.workspace}/live_features")
+    model = production_store(spark, tables_dir, workspace).load_production(MODEL_NAME)
+    feats = live_feature_rows(spark, tables_dir, new_workspace(spark, "live-features"))
     scored = lc.predict(model, feats, ["id"])
     deliveries = read_table(spark, tables_dir, "current_readings").select("id", "ingest_time")
     return deliveries.join(scored, "id", "inner").select("id", "ingest_time", "prediction")
 
 
-def sql_scoring_function(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sql_scoring_function(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Registers the Production model as the SQL function ``predict_status`` (features passed by
     name) and scores the live readings with a SQL query."""
-    p, _ = production_model(spark, tables_dir)
-    model = p.store.load_production(MODEL_NAME)
-    feats = live_feature_rows(spark, tables_dir, f"{p.refresh.workspace}/live_features")
+    model = production_store(spark, tables_dir, workspace).load_production(MODEL_NAME)
+    path = new_workspace(spark, "live-features")
+    feats = live_feature_rows(spark, tables_dir, path)
     fn = lc.register_scoring_function(spark, model)
-    view = "live_features_" + p.refresh.workspace.rstrip("/").rsplit("-", 1)[-1]
+    view = "live_features_" + path.rsplit("-", 1)[-1]
     feats.createOrReplaceTempView(view)
     read_table(spark, tables_dir, "current_readings").createOrReplaceTempView(view + "_deliveries")
-    args = ", ".join(f"{c} => f.{c}" for c in reversed(model.spec.inputs()))
+    args = ", ".join(f"{c} => f.{c}" for c in reversed(model.inputs()))
     return spark.sql(f"SELECT d.id, d.ingest_time, {fn}({args}) AS prediction "
                      f"FROM {view}_deliveries d JOIN {view} f ON d.id = f.id")
 
 
-def stream_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scores the live stream as rows arrive with the Production model, appending predictions."""
-    p, _ = production_model(spark, tables_dir)
-    model = p.store.load_production(MODEL_NAME)
-    feats = live_feature_rows(spark, tables_dir, f"{p.refresh.workspace}/live_features")
+def stream_scoring(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
+    """Scores the live stream as rows arrive with the Production model, appending predictions.
+
+    A later call with the same workspace goes on where this one ended."""
+    model = production_store(spark, tables_dir).load_production(MODEL_NAME)
     stream = stream_parquet(spark, table_path(tables_dir, "current_readings"), CURRENT_READINGS_SCHEMA)
-    inputs = feats.select("id", *model.spec.inputs())
-    scored = stream.select("id", "ingest_time", F.col(LABEL).alias("label")).join(inputs, "id", "inner") \
-        .select("id", "ingest_time", "label", model.prediction().alias("prediction"))
-    ws = p.refresh.workspace
-    return run_append(scored, f"{ws}/stream_predictions", f"{ws}/_checkpoints/stream_scoring")
+    return follow_predictions(stream, model, workspace or new_workspace(spark, "stream_scoring"))
+
+
+def live_model_performance(spark: SparkSession, tables_dir: str, workspace: str | None = None,
+                           threshold: float = DRIFT_THRESHOLD) -> DataFrame:
+    """Logs, for each day of the live feed, the weighted F1 of the Production model's predictions."""
+    store = production_store(spark, tables_dir, workspace)
+    feats = live_feature_rows(spark, tables_dir, new_workspace(spark, "live-features"))
+    scored = lc.predict(store.load_production(MODEL_NAME), feats,
+                        [utc_date("reading_time").alias("reading_date"), F.col(LABEL).alias("label")])
+    return lc.check_live_days(store, MODEL_NAME, scored, threshold)
 
 
 def model_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test rows where two saved versions of the classifier disagree: version A is boosted trees
     of depth 1 on eight features, version B the retraining setting (depth 3, five features)."""
-    p = prepare(spark, tables_dir)
+    p = prepare(spark, tables_dir, new_workspace(spark, "model-comparison"))
     run_a, _, _ = lc.train_and_log(p.store, p.train, p.test, "boosted_trees", BOOSTED_PARAMS, TRAINING_FEATURES,
                                    MODEL_NAME, 1, "training_data", p.refresh.training_version)
     p.store.promote(MODEL_NAME, run_a)
@@ -300,12 +340,12 @@ def model_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.where(F.col("prediction_a") != F.col("prediction_b"))
 
 
-def drift_check(spark: SparkSession, tables_dir: str, threshold: float = DRIFT_THRESHOLD) -> DataFrame:
+def drift_check(spark: SparkSession, tables_dir: str, threshold: float = DRIFT_THRESHOLD,
+                workspace: str | None = None) -> DataFrame:
     """Weighted F1 of the Production model on all labeled training rows; flags a retrain below
     the threshold and appends the check to the performance log."""
-    p, _ = production_model(spark, tables_dir)
-    data = p.refresh.training.read().where(F.col(LABEL).isNotNull())
-    return lc.drift_check(p.store, MODEL_NAME, data, threshold)
+    store = production_store(spark, tables_dir, workspace)
+    return lc.drift_check(store, MODEL_NAME, training_set(spark, tables_dir).where(F.col(LABEL).isNotNull()), threshold)
 
 
 def monitor_and_retrain(store: lc.ModelStore, data: DataFrame, train: DataFrame, test: DataFrame,
@@ -326,9 +366,10 @@ def monitor_and_retrain(store: lc.ModelStore, data: DataFrame, train: DataFrame,
         "production_run_id STRING")
 
 
-def drift_monitor_retrain(spark: SparkSession, tables_dir: str, threshold: float = DRIFT_THRESHOLD) -> DataFrame:
+def drift_monitor_retrain(spark: SparkSession, tables_dir: str, threshold: float = DRIFT_THRESHOLD,
+                          workspace: str | None = None) -> DataFrame:
     """The monitoring job over the current training data and Production model."""
-    p, _ = production_model(spark, tables_dir)
+    store = production_store(spark, tables_dir, workspace)
+    p = prepare(spark, tables_dir, workspace)
     data = p.refresh.training.read().where(F.col(LABEL).isNotNull())
-    return monitor_and_retrain(p.store, data, p.train, p.test, p.refresh.training_version, threshold)
-
+    return monitor_and_retrain(store, data, p.train, p.test, p.refresh.training_version, threshold)

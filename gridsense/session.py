@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -78,3 +79,9 @@ def new_workspace(spark: SparkSession, name: str) -> str:
     """
     path = os.path.join(shared_root(spark), "gridsense", f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def lasting_workspace(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The folder that all sessions with the same shared root use for ``name`` over one set of tables."""
+    key = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return os.path.join(shared_root(spark), "gridsense", f"{name}-of-{key}")

@@ -33,6 +33,13 @@ def known_windows(spark: SparkSession, dest: str, before: int) -> DataFrame:
     return add_sums(spark.read.schema(SUMS_SCHEMA).parquet(*paths)) if paths else spark.createDataFrame([], SUMS_SCHEMA)
 
 
+def keep_sums(new: DataFrame, dest: str, number: int) -> None:
+    """Stores the window sums of a batch, and now and then folds all so far into one table."""
+    write_once(new, f"{dest}/batch={number}")
+    if number % FOLD_EVERY == FOLD_EVERY - 1:
+        write_once(known_windows(new.sparkSession, dest, number + 1), f"{dest}/folded={number}")
+
+
 def _waiting(spark: SparkSession, dest: str, schema, before: int) -> DataFrame:
     """Readings of the newest instant, which the last batch before ``before`` left open."""
     folders = [p for p in committed_subfolders(spark, dest, "batch=") if _number(p) < before]
@@ -57,9 +64,7 @@ def follow_features(stream: DataFrame, workspace: str) -> DataFrame:
         ready = new.where(F.col("ingest_time") < F.lit(newest))
         write_once(features_on_arrival(ready, known_windows(batch.sparkSession, sums, number)), f"{features}/batch={number}")
         write_once(new.where(F.col("ingest_time") == F.lit(newest)), f"{waiting}/batch={number}")
-        write_once(window_sums(ready), f"{sums}/batch={number}")
-        if number % FOLD_EVERY == FOLD_EVERY - 1:
-            write_once(known_windows(batch.sparkSession, sums, number + 1), f"{sums}/folded={number}")
+        keep_sums(window_sums(ready), sums, number)
 
     run_until_drained(stream.writeStream.foreachBatch(take), f"{workspace}/_checkpoint")
     end = 1 << 62

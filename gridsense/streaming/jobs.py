@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridsense.functions.columns import flatten_window
 from gridsense.operators.joins import enrich_left
@@ -202,10 +203,15 @@ def append_first_delivery(stream: DataFrame, dest: str, checkpoint: str) -> Data
     return read_batches(spark, dest, stream.schema)
 
 
-def read_batches(spark: SparkSession, dest: str, schema, before: int | None = None) -> DataFrame:
-    """All rows of the committed batches, or of those ``before`` a batch."""
+def read_batches(spark: SparkSession, dest: str, schema: StructType | str, before: int | None = None,
+                 numbered: bool = False) -> DataFrame:
+    """All rows of the committed batches, or of those ``before`` a batch; ``numbered`` adds the batch."""
     written = [p for p in committed_subfolders(spark, dest, "batch=") if before is None or _folder_number(p) < before]
-    return spark.read.schema(schema).parquet(*written) if written else spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(*written) if written else spark.createDataFrame([], schema)
+    if not numbered:
+        return rows
+    name = F.regexp_extract(F.input_file_name(), "/batch=([0-9]+)/", 1)
+    return rows.withColumn("batch", F.try_to_number(name, F.lit("9999999999")).cast("long"))
 
 
 def ingest_files(stream: DataFrame, bronze: str, checkpoint: str) -> DataFrame:

@@ -26,7 +26,7 @@ def test_features_can_be_refreshed_twice_in_one_workspace(spark, sf01, tmp_path)
     ws = str(tmp_path)
     first, second = (ml.refresh(spark, sf01, ws) for _ in range(2))
     assert second.training_version == first.training_version + 1
-    tables = [spark.read.parquet(run.features_path) for run in (first, second)]
+    tables = [run.features.read(run.features_version) for run in (first, second)]
     assert tables[0].exceptAll(tables[1]).isEmpty() and tables[0].count() == tables[1].count()
 
 
