@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridsense.schemas import READING_COLS, SENTINEL
+from gridsense.schemas import LABEL, READING_COLS, SENTINEL
 
 
 def col(c: str | Column) -> Column:
@@ -29,6 +29,11 @@ def valid_reading(c: str | Column) -> Column:
     return col(c).isNotNull() & (col(c) != F.lit(SENTINEL))
 
 
+def is_abnormal(status: str | Column = LABEL) -> Column:
+    """True for a status that is present and not NOMINAL, whatever its case and surrounding spaces."""
+    return F.coalesce(F.upper(F.trim(col(status))) != "NOMINAL", F.lit(False))
+
+
 def is_mistyped_device_id(c: str | Column = "device_id") -> Column:
     """True for six characters followed by three or more copies of the sixth, nothing else."""
     c = col(c)

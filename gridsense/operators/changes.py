@@ -98,3 +98,19 @@ def update_where(df: DataFrame, assignments: dict[str, Column], cond: Column | N
         return df.withColumns(assignments)
     hit = F.coalesce(cond, F.lit(False))
     return df.withColumns({c: F.when(hit, e).otherwise(F.col(c)) for c, e in assignments.items()})
+
+
+def row_changes(earlier: DataFrame, later: DataFrame, key: str = "id") -> DataFrame:
+    """What changed between two states of a table: one row per key whose row is not the same in both.
+
+    ``change`` is insert, update or delete; ``changed_columns`` names an update's differing columns in table
+    order.  NULL equals NULL only.  Both states have the same columns, and each key once."""
+    columns = [c for c in later.columns if c != key]
+    old = earlier.select(F.col(key).alias("_key"), F.struct(*columns).alias("_old"))
+    both = later.select(key, F.struct(*columns).alias("_new")).join(old, F.col(key) == F.col("_key"), "full")
+    differing = F.array_compact(F.array(*[F.when(~F.col(f"_new.{c}").eqNullSafe(F.col(f"_old.{c}")), F.lit(c))
+                                          for c in columns]))
+    change = F.when(F.col("_key").isNull(), "insert").when(F.col(key).isNull(), "delete").otherwise("update")
+    return (both.select(F.coalesce(key, "_key").alias(key), change.alias("change"),
+                        F.when(change == "update", differing).alias("changed_columns"))
+            .where((F.col("change") != "update") | (F.size("changed_columns") > 0)))

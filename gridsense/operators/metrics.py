@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridsense.functions.columns import safe_divide
+from gridsense.operators.ranking import running_totals_within
 
 REPORT_COLUMNS = ["class", "precision", "recall", "f1_score", "support"]
 
@@ -122,3 +123,18 @@ UNION ALL
 SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
   sum(f1_score * support) / sum(support), CAST(sum(support) AS BIGINT) FROM f
 """
+
+
+def distribution_distance(values: DataFrame, groups: list[str], work_path: str) -> DataFrame:
+    """Per group, the number of values on either side and the greatest distance between their distributions.
+
+    ``values`` has the groups, a non-NULL ``value`` and ``later``, which tells the sides apart.  The distance is
+    the greatest difference, over all numbers x, of the shares of values up to x; NULL if a side has none.
+    Equal values are counted first, and running totals are taken over slices of a group."""
+    counts = values.groupBy(*groups, "value").agg(F.count_if(~F.col("later")).alias("before"),
+                                                  F.count_if("later").alias("after"))
+    running = running_totals_within(counts, groups, "value", ["before", "after"], work_path)
+    totals = counts.groupBy(*groups).agg(F.sum("before").alias("n_before"), F.sum("after").alias("n_after"))
+    apart = F.abs(F.try_divide("up_to_before", "n_before") - F.try_divide("up_to_after", "n_after"))
+    return running.join(totals, groups).groupBy(*groups).agg(
+        F.first("n_before").alias("n_before"), F.first("n_after").alias("n_after"), F.max(apart).alias("distance"))

@@ -59,6 +59,25 @@ def rule_failure_counts(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
     return df.agg(*[count_if(~_holds(r)).alias(n) for n, r in rules.items()])
 
 
+def broken_rules(rules: dict[str, Column]) -> Column:
+    """The names of the rules that a row breaks, in the order of ``rules``."""
+    return F.array_compact(F.array(*[F.when(~_holds(rule), F.lit(name)) for name, rule in rules.items()]))
+
+
+def last_states(rows: DataFrame, rules: dict[str, Column], key: str, order: str) -> DataFrame:
+    """Per ``key``, its last row by ``order`` and what the rules say of its rows.
+
+    Returns ``row``, ``held`` (the last row breaks a rule) and ``failed_rules``: those broken by the last row
+    that breaks any, NULL if none does.  Both are maxima, so tasks combine rows before the shuffle."""
+    judged = rows.withColumn("failed", broken_rules(rules))
+    bad = F.size("failed") > 0
+    columns = [c for c in rows.columns if c != order]
+    last = judged.groupBy(key).agg(F.max(F.struct(order, bad.alias("held"), *columns)).alias("row"),
+                                   F.max(F.when(bad, F.struct(order, "failed"))).alias("bad"))
+    return last.select(key, F.struct(*[F.col(f"row.{c}").alias(c) for c in columns]).alias("row"),
+                       "row.held", F.col("bad.failed").alias("failed_rules"))
+
+
 class ConstrainedTable:
     """A typed Parquet table with named row rules checked on every insert.
 

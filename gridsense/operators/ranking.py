@@ -34,3 +34,23 @@ def row_number_within(df: DataFrame, group: str, order: list[Column], work_path:
     numbered = rows.withColumn("_local", F.row_number().over(local))
     out = numbered.join(offsets, [_PID, group], "inner")
     return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop(_PID, "_local", "_offset")
+
+
+def running_totals_within(df: DataFrame, groups: list[str], value: str, sums: list[str], work_path: str) -> DataFrame:
+    """Adds ``up_to_<c>`` for each of ``sums``: its total over the group's rows with a value up to the row's.
+
+    ``value`` must be unique within a group.  Rows are cut into slices by group and value as above, and each
+    slice starts from the totals of the earlier ones."""
+    spark = df.sparkSession
+    order = [F.col(c) for c in [*groups, value]]
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.repartitionByRange(tasks, *order).withColumn(_PID, F.spark_partition_id()).write.parquet(work_path)
+    rows = spark.read.parquet(work_path)
+    slices = rows.groupBy(_PID, *groups).agg(*[F.sum(c).alias(c) for c in sums])
+    before = Window.partitionBy(*groups).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = slices.select(_PID, *groups, *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_before_{c}") for c in sums])
+    within = (Window.partitionBy(_PID, *groups).orderBy(value)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = rows.select("*", *[F.sum(c).over(within).alias(f"_local_{c}") for c in sums])
+    return local.join(earlier, [_PID, *groups]).select(
+        *df.columns, *[(F.col(f"_before_{c}") + F.col(f"_local_{c}")).alias(f"up_to_{c}") for c in sums])

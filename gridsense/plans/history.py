@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gridsense.functions.columns import any_sentinel, corrected_device_id, count_if, is_mistyped_device_id, \
+from gridsense.functions.columns import any_sentinel, corrected_device_id, count_if, is_abnormal, is_mistyped_device_id, \
     is_sentinel, utc_date, valid_reading
 from gridsense.operators.changes import delete_where, drop_verbatim_repeats, update_where
 from gridsense.operators.snapshots import SnapshotTable
@@ -293,12 +293,6 @@ WHERE rk = 1
 
 # --- fault episodes ------------------------------------------------------------------------------
 
-def _abnormal(status_col: str = STATUS):
-    """A reading is abnormal when its status is present and not NOMINAL (ignoring case and
-    surrounding spaces)."""
-    return F.coalesce(F.upper(F.trim(F.col(status_col))) != "NOMINAL", F.lit(False))
-
-
 def fault_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maximal runs of consecutive abnormal readings per device, in the device's reading order:
     episode number, first and last reading time, readings and the distinct statuses seen.
@@ -306,7 +300,7 @@ def fault_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     The previous reading's state and the running count of episode starts are both computed per
     (device, time bucket) with offsets from neighbouring buckets, so a device with most of the
     readings is still spread over many tasks."""
-    df = _readings(spark, tables_dir).where(F.col("device_id").isNotNull()).withColumn("_ab", _abnormal())
+    df = _readings(spark, tables_dir).where(F.col("device_id").isNotNull()).withColumn("_ab", is_abnormal())
     seq = with_neighbours(df, "device_id", "reading_time", "id", ["_ab"], dedup=True, keep_parts=True)
     starts = F.col("_ab") & ~F.coalesce(F.col("_prev._ab"), F.lit(False))
     numbered = running_count(seq, starts, "reading_time", "id", "episode")

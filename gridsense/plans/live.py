@@ -1,7 +1,8 @@
 """Jobs over the live readings feed, each run as a streaming query over ``current_readings``.
 
 A job streams everything that has landed (available-now trigger), keeps its progress in a
-checkpoint under its workspace, and returns the table its sink produced.
+checkpoint under its workspace, and returns the table its sink produced.  Without a workspace it starts
+anew; with that of an earlier call it takes up only what has landed since.
 """
 
 from __future__ import annotations
@@ -9,13 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridsense.functions.columns import count_if
+from gridsense.functions.columns import count_if, valid_reading
+from gridsense.operators.changes import drop_verbatim_repeats
+from gridsense.operators.metrics import distribution_distance
 
-from gridsense.schemas import CURRENT_READINGS_SCHEMA
+from gridsense.schemas import CURRENT_READINGS_SCHEMA, READING_COLS
 from gridsense.session import new_workspace
 from gridsense.sources.tables import read_table, table_path
 from gridsense.streaming import jobs
 from gridsense.streaming.features import follow_features
+from gridsense.streaming.outages import follow_outages
 from gridsense.streaming.sources import stream_parquet
 
 
@@ -23,9 +27,9 @@ def _live(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_parquet(spark, table_path(tables_dir, "current_readings"), CURRENT_READINGS_SCHEMA)
 
 
-def stream_running_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_running_avg(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """All-time running mean of reading_1 per device type and status, ordered by device type."""
-    ws = new_workspace(spark, "running_avg")
+    ws = workspace or new_workspace(spark, "running_avg")
     table = jobs.run_complete(jobs.running_avg(_live(spark, tables_dir)), f"{ws}/table", f"{ws}/_checkpoint")
     return table.orderBy(F.col("device_type").asc_nulls_first())
 
@@ -36,9 +40,9 @@ FROM current_readings GROUP BY 1, 2 ORDER BY device_type ASC NULLS FIRST
 """
 
 
-def stream_sliding_agg(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_sliding_agg(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Count and mean reading_1 per device type and status in 2-minute windows sliding by 1."""
-    ws = new_workspace(spark, "sliding_agg")
+    ws = workspace or new_workspace(spark, "sliding_agg")
     return jobs.run_complete(jobs.sliding_agg(_live(spark, tables_dir)), f"{ws}/table", f"{ws}/_checkpoint")
 
 
@@ -60,10 +64,10 @@ FROM w GROUP BY ws, {keys}
 STREAM_SLIDING_AGG_SQL = _sliding_sql(False)
 
 
-def latest_windows(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def latest_windows(spark: SparkSession, tables_dir: str, k: int = 10, workspace: str | None = None) -> DataFrame:
     """The ``k`` latest rows of the sliding aggregate, newest window first; complete mode keeps
     just the sorted top rows in the sink table."""
-    ws = new_workspace(spark, "latest_windows")
+    ws = workspace or new_workspace(spark, "latest_windows")
     agg = jobs.latest_rows(jobs.sliding_agg(_live(spark, tables_dir)), k)
     return jobs.latest_rows(jobs.run_complete(agg, f"{ws}/table", f"{ws}/_checkpoint"), k)
 
@@ -74,9 +78,9 @@ ORDER BY window_start DESC, device_type ASC NULLS FIRST, device_operational_stat
 """
 
 
-def stream_plant_agg(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_plant_agg(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Live readings joined to plants, counted and averaged in sliding windows per plant group."""
-    ws = new_workspace(spark, "plant_agg")
+    ws = workspace or new_workspace(spark, "plant_agg")
     plants = read_table(spark, tables_dir, "plants")
     agg = jobs.plant_sliding_agg(_live(spark, tables_dir), plants)
     return jobs.run_complete(agg, f"{ws}/table", f"{ws}/_checkpoint")
@@ -105,9 +109,9 @@ ORDER BY window_start DESC, device_type ASC NULLS FIRST, plant_id ASC NULLS FIRS
 """
 
 
-def stream_enrich_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_enrich_gold(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Live readings left-joined with plants, appended to the gold table as they arrive."""
-    ws = new_workspace(spark, "enrich_gold")
+    ws = workspace or new_workspace(spark, "enrich_gold")
     plants = read_table(spark, tables_dir, "plants")
     return jobs.enrich_gold(_live(spark, tables_dir), plants, f"{ws}/gold", f"{ws}/_checkpoint")
 
@@ -119,17 +123,17 @@ FROM current_readings r LEFT JOIN plants p ON r.device_id = p.device_id
 """
 
 
-def stream_watermarked_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_watermarked_counts(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Five-minute counts per device type with a 10-minute watermark bounding the state; the
     table holds every window, closed or not, with its latest count."""
-    ws = new_workspace(spark, "watermarked_counts")
+    ws = workspace or new_workspace(spark, "watermarked_counts")
     agg = jobs.watermarked_counts(_live(spark, tables_dir))
     return jobs.run_update_merge(agg, f"{ws}/changes", f"{ws}/_checkpoint", ["window_start", "device_type"])
 
 
-def stream_upsert_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_upsert_readings(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """The latest delivery of every live reading, merged by id batch after batch."""
-    ws = new_workspace(spark, "upsert_readings")
+    ws = workspace or new_workspace(spark, "upsert_readings")
     return jobs.upsert_latest_by_id(_live(spark, tables_dir), f"{ws}/table", f"{ws}/_checkpoint")
 
 
@@ -138,9 +142,9 @@ SELECT DISTINCT ON (id) * FROM current_readings ORDER BY id, ingest_time DESC
 """
 
 
-def stream_dedup_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_dedup_readings(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Each live reading appended to silver once: its first delivery by ingest time."""
-    ws = new_workspace(spark, "dedup_readings")
+    ws = workspace or new_workspace(spark, "dedup_readings")
     return jobs.append_first_delivery(_live(spark, tables_dir), f"{ws}/silver", f"{ws}/_checkpoint")
 
 
@@ -168,6 +172,60 @@ SELECT id, ingest_time, mean_5m_reading_1, mean_5m_reading_2, mean_5m_reading_3
 """
 
 
+def stream_sessionized_outages(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
+    """Runs of consecutive abnormal live readings per device, to alert on sustained faults."""
+    return follow_outages(_live(spark, tables_dir), workspace or new_workspace(spark, "outages"))
+
+
+STREAM_SESSIONIZED_OUTAGES_SQL = """
+WITH f AS (SELECT *, coalesce(upper(trim(device_operational_status)) <> 'NOMINAL', false) AS abnormal
+           FROM (SELECT DISTINCT ON (id) * FROM current_readings ORDER BY id, ingest_time) d
+           WHERE device_id IS NOT NULL AND reading_time IS NOT NULL),
+n AS (SELECT *, count(*) FILTER (WHERE NOT abnormal) OVER (
+        PARTITION BY device_id ORDER BY reading_time, id ROWS UNBOUNDED PRECEDING) AS run FROM f)
+SELECT device_id, arg_min(id, (reading_time, id)) AS start_id, min(reading_time) AS start_time,
+  max(reading_time) AS end_time, count(*) AS length
+FROM n WHERE abnormal GROUP BY device_id, run
+"""
+
+
+def feature_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device and reading, how far the live feed's values have moved from the history's.
+
+    ``distance`` is the greatest difference between the two distributions: 0 if they agree, 1 if they do not
+    overlap.  Missing and marked values are left out; a device of only one table has no distance."""
+    live = read_table(spark, tables_dir, "current_readings")
+    first = live.groupBy("id").agg(F.min(F.struct("ingest_time", "device_id", *READING_COLS)).alias("r")).select("r.*")
+    both = (drop_verbatim_repeats(read_table(spark, tables_dir, "readings")).select(
+                "device_id", *READING_COLS, F.lit(False).alias("later"))
+            .union(first.select("device_id", *READING_COLS, F.lit(True))).where("device_id IS NOT NULL"))
+    values = both.select("device_id", "later", F.explode(F.array(
+        *[F.struct(F.lit(c).alias("feature"), F.when(valid_reading(c), F.col(c)).alias("value")) for c in READING_COLS]
+        )).alias("v")).select("device_id", "later", "v.*")
+    apart = distribution_distance(values.where("value IS NOT NULL"), ["device_id", "feature"], new_workspace(spark, "drift"))
+    devices = both.select("device_id").distinct().select(
+        "device_id", F.explode(F.array(*[F.lit(c) for c in READING_COLS])).alias("feature"))
+    return devices.join(apart, ["device_id", "feature"], "left").select(
+        "device_id", "feature", F.coalesce("n_before", F.lit(0)).alias("history_values"),
+        F.coalesce("n_after", F.lit(0)).alias("live_values"), "distance")
+
+
+FEATURE_DRIFT_REPORT_SQL = """
+WITH l AS (SELECT DISTINCT ON (id) * FROM current_readings ORDER BY id, ingest_time),
+r AS (SELECT device_id, 0 AS later, reading_1, reading_2, reading_3 FROM (SELECT DISTINCT * FROM readings) h
+      UNION ALL SELECT device_id, 1, reading_1, reading_2, reading_3 FROM l),
+v AS (SELECT device_id, later, unnest(['reading_1', 'reading_2', 'reading_3']) AS feature,
+        unnest([reading_1, reading_2, reading_3]) AS x FROM r WHERE device_id IS NOT NULL),
+n AS (SELECT device_id, feature, count(*) FILTER (WHERE later = 0 AND x <> 999.99) AS h,
+        count(*) FILTER (WHERE later = 1 AND x <> 999.99) AS c FROM v GROUP BY 1, 2),
+s AS (SELECT device_id, feature, count(*) FILTER (WHERE later = 0) OVER w AS h, count(*) FILTER (WHERE later = 1) OVER w AS c
+      FROM v WHERE x <> 999.99 WINDOW w AS (PARTITION BY device_id, feature ORDER BY x))
+SELECT n.device_id, n.feature, n.h AS history_values, n.c AS live_values,
+  CASE WHEN n.h > 0 AND n.c > 0 THEN max(abs(s.h / n.h - s.c / n.c)) END AS distance
+FROM n LEFT JOIN s ON n.device_id = s.device_id AND n.feature = s.feature GROUP BY n.device_id, n.feature, n.h, n.c
+"""
+
+
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per device, how late live readings land after their device time: deliveries, deliveries
     more than five minutes and more than a day late, and the greatest delay in seconds."""

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from gridsense.operators.joins import enrich_left
 from gridsense.operators.quality import (ConstrainedTable, ConstraintViolation, SchemaMismatch, append_evolving,
-                                         expect_or_drop, expect_or_drop_observed, rule_failure_counts)
+                                         expect_or_drop, expect_or_drop_observed, last_states, rule_failure_counts)
+from gridsense.operators.snapshots import SnapshotTable
 from gridsense.schemas import PLANTS_SCHEMA, READINGS_SCHEMA
 from gridsense.session import new_workspace
 from gridsense.sources.storage import committed_subfolders
-from gridsense.sources.tables import read_declared, read_table, table_path
+from gridsense.sources.tables import read_declared, read_table, table_path, write_and_reload
 from gridsense.streaming.jobs import run_append
 from gridsense.streaming.sources import stream_parquet
 
@@ -68,6 +69,42 @@ DROP_BAD_ROWS_SQL = " UNION ALL ".join(
     for n, e in NO_SENTINEL_RULES.items())
 
 
+QUARANTINE_RULES = {"status": "device_operational_status != 'CORRUPTED'", **NO_SENTINEL_RULES}
+
+
+def quarantine_and_release(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
+    """Holds readings that break a quality rule in quarantine until the backfill brings a good row.
+
+    Each run writes new versions of ``silver`` (the last row of every id that is not held), ``quarantine``
+    (the held rows whole, with their reasons) and ``report`` (held and released ids per rule) under the
+    workspace, so a run with the same input leaves the same tables.  Returns the state of every id that had
+    a bad row."""
+    ws = workspace or new_workspace(spark, "quarantine")
+    history = read_table(spark, tables_dir, "readings").distinct().withColumn("arrival", F.lit(0))
+    backfill = read_declared(spark, table_path(tables_dir, "backfill"), READINGS_SCHEMA).withColumn("arrival", F.lit(1))
+    rules = {name: F.expr(rule) for name, rule in QUARANTINE_RULES.items()}
+    states = write_and_reload(last_states(history.unionByName(backfill), rules, "id", "arrival"),
+                              f"{ws}/states-{uuid.uuid4().hex[:12]}")
+    SnapshotTable(spark, f"{ws}/silver").commit(states.where("NOT held").select("row.*"), "RELEASE")
+    SnapshotTable(spark, f"{ws}/quarantine").commit(states.where("held").select("row.*", "failed_rules"), "HOLD")
+    report = (states.select("held", F.explode("failed_rules").alias("rule")).groupBy("rule")
+              .agg(F.count_if("held").alias("held"), F.count_if(~F.col("held")).alias("released")))
+    SnapshotTable(spark, f"{ws}/report").commit(report, "REPORT")
+    return states.where("failed_rules IS NOT NULL").select(
+        "id", F.when(F.col("held"), "held").otherwise("released").alias("state"), "failed_rules")
+
+
+QUARANTINE_AND_RELEASE_SQL = f"""
+WITH r AS (SELECT *, 0 AS arrival FROM (SELECT DISTINCT * FROM readings) h UNION ALL SELECT *, 1 FROM backfill),
+f AS (SELECT id, arrival, list_filter([{", ".join(
+    f"CASE WHEN NOT coalesce({rule}, false) THEN '{name}' END" for name, rule in QUARANTINE_RULES.items())}],
+    lambda n: n IS NOT NULL) AS failed FROM r)
+SELECT id, CASE WHEN len(arg_max(failed, arrival)) > 0 THEN 'held' ELSE 'released' END AS state,
+  arg_max(failed, arrival) FILTER (WHERE len(failed) > 0) AS failed_rules
+FROM f GROUP BY id HAVING max(len(failed)) > 0
+"""
+
+
 def evolving_append(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Appends readings that carry two new random columns: refused by default, accepted with the
     widening option, after which old rows hold NULL in the new columns."""

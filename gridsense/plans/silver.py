@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridsense.functions.columns import utc_date
-from gridsense.operators.changes import drop_verbatim_repeats, merge_upsert
+from gridsense.operators.changes import drop_verbatim_repeats, merge_upsert, row_changes
 from gridsense.operators.metrics import class_report, class_report_sql, confusion_counts
 from gridsense.operators.repair import interpolate_sentinels as interpolate
 from gridsense.operators.repair import lag_lead as with_lag_lead
@@ -221,6 +221,31 @@ def read_as_of_time(spark: SparkSession, tables_dir: str, when: dt.datetime | No
     return run.silver.read_as_of_time(when)
 
 
+def silver_version_changes(spark: SparkSession, tables_dir: str, earlier: int = 0, later: int = 4) -> DataFrame:
+    """What the curation did to each reading between two versions of silver."""
+    silver = load_silver_history(spark, tables_dir, through=max(4, earlier, later)).silver
+    return row_changes(silver.read(earlier), silver.read(later))
+
+
+_SILVER4 = f"""
+SELECT id, reading_time, device_type,
+  CASE WHEN length(device_id) >= 9 AND device_id = device_id[:6] || repeat(device_id[6], length(device_id) - 6)
+    THEN device_id[:6] ELSE device_id END AS device_id,
+  device_operational_status, reading_1, reading_2, reading_3
+FROM ({REPAIR_SILVER_SQL}) v WHERE device_operational_status IS DISTINCT FROM 'CORRUPTED'"""
+
+SILVER_VERSION_CHANGES_SQL = f"""
+WITH a AS ({_SILVER0}), b AS ({_SILVER4}),
+d AS (SELECT coalesce(b.id, a.id) AS id,
+    CASE WHEN a.id IS NULL THEN 'insert' WHEN b.id IS NULL THEN 'delete' ELSE 'update' END AS change,
+    list_filter([{", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END"
+                            for c in READINGS_SCHEMA.names if c != "id")}], lambda c: c IS NOT NULL) AS changed
+  FROM a FULL JOIN b ON a.id = b.id)
+SELECT id, change, CASE WHEN change = 'update' THEN changed END AS changed_columns
+FROM d WHERE change <> 'update' OR len(changed) > 0
+"""
+
+
 def clone_version(spark: SparkSession, tables_dir: str, version: int = 1) -> DataFrame:
     """An independent full copy of silver ``version`` as its own table, which records its source
     table and version."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridsense.operators.arrival import SUMS, add_sums, features_on_arrival, window_sums
 from gridsense.sources.storage import committed_subfolders
-from gridsense.streaming.jobs import add_first_deliveries, read_batches, write_once
+from gridsense.streaming.jobs import add_first_deliveries, folder_number, read_batches, write_once
 from gridsense.streaming.sources import run_until_drained
 
 FEATURES_SCHEMA = ("id long, ingest_time timestamp, mean_5m_reading_1 double, mean_5m_reading_2 double, "
@@ -19,16 +19,12 @@ SUMS_SCHEMA = "device_id string, window long, " + ", ".join(
 FOLD_EVERY = 20
 
 
-def _number(path: str) -> int:
-    return int(path.rsplit("=", 1)[1])
-
-
 def known_windows(spark: SparkSession, dest: str, before: int) -> DataFrame:
     """Sums per device and window of all readings taken up by batches before ``before``."""
-    folded = [p for p in committed_subfolders(spark, dest, "folded=") if _number(p) < before]
-    base = max(folded, key=_number, default=None)
+    folded = [p for p in committed_subfolders(spark, dest, "folded=") if folder_number(p) < before]
+    base = max(folded, key=folder_number, default=None)
     later = [p for p in committed_subfolders(spark, dest, "batch=")
-             if _number(p) < before and (base is None or _number(p) > _number(base))]
+             if folder_number(p) < before and (base is None or folder_number(p) > folder_number(base))]
     paths = later + ([base] if base else [])
     return add_sums(spark.read.schema(SUMS_SCHEMA).parquet(*paths)) if paths else spark.createDataFrame([], SUMS_SCHEMA)
 
@@ -42,8 +38,8 @@ def keep_sums(new: DataFrame, dest: str, number: int) -> None:
 
 def _waiting(spark: SparkSession, dest: str, schema, before: int) -> DataFrame:
     """Readings of the newest instant, which the last batch before ``before`` left open."""
-    folders = [p for p in committed_subfolders(spark, dest, "batch=") if _number(p) < before]
-    return (spark.read.schema(schema).parquet(max(folders, key=_number)) if folders
+    folders = [p for p in committed_subfolders(spark, dest, "batch=") if folder_number(p) < before]
+    return (spark.read.schema(schema).parquet(max(folders, key=folder_number)) if folders
             else spark.createDataFrame([], schema))
 
 

@@ -133,7 +133,8 @@ def _first_per_id(batch: DataFrame, ascending: bool) -> DataFrame:
     return batch.groupBy("id").agg(agg.alias("_r")).select(*[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-def _folder_number(path: str) -> int:
+def folder_number(path: str) -> int:
+    """The number at the end of a folder's name, as in ``batch=7``."""
     return int(path.rstrip("/").rsplit("=", 1)[1])
 
 
@@ -142,9 +143,9 @@ def read_upserted(spark: SparkSession, dest: str) -> DataFrame:
     to the latest delivery per id."""
     bases = committed_subfolders(spark, dest, "base=")
     batches = committed_subfolders(spark, dest, "batch=")
-    base_no = max((_folder_number(b) for b in bases), default=-1)
-    paths = [b for b in bases if _folder_number(b) == base_no]
-    paths += sorted(b for b in batches if _folder_number(b) > base_no)
+    base_no = max((folder_number(b) for b in bases), default=-1)
+    paths = [b for b in bases if folder_number(b) == base_no]
+    paths += sorted(b for b in batches if folder_number(b) > base_no)
     return _first_per_id(spark.read.parquet(*paths), ascending=False)
 
 
@@ -154,7 +155,7 @@ def compact_upserts(spark: SparkSession, dest: str) -> None:
     batches = committed_subfolders(spark, dest, "batch=")
     if not batches:
         return
-    newest = max(_folder_number(b) for b in batches)
+    newest = max(folder_number(b) for b in batches)
     write_once(read_upserted(spark, dest), f"{dest}/base={newest}")
 
 
@@ -181,7 +182,7 @@ def add_first_deliveries(batch: DataFrame, batch_id: int, dest: str) -> DataFram
     spark, folder = batch.sparkSession, f"{dest}/batch={batch_id}"
     if not path_exists(spark, f"{folder}/_SUCCESS"):
         first = _first_per_id(batch, ascending=True)
-        earlier = [p for p in committed_subfolders(spark, dest, "batch=") if _folder_number(p) != batch_id]
+        earlier = [p for p in committed_subfolders(spark, dest, "batch=") if folder_number(p) != batch_id]
         if earlier:
             low, high = batch.agg(F.min("id"), F.max("id")).first()
             seen = (spark.read.schema("id " + batch.schema["id"].dataType.simpleString()).parquet(*earlier)
@@ -204,12 +205,15 @@ def append_first_delivery(stream: DataFrame, dest: str, checkpoint: str) -> Data
 
 
 def read_batches(spark: SparkSession, dest: str, schema: StructType | str, before: int | None = None,
-                 numbered: bool = False) -> DataFrame:
-    """All rows of the committed batches, or of those ``before`` a batch; ``numbered`` adds the batch."""
-    written = [p for p in committed_subfolders(spark, dest, "batch=") if before is None or _folder_number(p) < before]
+                 after: int = -1, numbered: bool = False) -> DataFrame:
+    """All rows of the committed batches ``before`` one and ``after`` another; ``numbered`` adds the batch."""
+    written = [p for p in committed_subfolders(spark, dest, "batch=")
+               if folder_number(p) > after and (before is None or folder_number(p) < before)]
     rows = spark.read.schema(schema).parquet(*written) if written else spark.createDataFrame([], schema)
     if not numbered:
         return rows
+    if not written:
+        return rows.withColumn("batch", F.lit(None).cast("long"))
     name = F.regexp_extract(F.input_file_name(), "/batch=([0-9]+)/", 1)
     return rows.withColumn("batch", F.try_to_number(name, F.lit("9999999999")).cast("long"))
 

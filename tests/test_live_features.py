@@ -2,7 +2,6 @@
 
 import os
 
-import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -10,26 +9,8 @@ import pytest
 from gridsense.plans import live, ml
 from gridsense.streaming.features import follow_features
 from gridsense.streaming.scoring import follow_predictions
-from gridsense.streaming.sources import stream_parquet
 from tests.compare import assert_same_rows, duck
-
-
-def land(table, folder, start, stop, files):
-    """Writes rows ``start`` to ``stop`` as that many files, each newer than those before."""
-    os.makedirs(folder, exist_ok=True)
-    for i in range(files):
-        first, last = (start + (stop - start) * k // files for k in (i, i + 1))
-        path = os.path.join(folder, f"part-{first:08d}.parquet")
-        pq.write_table(table.slice(first, last - first), path)
-        os.utime(path, (1_700_000_000 + first, 1_700_000_000 + first))
-
-
-def in_two_waves(spark, table, folder, start):
-    result, half = None, len(table) // 2 + 1
-    for first, last in ((0, half), (half, len(table))):
-        land(table, folder, first, last, 2)
-        result = start(stream_parquet(spark, folder, max_files_per_trigger=1))
-    return result
+from tests.landing import in_two_waves, live_table
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -58,17 +39,10 @@ def test_query_matches_sql(spark, feed):
 
 
 def test_late_rows_see_and_are_seen_by_arrival(spark, tmp_path):
-    # Made-up readings of one device: (id, minute of the reading, minute of arrival, value).
+    # Made-up readings of one device: (id, minute of the reading, minute of arrival, status, value).
     rows = [(1, 1, 1, 10.0), (2, 6, 6, 20.0), (3, 2, 7, 30.0), (4, 11, 11, 1.0), (5, 21, 21, 5.0), (6, 16, 30, 7.0),
             (7, 22, 31, 6.0), (1, 1, 40, 10.0)]
-    table = pa.table({
-        "id": [r[0] for r in rows], "reading_time": pa.array([r[1] * 60_000_000 for r in rows], pa.timestamp("us", "UTC")),
-        "device_type": ["T"] * len(rows), "device_id": ["D"] * len(rows), "device_operational_status": ["NOMINAL"] * len(rows),
-        "reading_1": [r[3] for r in rows], "reading_2": [None] * len(rows), "reading_3": [r[3] for r in rows],
-        "ingest_time": pa.array([r[2] * 60_000_000 for r in rows], pa.timestamp("us", "UTC"))},
-        schema=pa.schema([("id", pa.int64()), ("reading_time", pa.timestamp("us", "UTC")), ("device_type", pa.string()),
-                          ("device_id", pa.string()), ("device_operational_status", pa.string()),
-                          *[(f"reading_{i}", pa.float64()) for i in (1, 2, 3)], ("ingest_time", pa.timestamp("us", "UTC"))]))
+    table = live_table([(*row[:3], "NOMINAL", row[3]) for row in rows])
     got = in_two_waves(spark, table, str(tmp_path / "landing"), lambda s: follow_features(s, str(tmp_path / "job")))
     means = {r["id"]: (r["mean_5m_reading_1"], r["mean_5m_reading_2"]) for r in got.collect()}
     # Reading 2 came before reading 3, which joined its window late; reading 5 came before reading 6.
