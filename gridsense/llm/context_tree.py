@@ -191,8 +191,8 @@ def _gram_costs(grams: DataFrame) -> DataFrame:
     return branches.applyInPandas(cost, "gram long, used long, cost double")
 
 
-def _most_used(costs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent grams, sorted, and their costs."""
+def _most_used(costs: DataFrame) -> tuple[pd.Index, np.ndarray]:
+    """An index of the most frequent grams, and their costs with a 0 after them."""
     level = F.floor(8 * F.log2("used"))
     room, least = LOOKUP_GRAMS, None
     for row in costs.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
@@ -202,19 +202,15 @@ def _most_used(costs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         least = row["level"]
     found = costs.where(F.lit(False) if least is None else level >= least).select("gram", "cost").toArrow()
     grams, cost = found["gram"].to_numpy(), found["cost"].to_numpy()
-    order = np.argsort(grams)
-    return grams[order].astype(np.uint64), cost[order]
+    return pd.Index(grams.astype(np.uint64)), np.append(cost, 0.0)
 
 
-def _look_up(texts: list[bytes], known: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The summed cost of each text's known grams, and its other grams."""
+def _look_up(texts: list[bytes], known: pd.Index, costs: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The summed cost of each text's known grams, and its other grams; the last of ``costs`` is 0."""
     grams, starts = _grams(texts)
-    distinct, back = np.unique(grams, return_inverse=True)
-    at = np.searchsorted(known, distinct)
-    found = (np.append(known, np.uint64(0))[at] == distinct) & (at < len(known))
-    cost = np.where(found, np.append(costs, 0.0)[at], 0.0)
-    others = np.flatnonzero(~found[back])
-    return (np.add.reduceat(cost[back], starts),
+    at = known.get_indexer(grams)  # -1 for other grams
+    others = np.flatnonzero(at < 0)
+    return (np.add.reduceat(costs[at], starts),
             np.split(grams[others].astype(np.int64), np.searchsorted(others, starts[1:])))
 
 
