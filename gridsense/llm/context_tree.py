@@ -191,8 +191,38 @@ def _gram_costs(grams: DataFrame) -> DataFrame:
     return branches.applyInPandas(cost, "gram long, used long, cost double")
 
 
-def _most_used(costs: DataFrame) -> tuple[pd.Index, np.ndarray]:
-    """An index of the most frequent grams, and their costs with a 0 after them."""
+class GramTable:
+    """Costs of the most frequent grams, found by hash in little memory.
+
+    Grams are sorted by their slot, and ``starts`` says where each slot begins."""
+
+    def __init__(self, grams: np.ndarray, costs: np.ndarray):
+        self.shift = np.uint64(64 - max(1, len(grams).bit_length()))
+        slots = self.slot(grams)
+        order = np.argsort(slots)
+        # A place after all others stands for grams that are not in the table.
+        self.grams = np.append(grams[order], np.uint64(2 ** 64 - 1))
+        self.costs = np.append(costs[order], 0.0)
+        self.starts = np.searchsorted(slots[order], np.arange((1 << 64 - int(self.shift)) + 1)).astype(np.int32)
+
+    def slot(self, grams: np.ndarray) -> np.ndarray:
+        return (grams * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
+
+    def find(self, grams: np.ndarray) -> np.ndarray:
+        """The place of each gram, the last one for others."""
+        slots = self.slot(grams)
+        at = self.starts[slots]
+        left = np.flatnonzero(self.grams[at] != grams)
+        while len(left):
+            at[left] += 1
+            inside = at[left] < self.starts[slots[left] + np.uint64(1)]
+            at[left[~inside]] = len(self.grams) - 1
+            left = left[inside]
+            left = left[self.grams[at[left]] != grams[left]]
+        return at
+
+
+def _most_used(costs: DataFrame) -> GramTable:
     level = F.floor(8 * F.log2("used"))
     room, least = LOOKUP_GRAMS, None
     for row in costs.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
@@ -201,16 +231,15 @@ def _most_used(costs: DataFrame) -> tuple[pd.Index, np.ndarray]:
             break
         least = row["level"]
     found = costs.where(F.lit(False) if least is None else level >= least).select("gram", "cost").toArrow()
-    grams, cost = found["gram"].to_numpy(), found["cost"].to_numpy()
-    return pd.Index(grams.astype(np.uint64)), np.append(cost, 0.0)
+    return GramTable(found["gram"].to_numpy().astype(np.uint64), found["cost"].to_numpy())
 
 
-def _look_up(texts: list[bytes], known: pd.Index, costs: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The summed cost of each text's known grams, and its other grams; the last of ``costs`` is 0."""
+def _look_up(texts: list[bytes], known: GramTable) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The summed cost of each text's known grams, and its other grams."""
     grams, starts = _grams(texts)
-    at = known.get_indexer(grams)  # -1 for other grams
-    others = np.flatnonzero(at < 0)
-    return (np.add.reduceat(costs[at], starts),
+    at = known.find(grams)
+    others = np.flatnonzero(at == len(known.grams) - 1)
+    return (np.add.reduceat(known.costs[at], starts),
             np.split(grams[others].astype(np.int64), np.searchsorted(others, starts[1:])))
 
 
@@ -237,16 +266,16 @@ def score_texts(docs: DataFrame, is_held_out=lambda doc_id: F.lit(False), id_col
     _gram_counts(texts).write.parquet(f"{folder}/grams")
     _gram_costs(spark.read.parquet(f"{folder}/grams")).write.parquet(f"{folder}/costs")
     costs = spark.read.parquet(f"{folder}/costs")
-    model = spark.sparkContext.broadcast((frequent, *_most_used(costs)))
+    model = spark.sparkContext.broadcast((frequent, _most_used(costs)))
     base = math.log10(total + distinct + 1)
 
     def score(batches):
-        common, known, known_costs = model.value
+        common, known = model.value
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
                 split = [words_of(text) for text in part["text"]]
-                scores, others = _look_up([b" ".join(words) for words in split], known, known_costs)
+                scores, others = _look_up([b" ".join(words) for words in split], known)
                 rows = []
                 for words, cost, grams in zip(map(Counter, split), scores, others):
                     rare = [word for word in words if word not in common]

@@ -275,3 +275,12 @@ def test_licence_expressions():
 def test_empty_and_odd_tables(odd_docs, operator):
     assert operator(odd_docs.where("false")).count() == 0
     assert operator(odd_docs).count() > 0
+
+
+def test_gram_table_finds_only_its_grams():
+    rng = np.random.default_rng(4)
+    grams = np.unique(rng.integers(0, 2 ** 56, 5000).astype(np.uint64))
+    table = context_tree.GramTable(grams[::2], np.arange(len(grams[::2]), dtype=float) + 1)
+    found = table.costs[table.find(grams)]
+    assert (found[::2] == np.arange(len(grams[::2])) + 1).all() and not found[1::2].any()
+    assert not context_tree.GramTable(grams[:0], np.array([])).find(grams).any()
