@@ -3,7 +3,8 @@
 A device's readings form a series ordered by ``(reading_time NULLS FIRST, id)``.  A plain
 ``Window.partitionBy(device)`` puts every reading of a device into one task; with one device
 holding a large share of all rows that task becomes the whole job.  Here the series is cut into
-epoch-aligned time buckets and the data is hash-partitioned once on ``(device, bucket)``:
+epoch-aligned time buckets (ranges of ids where the time is missing) and the data is hash-partitioned
+once on ``(device, bucket)``:
 
 * verbatim repeats can be removed inside that partitioning (no extra shuffle),
 * ``lag``/``lead`` run per ``(device, bucket)``,
@@ -29,6 +30,9 @@ BUCKET_CHOICES = [1, 10, 60, 600, 3600, 6 * 3600, 86400, 7 * 86400]
 # Rows a single window task should hold at most.
 TARGET_ROWS_PER_BUCKET = 2_000_000
 
+# Rows without a time are ordered by id alone, and cut into ranges of 2 to this power ids.
+ID_RANGE_BITS = 20
+
 _BUCKET = "_seq_bucket"
 _KEY = "_seq_key"
 _NULL_KEY = "_seq_null_key"
@@ -53,13 +57,19 @@ def choose_bucket_seconds(df: DataFrame, key: str, time: str,
     return best
 
 
-def partition_by_bucket(df: DataFrame, key: str, time: str, bucket_seconds: int,
+def series_bucket(time: str, tie: str, bucket_seconds: int) -> Column:
+    """Number of a row's bucket in its series: ranges of ``tie`` for rows without a time, then time buckets."""
+    untimed = F.shiftright(F.col(tie).cast("long"), ID_RANGE_BITS) - F.lit(2 ** 62)
+    return F.when(F.col(time).isNull(), untimed).otherwise(time_bucket(time, bucket_seconds))
+
+
+def partition_by_bucket(df: DataFrame, key: str, time: str, tie: str, bucket_seconds: int,
                         dedup: bool = False) -> DataFrame:
-    """``df`` hash-partitioned on (key, NULL-key flag, time bucket), optionally without verbatim
+    """``df`` hash-partitioned on (key, NULL-key flag, bucket), optionally without verbatim
     repeats.  Adds the three partitioning columns."""
     out = (df.withColumn(_KEY, F.coalesce(F.col(key).cast("string"), F.lit("")))
            .withColumn(_NULL_KEY, F.col(key).isNull())
-           .withColumn(_BUCKET, time_bucket(time, bucket_seconds))
+           .withColumn(_BUCKET, series_bucket(time, tie, bucket_seconds))
            .repartition(_KEY, _NULL_KEY, _BUCKET))
     return out.distinct() if dedup else out
 
@@ -78,7 +88,7 @@ def with_neighbours(df: DataFrame, key: str, time: str, tie: str, values: list[s
     if bucket_seconds is None:
         bucket_seconds = choose_bucket_seconds(df, key, time)
     parts = [_KEY, _NULL_KEY, _BUCKET]
-    rows = partition_by_bucket(df, key, time, bucket_seconds, dedup)
+    rows = partition_by_bucket(df, key, time, tie, bucket_seconds, dedup)
 
     edge_struct = F.struct(*[F.col(c) for c in [time, tie, *values]])
     def value_of(s: str) -> Column:
@@ -138,7 +148,7 @@ def with_nearest_valid(df: DataFrame, key: str, time: str, tie: str, values: lis
     if bucket_seconds is None:
         bucket_seconds = choose_bucket_seconds(df, key, time)
     parts = [_KEY, _NULL_KEY, _BUCKET]
-    rows = partition_by_bucket(df, key, time, bucket_seconds, dedup)
+    rows = partition_by_bucket(df, key, time, tie, bucket_seconds, dedup)
     kept = {v: F.when(valid(v), F.col(v)) for v in values}
     order = [F.col(time).asc_nulls_first(), F.col(tie).asc()]
     w = Window.partitionBy(*parts).orderBy(*order)

@@ -43,7 +43,8 @@ FROM current_readings GROUP BY 1, 2 ORDER BY device_type ASC NULLS FIRST
 def stream_sliding_agg(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Count and mean reading_1 per device type and status in 2-minute windows sliding by 1."""
     ws = workspace or new_workspace(spark, "sliding_agg")
-    return jobs.run_complete(jobs.sliding_agg(_live(spark, tables_dir)), f"{ws}/table", f"{ws}/_checkpoint")
+    agg = jobs.sliding_agg(_live(spark, tables_dir))
+    return jobs.run_update_merge(agg, f"{ws}/table", f"{ws}/_checkpoint", agg.columns[:-2])
 
 
 def _sliding_sql(join_plants: bool) -> str:
@@ -83,7 +84,7 @@ def stream_plant_agg(spark: SparkSession, tables_dir: str, workspace: str | None
     ws = workspace or new_workspace(spark, "plant_agg")
     plants = read_table(spark, tables_dir, "plants")
     agg = jobs.plant_sliding_agg(_live(spark, tables_dir), plants)
-    return jobs.run_complete(agg, f"{ws}/table", f"{ws}/_checkpoint")
+    return jobs.run_update_merge(agg, f"{ws}/table", f"{ws}/_checkpoint", agg.columns[:-2])
 
 
 STREAM_PLANT_AGG_SQL = _sliding_sql(True)

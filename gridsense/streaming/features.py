@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridsense.operators.arrival import SUMS, add_sums, features_on_arrival, window_sums
 from gridsense.sources.storage import committed_subfolders
-from gridsense.streaming.jobs import add_first_deliveries, folder_number, read_batches, write_once
+from gridsense.streaming.jobs import FOLD_EVERY, add_first_deliveries, folder_number, last_fold, read_batches, write_once
 from gridsense.streaming.sources import run_until_drained
 
 FEATURES_SCHEMA = ("id long, ingest_time timestamp, mean_5m_reading_1 double, mean_5m_reading_2 double, "
@@ -15,18 +15,11 @@ FEATURES_SCHEMA = ("id long, ingest_time timestamp, mean_5m_reading_1 double, me
 SUMS_SCHEMA = "device_id string, window long, " + ", ".join(
     f"{c} {'long' if c.startswith('n_') else 'double'}" for c in SUMS)
 
-# Batches whose window sums are folded into one table.
-FOLD_EVERY = 20
-
-
 def known_windows(spark: SparkSession, dest: str, before: int) -> DataFrame:
     """Sums per device and window of all readings taken up by batches before ``before``."""
-    folded = [p for p in committed_subfolders(spark, dest, "folded=") if folder_number(p) < before]
-    base = max(folded, key=folder_number, default=None)
-    later = [p for p in committed_subfolders(spark, dest, "batch=")
-             if folder_number(p) < before and (base is None or folder_number(p) > folder_number(base))]
-    paths = later + ([base] if base else [])
-    return add_sums(spark.read.schema(SUMS_SCHEMA).parquet(*paths)) if paths else spark.createDataFrame([], SUMS_SCHEMA)
+    base, covered = last_fold(spark, dest, before)
+    sums = read_batches(spark, dest, SUMS_SCHEMA, before, covered)
+    return add_sums(sums.union(spark.read.schema(SUMS_SCHEMA).parquet(base)) if base else sums)
 
 
 def keep_sums(new: DataFrame, dest: str, number: int) -> None:

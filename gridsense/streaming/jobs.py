@@ -108,12 +108,40 @@ def run_append(stream: DataFrame, dest: str, checkpoint: str) -> DataFrame:
     return stream.sparkSession.read.schema(stream.schema).parquet(dest)
 
 
+# Batches whose changes are folded into one table, so that readers touch few folders.
+FOLD_EVERY = 20
+
+
+def last_fold(spark: SparkSession, dest: str, before: int) -> tuple[str | None, int]:
+    """The newest table that batches before ``before`` were folded into, and the last batch that it covers."""
+    folded = [p for p in committed_subfolders(spark, dest, "folded=") if folder_number(p) < before]
+    path = max(folded, key=folder_number, default=None)
+    return path, folder_number(path) if path else -1
+
+
+def merged_updates(spark: SparkSession, dest: str, schema: StructType, keys: list[str], before: int = 1 << 62) -> DataFrame:
+    """The latest row per key of the batches before ``before``."""
+    base, covered = last_fold(spark, dest, before)
+    changes = read_batches(spark, dest, schema, before, covered, numbered=True)
+    if base:
+        changes = changes.union(spark.read.schema(schema).parquet(base).withColumn("batch", F.lit(covered).cast("long")))
+    return latest_by_batch(changes, keys).select(*schema.names)
+
+
 def run_update_merge(agg: DataFrame, dest: str, checkpoint: str, keys: list[str]) -> DataFrame:
-    """Runs an update-mode aggregate; each batch's changed rows land in their own folder and the
-    table is the latest value per key (merge on read)."""
-    writer = agg.writeStream.outputMode("update").foreachBatch(write_batch_folder(dest))
-    run_until_drained(writer, checkpoint)
-    return latest_by_batch(agg.sparkSession.read.parquet(dest), keys).select(*agg.columns)
+    """Runs an update-mode aggregate and returns its table: the latest row per key.
+
+    Each batch writes only the rows that it changed, so its work follows the batch and not the table; now
+    and then the changes are folded into one table."""
+    spark, schema = agg.sparkSession, agg.schema
+
+    def write(batch: DataFrame, number: int) -> None:
+        write_once(batch, f"{dest}/batch={number}")
+        if number % FOLD_EVERY == FOLD_EVERY - 1:
+            write_once(merged_updates(batch.sparkSession, dest, schema, keys, number + 1), f"{dest}/folded={number}")
+
+    run_until_drained(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    return merged_updates(spark, dest, schema, keys)
 
 
 def latest_by_batch(changes: DataFrame, keys: list[str], order: list[str] = ("batch",)) -> DataFrame:

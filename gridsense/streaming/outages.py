@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from gridsense.functions.columns import is_abnormal
 from gridsense.operators.sequence import running_count, with_neighbours
-from gridsense.sources.storage import committed_subfolders
-from gridsense.streaming.jobs import add_first_deliveries, folder_number, read_batches, write_once
+from gridsense.streaming.jobs import FOLD_EVERY, add_first_deliveries, last_fold, read_batches, write_once
 from gridsense.streaming.sources import run_until_drained
 
 # A run's key is the time and id of its first reading; ``after`` is that of the reading that ended it.
@@ -21,9 +20,6 @@ PLACE = "struct<reading_time:timestamp,id:bigint>"
 RUNS_SCHEMA = f"device_id string, first {PLACE}, last {PLACE}, length long, after {PLACE}"
 REPLACED_SCHEMA = f"device_id string, since {PLACE}"
 
-# Batches whose runs are folded into one table.
-FOLD_EVERY = 20
-
 
 def abnormal_runs(readings: DataFrame) -> DataFrame:
     """Maximal runs of consecutive abnormal readings of each device, by time and id (RUNS_SCHEMA).
@@ -41,9 +37,7 @@ def abnormal_runs(readings: DataFrame) -> DataFrame:
 
 def current_runs(spark: SparkSession, dest: str, before: int) -> DataFrame:
     """The runs after all batches before ``before``."""
-    folded = [p for p in committed_subfolders(spark, dest, "folded=") if folder_number(p) < before]
-    base = max(folded, key=folder_number, default=None)
-    start = folder_number(base) if base else -1
+    base, start = last_fold(spark, dest, before)
     runs = read_batches(spark, f"{dest}/runs", RUNS_SCHEMA, before, start, numbered=True)
     if base:
         runs = runs.union(spark.read.schema(RUNS_SCHEMA).parquet(base).withColumn("batch", F.lit(start).cast("long")))

@@ -110,6 +110,22 @@ def test_neighbours_equal_single_window(spark, bucket_seconds):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_readings_without_time_span_many_buckets(spark, monkeypatch):
+    # One device, half of whose readings have no time; ids may be negative.
+    monkeypatch.setattr(sequence, "ID_RANGE_BITS", 4)
+    rng = random.Random(8)
+    rows = [(i, rng.choice([None, rng.randint(0, 300)]), "HOT", "N", float(rng.randint(0, 9)), 1.0, 1.0)
+            for i in range(-100, 300)]
+    df = readings(spark, rows)
+    parts = sequence.partition_by_bucket(df.where("reading_time IS NULL"), "device_id", "reading_time", "id", 3600)
+    sizes = [row["count"] for row in parts.groupBy("_seq_bucket").count().collect()]
+    assert len(sizes) == 26 and max(sizes) <= 16  # ids -100 to 299 touch ranges -7 to 18
+    got = lag_lead(df, values=["reading_1"], bucket_seconds=3600).select("id", "reading_1_lag", "reading_1_lead")
+    w = Window.partitionBy("device_id").orderBy(F.col("reading_time").asc_nulls_first(), "id")
+    want = df.select("id", F.lag("reading_1", 1, 0.0).over(w), F.lead("reading_1", 1, 0.0).over(w))
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
 def test_latest_per_key_matches_rank(spark):
     df = readings(spark, [(1, 0, "A", "N", 1.0, 1.0, 1.0), (2, 5, "A", "N", 2.0, 1.0, 1.0),
                           (3, 5, "A", "N", 3.0, 1.0, 1.0), (4, 1, "B", "N", 4.0, 1.0, 1.0)])

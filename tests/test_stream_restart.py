@@ -48,6 +48,14 @@ def test_plant_agg_across_restart(spark, sf01, landing, tmp_path):
     assert_same_rows(out, duck(sf01, live.STREAM_PLANT_AGG_SQL))
 
 
+def test_window_updates_across_restart(spark, sf01, landing, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "FOLD_EVERY", 3)
+    keys = ["window_start", "window_end", "device_type", "device_operational_status"]
+    out = run_twice(spark, sf01, landing, lambda s: jobs.run_update_merge(
+        jobs.sliding_agg(s), str(tmp_path / "agg"), str(tmp_path / "cp"), keys))
+    assert_same_rows(out, duck(sf01, live.STREAM_SLIDING_AGG_SQL))
+
+
 def test_enrich_gold_across_restart(spark, sf01, landing, tmp_path):
     plants = read_table(spark, sf01, "plants")
     out = run_twice(spark, sf01, landing, lambda s: jobs.enrich_gold(
