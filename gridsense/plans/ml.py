@@ -335,8 +335,9 @@ def model_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    MODEL_NAME, 1, "training_data", p.refresh.training_version)
     p.store.promote(MODEL_NAME, run_b)
     a, b = p.store.load(run_a), p.store.load(run_b)
-    both = p.test.select("id", F.col(LABEL).alias("label"), a.prediction().alias("prediction_a"),
-                         b.prediction().alias("prediction_b"))
+    first = lc.predict(a, p.test, p.test.columns).withColumnRenamed("prediction", "prediction_a")
+    both = lc.predict(b, first, ["id", F.col(LABEL).alias("label"), "prediction_a"]) \
+        .withColumnRenamed("prediction", "prediction_b")
     return both.where(F.col("prediction_a") != F.col("prediction_b"))
 
 

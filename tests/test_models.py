@@ -141,3 +141,9 @@ def test_retire_archives_every_version(prepared, boosted):
     assert stages == {"Archived"}
     with pytest.raises(LookupError):
         store.production(ml.MODEL_NAME)
+
+
+def test_disagreeing_models_are_both_shown(spark, data_root):
+    rows = ml.model_disagreement(spark, f"{data_root}/sf0.001")
+    assert rows.columns == ["id", "label", "prediction_a", "prediction_b"]
+    assert all(r["prediction_a"] != r["prediction_b"] for r in rows.collect())
