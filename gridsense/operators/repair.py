@@ -30,7 +30,8 @@ def lag_lead(df: DataFrame, key: str = "device_id", time: str = "reading_time",
     return out.withColumns(extra).drop("_prev", "_next")
 
 
-def _midpoints(values: list[str]) -> dict:
+def midpoints(values: list[str]) -> dict:
+    """For each of ``values``, the mean of the previous and next row's (see :func:`with_neighbours`), 0 for none."""
     return {v: (neighbour_value("_prev", v, F.lit(0.0)) + neighbour_value("_next", v, F.lit(0.0))) / 2
             for v in values}
 
@@ -54,7 +55,7 @@ def repair_pass(df: DataFrame, key: str = "device_id", time: str = "reading_time
         return _repair_valid(df, key, time, tie, values, bucket_seconds, dedup)
     seq = with_neighbours(df, key, time, tie, values, bucket_seconds, dedup=dedup)
     bad = any_sentinel(values)
-    mids = _midpoints(values)
+    mids = midpoints(values)
     return seq.select(*[F.when(bad, mids[c]).otherwise(F.col(c)).alias(c) if c in values else F.col(c)
                         for c in df.columns], bad.alias(REPAIRED))
 

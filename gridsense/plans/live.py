@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridsense.functions.columns import count_if, valid_reading
-from gridsense.operators.changes import drop_verbatim_repeats
+from gridsense.operators.changes import drop_verbatim_repeats, merge_upsert
 from gridsense.operators.metrics import distribution_distance
 
 from gridsense.schemas import CURRENT_READINGS_SCHEMA, READING_COLS
 from gridsense.session import new_workspace
 from gridsense.sources.tables import read_table, table_path
 from gridsense.streaming import jobs
+from gridsense.streaming.curation import follow_curation
 from gridsense.streaming.features import follow_features
 from gridsense.streaming.outages import follow_outages
 from gridsense.streaming.sources import stream_parquet
@@ -190,6 +191,35 @@ FROM n WHERE abnormal GROUP BY device_id, run
 """
 
 
+def curate_live_feed(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
+    """Live readings as clean as the history: each once, bad values repaired from the device's neighbouring
+    readings, corrupted ones left out and device ids corrected."""
+    history = merge_upsert(drop_verbatim_repeats(read_table(spark, tables_dir, "readings")),
+                           read_table(spark, tables_dir, "backfill"), ["id"])
+    return follow_curation(_live(spark, tables_dir), history, workspace or new_workspace(spark, "curated_feed"))
+
+
+CURATE_LIVE_FEED_SQL = """
+WITH h AS (SELECT DISTINCT * FROM readings WHERE id NOT IN (SELECT id FROM backfill)),
+l AS (SELECT DISTINCT ON (id) * FROM current_readings ORDER BY id, ingest_time),
+s AS (SELECT *, false AS live FROM h UNION ALL BY NAME SELECT *, false AS live FROM backfill
+      UNION ALL BY NAME SELECT * EXCLUDE (ingest_time), true AS live FROM l),
+n AS (SELECT *, coalesce(reading_1 = 999.99, false) OR coalesce(reading_2 = 999.99, false)
+        OR coalesce(reading_3 = 999.99, false) AS bad,
+        (lag(reading_1, 1, 0) OVER w + lead(reading_1, 1, 0) OVER w) / 2 AS m1,
+        (lag(reading_2, 1, 0) OVER w + lead(reading_2, 1, 0) OVER w) / 2 AS m2,
+        (lag(reading_3, 1, 0) OVER w + lead(reading_3, 1, 0) OVER w) / 2 AS m3
+      FROM s WINDOW w AS (PARTITION BY device_id ORDER BY reading_time NULLS FIRST, id))
+SELECT id, reading_time, device_type,
+  CASE WHEN length(device_id) >= 9
+        AND device_id = left(device_id, 6) || repeat(substr(device_id, 6, 1), length(device_id) - 6)
+       THEN left(device_id, 6) ELSE device_id END AS device_id, device_operational_status,
+  CASE WHEN bad THEN m1 ELSE reading_1 END AS reading_1, CASE WHEN bad THEN m2 ELSE reading_2 END AS reading_2,
+  CASE WHEN bad THEN m3 ELSE reading_3 END AS reading_3
+FROM n WHERE live AND device_operational_status IS DISTINCT FROM 'CORRUPTED'
+"""
+
+
 def feature_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per device and reading, how far the live feed's values have moved from the history's.
 
