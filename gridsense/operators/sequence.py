@@ -170,3 +170,29 @@ def with_nearest_valid(df: DataFrame, key: str, time: str, tie: str, values: lis
     return joined.select(*df.columns,
                          *[F.coalesce(f"_ip_{v}", f"_ep_{v}").alias(f"{v}_prev_valid") for v in values],
                          *[F.coalesce(f"_in_{v}", f"_en_{v}").alias(f"{v}_next_valid") for v in values])
+
+
+def nearest_times(df: DataFrame, key: str, time: str, tie: str, flag: Column, before: str, after: str,
+                  bucket_seconds: int | None = None) -> DataFrame:
+    """Adds ``before`` and ``after``: the times of the key's nearest rows with ``flag`` that are strictly
+    earlier and later than the row (NULL when there is none).  Every row has a ``time``.
+
+    Windows run per (key, bucket); the nearest times of other buckets come from a small per-bucket table."""
+    if bucket_seconds is None:
+        bucket_seconds = choose_bucket_seconds(df, key, time)
+    parts = [_KEY, _NULL_KEY, _BUCKET]
+    rows = partition_by_bucket(df, key, time, tie, bucket_seconds).withColumn("_hit", F.when(flag, F.col(time)))
+    micros, in_bucket = F.unix_micros(time), Window.partitionBy(*parts)
+    # Both frames grow from the partition's start, so each row is added once.
+    earlier = in_bucket.orderBy(micros.asc()).rangeBetween(Window.unboundedPreceding, -1)
+    later = in_bucket.orderBy(micros.desc()).rangeBetween(Window.unboundedPreceding, -1)
+    inner = rows.select("*", F.max("_hit").over(earlier).alias("_near_before"), F.min("_hit").over(later).alias("_near_after"))
+    by_bucket = Window.partitionBy(_KEY, _NULL_KEY)
+    edges = rows.groupBy(*parts).agg(F.min("_hit").alias("_first"), F.max("_hit").alias("_last")).select(
+        *parts, F.max("_last").over(by_bucket.orderBy(F.col(_BUCKET).asc()).rowsBetween(
+            Window.unboundedPreceding, -1)).alias("_far_before"),
+        F.min("_first").over(by_bucket.orderBy(F.col(_BUCKET).desc()).rowsBetween(
+            Window.unboundedPreceding, -1)).alias("_far_after"))
+    return inner.join(edges, parts, "left").select(
+        *df.columns, F.coalesce("_near_before", "_far_before").alias(before),
+        F.coalesce("_near_after", "_far_after").alias(after))

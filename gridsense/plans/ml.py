@@ -15,6 +15,7 @@ from gridsense.ml.encoding import NUMERIC_FEATURES, CATEGORICAL_FEATURES, fit_fe
 from gridsense.ml.encoding import status_index as encode_status
 from gridsense.ml.features import (FEATURE_COLUMNS, chronological_split as split_rows,
                                    compute_training_data, enriched_rows, write_feature_table)
+from gridsense.ml.warning import fit_warning, warning_rows
 from gridsense.operators.changes import drop_verbatim_repeats
 from gridsense.operators.snapshots import SnapshotTable
 from gridsense.operators.windows import tumbling_means as tumbling, window_features as point_in_time
@@ -374,3 +375,25 @@ def drift_monitor_retrain(spark: SparkSession, tables_dir: str, threshold: float
     p = prepare(spark, tables_dir, workspace)
     data = p.refresh.training.read().where(F.col(LABEL).isNotNull())
     return monitor_and_retrain(store, data, p.train, p.test, p.refresh.training_version, threshold)
+
+
+# --- early warning ---------------------------------------------------------------------------------
+
+def fault_early_warning(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
+    """For each of the latest quarter of readings, the probability that its device reports a fault within the
+    next hour, and whether it did, so that crews can act before the failure.
+
+    The last hour of the history is left out, as what follows it is unknown.  The model learns from readings
+    whose coming hour was over before the first one tested, and is saved under the workspace."""
+    ws = workspace or new_workspace(spark, "early_warning")
+    readings = _rows(spark, tables_dir)
+    hour = F.expr("INTERVAL 1 HOUR")
+    end = readings.agg((F.max("reading_time") - hour).alias("end")).first()["end"]
+    rows = write_and_reload(warning_rows(readings).where(F.col("reading_time") <= F.lit(end)), f"{ws}/rows")
+    parts = write_and_reload(split_rows(rows, fraction=TRAIN_FRACTION), f"{ws}/parts")
+    test = parts.where("split = 'test'")
+    first = test.agg((F.min("reading_time") - hour).alias("first")).first()["first"]
+    train = parts.where((F.col("split") == "train") & (F.col("reading_time") < F.lit(first)))
+    model = fit_warning(train)
+    model.save(f"{ws}/model")
+    return model.probabilities(test)
