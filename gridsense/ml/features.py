@@ -53,6 +53,9 @@ _WIDTHS = [3600 * 1_000_000, 60 * 1_000_000, 1_000_000, 1_000, 1]
 # Rows a single task may rank exactly once the cut-off bucket is small enough.
 _EXACT_ROWS = 1_000_000
 
+# Ranges of ids, as powers of two, tried where very many rows share a time: at most 65,536 ranges at a step.
+_TIE_BITS = [48, 32, 16, 0]
+
 
 def chronological_cutoff(df: DataFrame, n: int, time: str = "reading_time", tie: str = "id"):
     """The ``(time, tie)`` of the ``n``-th row in ``(time NULLS FIRST, tie)`` order, or None when
@@ -69,7 +72,7 @@ def chronological_cutoff(df: DataFrame, n: int, time: str = "reading_time", tie:
     null_rows = df.where(F.col(time).isNull())
     null_count = null_rows.count()
     if remaining <= null_count:
-        return _exact_cutoff(null_rows, remaining, time, tie)
+        return _exact_cutoff(null_rows, remaining, null_count, time, tie)
     remaining -= null_count
     base = df.where(F.col(time).isNotNull())
     for width in _WIDTHS:
@@ -90,12 +93,27 @@ def chronological_cutoff(df: DataFrame, n: int, time: str = "reading_time", tie:
         lo, hi = chosen["b"] * width, (chosen["b"] + 1) * width
         if chosen["count"] <= _EXACT_ROWS or width == 1:
             bucket = base.where((micros >= lo) & (micros < hi))
-            return _exact_cutoff(bucket, remaining, time, tie)
+            return _exact_cutoff(bucket, remaining, chosen["count"], time, tie)
     return None
 
 
-def _exact_cutoff(bucket: DataFrame, k: int, time: str, tie: str):
-    ranked = bucket.select(time, tie).withColumn(
+def _exact_cutoff(rows: DataFrame, k: int, n_rows: int, time: str, tie: str):
+    """The ``k``-th of ``n_rows`` rows.  If they are too many for one task, they share a time, or have none:
+    the search then narrows on ranges of ``tie`` first."""
+    for bits in _TIE_BITS:
+        if n_rows <= _EXACT_ROWS:
+            break
+        ranges = F.shiftright(F.col(tie).cast("long"), bits)
+        for r in rows.groupBy(ranges.alias("range")).count().orderBy("range").collect():
+            if r["count"] >= k:
+                break
+            k -= r["count"]
+        rows, n_rows = rows.where(ranges == r["range"]), r["count"]
+    if n_rows > _EXACT_ROWS:
+        # Only copies of one row are left.
+        row = rows.select(time, tie).first()
+        return row[time], row[tie]
+    ranked = rows.select(time, tie).withColumn(
         "_rk", F.row_number().over(Window.orderBy(F.col(time).asc_nulls_first(), F.col(tie))))
     row = ranked.where(F.col("_rk") == k).first()
     return None if row is None else (row[time], row[tie])
