@@ -34,6 +34,11 @@ def is_abnormal(status: str | Column = LABEL) -> Column:
     return F.coalesce(F.upper(F.trim(col(status))) != "NOMINAL", F.lit(False))
 
 
+def is_fault(status: str | Column = LABEL) -> Column:
+    """True for the status FAULT, whatever its case and surrounding spaces."""
+    return F.coalesce(F.upper(F.trim(col(status))) == "FAULT", F.lit(False))
+
+
 def is_mistyped_device_id(c: str | Column = "device_id") -> Column:
     """True for six characters followed by three or more copies of the sixth, nothing else."""
     c = col(c)

@@ -17,9 +17,9 @@ from pyspark.ml.pipeline import Pipeline
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridsense.functions.columns import valid_reading
+from gridsense.functions.columns import is_fault, valid_reading
 from gridsense.operators.sequence import nearest_times
-from gridsense.schemas import LABEL, READING_COLS
+from gridsense.schemas import READING_COLS
 
 HOUR = 3600
 AHEAD = "fault_ahead"
@@ -29,11 +29,6 @@ SIGNS = ["faulty_now", "fault_recency", "device_odds"]
 AVERAGE_ROWS = 20
 
 
-def is_fault(status: str = LABEL) -> Column:
-    """True for the status FAULT, whatever its case and surrounding spaces."""
-    return F.coalesce(F.upper(F.trim(status)) == "FAULT", F.lit(False))
-
-
 def _seconds(later: str, earlier: str) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / 1e6
 

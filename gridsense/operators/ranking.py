@@ -54,3 +54,17 @@ def running_totals_within(df: DataFrame, groups: list[str], value: str, sums: li
     local = rows.select("*", *[F.sum(c).over(within).alias(f"_local_{c}") for c in sums])
     return local.join(earlier, [_PID, *groups]).select(
         *df.columns, *[(F.col(f"_before_{c}") + F.col(f"_local_{c}")).alias(f"up_to_{c}") for c in sums])
+
+
+def exact_medians(counts: DataFrame, groups: list[str], value: str, work_path: str, name: str = "median") -> DataFrame:
+    """(groups, ``name``): each group's exact median, the mean of the middle two if their number is even.
+
+    ``counts`` has each value of a group once, with its number of occurrences ``n``."""
+    running = running_totals_within(counts, groups, value, ["n"], work_path)
+    totals = counts.groupBy(*groups).agg(F.sum("n").alias("_total"))
+
+    def at(position: Column) -> Column:
+        return F.min(F.when(F.col("up_to_n") >= position, F.col(value)))
+
+    low, high = F.floor((F.col("_total") + 1) / 2), F.floor(F.col("_total") / 2) + 1
+    return running.join(totals, groups).groupBy(*groups).agg(((at(low) + at(high)) / 2).alias(name))

@@ -13,6 +13,7 @@ from gridsense.functions.columns import any_sentinel, corrected_device_id, count
     is_sentinel, utc_date, valid_reading
 from gridsense.operators.changes import delete_where, drop_verbatim_repeats, update_where
 from gridsense.operators.snapshots import SnapshotTable
+from gridsense.operators.ranking import exact_medians
 from gridsense.operators.sequence import running_count, with_neighbours
 from gridsense.operators.windows import latest_per_key
 from gridsense.schemas import INPUT_TABLES, READING_COLS, READINGS_COLUMNS, READINGS_SCHEMA, SENTINEL
@@ -325,3 +326,50 @@ SELECT device_id, CAST(episode AS BIGINT) AS episode, min(reading_time) AS start
   list_sort(list_distinct(list(device_operational_status))) AS statuses
 FROM t WHERE ab GROUP BY device_id, episode
 """
+
+
+# --- outliers -----------------------------------------------------------------------------------
+
+# Scores beyond this are outliers; 0.6745 makes the spread comparable to a standard deviation.
+OUTLIER_SCORE, SPREAD_SCALE = 3.5, 0.6745
+
+
+def sensor_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values far from what their device usually sends, to find bad ones that the marker misses.
+
+    A value's score is its distance from the device's median, over the median of such distances.  Both
+    medians are exact: equal values are counted first, and their order is found in slices of a device."""
+    groups, work = ["device_id", "feature"], new_workspace(spark, "outliers")
+    readings = drop_verbatim_repeats(_readings(spark, tables_dir)).where(F.col("device_id").isNotNull())
+    values = readings.select("id", "device_id", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.when(valid_reading(c) & ~F.isnan(c), F.col(c)).alias("value"))
+        for c in READING_COLS])).alias("v")).select("id", "device_id", "v.*").where(F.col("value").isNotNull())
+    values.groupBy(*groups, "value").agg(F.count(F.lit(1)).alias("n")).write.parquet(f"{work}/counts")
+    counts = spark.read.parquet(f"{work}/counts")
+    medians = exact_medians(counts, groups, "value", f"{work}/by_value")
+    distance = F.abs(F.col("value") - F.col("median")).alias("distance")
+    distances = counts.join(medians, groups).groupBy(*groups, distance).agg(F.sum("n").alias("n"))
+    spreads = exact_medians(distances, groups, "distance", f"{work}/by_distance", "spread").where("spread > 0")
+    score = F.round(F.lit(SPREAD_SCALE) * (F.col("value") - F.col("median")) / F.col("spread"), 6)
+    return (values.join(medians.join(spreads, groups), groups).withColumn("score", score)
+            .where(F.abs("score") > OUTLIER_SCORE).select("id", "feature", "device_id", "value", "median", "score"))
+
+
+SENSOR_OUTLIERS_SQL = """
+WITH v AS (SELECT id, device_id, unnest(['reading_1', 'reading_2', 'reading_3']) AS feature,
+             unnest([reading_1, reading_2, reading_3]) AS value
+           FROM (SELECT DISTINCT * FROM readings) r WHERE device_id IS NOT NULL),
+n AS (SELECT *, row_number() OVER (PARTITION BY device_id, feature ORDER BY value) AS i,
+        count(*) OVER (PARTITION BY device_id, feature) AS n
+      FROM v WHERE value IS NOT NULL AND NOT isnan(value) AND value <> 999.99),
+m AS (SELECT device_id, feature, sum(value) FILTER (WHERE i = (n + 1) // 2) AS low,
+        sum(value) FILTER (WHERE i = n // 2 + 1) AS high FROM n GROUP BY 1, 2),
+d AS (SELECT n.id, n.device_id, n.feature, n.value, n.n, (low + high) / 2 AS median, abs(value - (low + high) / 2) AS distance,
+        row_number() OVER (PARTITION BY n.device_id, n.feature ORDER BY abs(value - (low + high) / 2)) AS i
+      FROM n JOIN m ON n.device_id = m.device_id AND n.feature = m.feature),
+s AS (SELECT device_id, feature, (sum(distance) FILTER (WHERE i = (n + 1) // 2)
+        + sum(distance) FILTER (WHERE i = n // 2 + 1)) / 2 AS spread FROM d GROUP BY 1, 2),
+r AS (SELECT d.id, d.feature, d.device_id, d.value, d.median, round(0.6745 * (d.value - d.median) / s.spread, 6) AS score
+      FROM d JOIN s ON d.device_id = s.device_id AND d.feature = s.feature WHERE s.spread > 0)
+SELECT * FROM r WHERE abs(score) > 3.5
+"""

@@ -21,6 +21,7 @@ from gridsense.streaming import jobs
 from gridsense.streaming.curation import follow_curation
 from gridsense.streaming.features import follow_features
 from gridsense.streaming.outages import follow_outages
+from gridsense.streaming.silences import follow_silences
 from gridsense.streaming.sources import stream_parquet
 
 
@@ -191,6 +192,22 @@ FROM n WHERE abnormal GROUP BY device_id, run
 """
 
 
+def stream_silent_devices(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
+    """When devices in service stopped sending for more than an hour, and when they came back, so that dead
+    sensors are noticed."""
+    in_service = read_table(spark, tables_dir, "plants").where("end_date IS NULL").select("device_id").distinct()
+    return follow_silences(_live(spark, tables_dir), in_service, workspace or new_workspace(spark, "silences"))
+
+
+STREAM_SILENT_DEVICES_SQL = """
+WITH s AS (SELECT DISTINCT device_id FROM plants WHERE end_date IS NULL),
+a AS (SELECT device_id, ingest_time, lead(ingest_time) OVER (PARTITION BY device_id ORDER BY ingest_time) AS back_at,
+        max(ingest_time) OVER () AS newest FROM current_readings)
+SELECT s.device_id, a.ingest_time AS silent_since, a.back_at FROM s LEFT JOIN a ON s.device_id = a.device_id
+WHERE a.ingest_time IS NULL OR coalesce(a.back_at, a.newest) > a.ingest_time + INTERVAL 1 HOUR
+"""
+
+
 def curate_live_feed(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Live readings as clean as the history: each once, bad values repaired from the device's neighbouring
     readings, corrupted ones left out and device ids corrected."""

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridsense.functions.columns import count_if, valid_reading
+from gridsense.functions.columns import count_if, is_fault, valid_reading
 from gridsense.operators import joins
 from gridsense.operators.changes import drop_verbatim_repeats
+from gridsense.operators.overlaps import simultaneous
+from gridsense.operators.sequence import with_neighbours
 from gridsense.operators.windows import asof_join
 from gridsense.session import new_workspace
 from gridsense.sources.tables import read_table
@@ -222,3 +224,37 @@ FROM (SELECT DISTINCT plant_id FROM plants) p CROSS JOIN days
 LEFT JOIN j ON j.plant_id = p.plant_id AND CAST(j.utc_time AS DATE) = days.reading_date
 GROUP BY 1, 2
 """
+
+
+def plant_simultaneous_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of time in which at least two devices of a plant were in fault at once, to tell trouble of
+    the whole plant from single broken devices.
+
+    A FAULT reading puts its device in fault until the device's next reading."""
+    readings, plants = _inputs(spark, tables_dir)
+    placed = drop_verbatim_repeats(readings).where(F.col("device_id").isNotNull() & F.col("reading_time").isNotNull())
+    line = with_neighbours(placed.withColumn("at", F.col("reading_time")), "device_id", "reading_time", "id", ["at"])
+    faults = line.where(is_fault() & (F.col("_next.at") > F.col("at"))).select(
+        "device_id", F.col("at").alias("start_time"), F.col("_next.at").alias("end_time"))
+    work = new_workspace(spark, "simultaneous_faults")
+    faults.join(plants.select("plant_id", "device_id").distinct(), "device_id").write.parquet(f"{work}/faults")
+    together = simultaneous(spark.read.parquet(f"{work}/faults"), "plant_id", "device_id", work)
+    return together.select("plant_id", "start_time", "end_time", F.col("most").alias("most_devices"),
+                           F.col("members").alias("devices"))
+
+
+PLANT_SIMULTANEOUS_FAULTS_SQL = """
+WITH n AS (SELECT *, lead(reading_time) OVER (PARTITION BY device_id ORDER BY reading_time, id) AS until
+           FROM (SELECT DISTINCT * FROM readings) r WHERE device_id IS NOT NULL AND reading_time IS NOT NULL),
+f AS (SELECT p.plant_id, p.device_id, n.reading_time AS a, n.until AS b
+      FROM n JOIN (SELECT DISTINCT plant_id, device_id FROM plants) p ON n.device_id = p.device_id
+      WHERE upper(trim(device_operational_status)) = 'FAULT' AND n.until > n.reading_time),
+e AS (SELECT plant_id, t, sum(step) AS step
+      FROM (SELECT plant_id, a AS t, 1 AS step FROM f UNION ALL SELECT plant_id, b, -1 FROM f) GROUP BY 1, 2),
+l AS (SELECT plant_id, t, lead(t) OVER w AS u, sum(step) OVER w AS level FROM e WINDOW w AS (PARTITION BY plant_id ORDER BY t)),
+g AS (SELECT *, count(*) FILTER (WHERE level < 2) OVER (PARTITION BY plant_id ORDER BY t) AS run FROM l),
+s AS (SELECT plant_id, min(t) AS start_time, max(u) AS end_time, CAST(max(level) AS BIGINT) AS most_devices
+      FROM g WHERE level >= 2 GROUP BY plant_id, run)
+SELECT s.plant_id, start_time, end_time, most_devices, count(DISTINCT device_id) AS devices
+FROM s JOIN f ON f.plant_id = s.plant_id AND f.a < s.end_time AND f.b > s.start_time GROUP BY 1, 2, 3, 4
+"""
