@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from gridsense.llm.texts import id_and_text, read_table
 from gridsense.llm.tokens import default_tokenizer, word_encoder
+from gridsense.session import new_workspace
 
 # Suffix sums run per range of this many lengths, then over the few ranges.
 RANGE = 1024
@@ -99,6 +100,9 @@ def length_quantiles(sums: DataFrame, shares: Sequence[float]) -> DataFrame:
 
 
 def document_token_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The length histogram of all documents with its suffix sums, to choose a context length."""
-    docs = read_table(spark, tables_dir, "documents")
-    return with_suffix_sums(length_histogram(docs, default_tokenizer()))
+    """The length histogram of all documents with its suffix sums, to choose a context length.
+
+    The sums use the histogram twice, so it is written first and the texts are encoded once."""
+    path = new_workspace(spark, "token-lengths")
+    length_histogram(read_table(spark, tables_dir, "documents"), default_tokenizer()).write.parquet(path)
+    return with_suffix_sums(spark.read.parquet(path))

@@ -49,6 +49,13 @@ def test_length_histogram_answers_every_limit(odd_docs):
         assert row["length"] == sorted(sizes)[math.ceil(row["share"] * len(sizes) - 1e-9) - 1]
 
 
+def test_length_query_counts_every_document(spark, odd_docs, tmp_path):
+    odd_docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = lengths.document_token_lengths(spark, str(tmp_path)).collect()
+    assert {r["length"]: r["n_docs"] for r in rows} == Counter(counted_tokens(text) for _, text in ODD)
+    assert max(r["docs_at_least"] for r in rows) == len(ODD)
+
+
 # Addresses and numbers below are made up for the tests.
 @pytest.mark.parametrize("text, kind, shown", [
     ("mail jane.doe (at) example (dot) com now", "email", "jane.doe (at) example (dot) com"),
