@@ -4,7 +4,7 @@
   Device ids can be very many, so their weights are never part of a dense system: given the other
   weights, a device's weight follows from its own sums alone.  Spark adds up those sums per device,
   the driver solves a system of the few other features, and the device weights stay a table.
-* Boosted trees: Spark ML gradient-boosted trees, one binary model per class; a class's score is the
+* Boosted trees: one binary model per class, all grown in the same passes; a class's score is the
   boosted margin.  Device ids are ordered by their share of the class and split on that order, so one
   number stands for any number of devices, however rare.
 
@@ -19,16 +19,14 @@ from __future__ import annotations
 
 import json
 import os
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridsense.ml.boosting import boost, cut_points, place_blocks
 from gridsense.ml.encoding import FeatureSpec, quote_ident, sql_double, sql_string
 
 # The categorical feature that is kept as a table, with numbers for each of its values.
@@ -36,8 +34,6 @@ WIDE_FEATURE = "device_id"
 # A value's share of a class is mixed with that of as many average rows, so that rare values stay near
 # the average.  Training rows take the shares of other rows than their own part.
 AVERAGE_ROWS, PARTS = 20, 4
-# Most places where a tree may split a feature.
-SPLIT_PLACES = 128
 # Training rows that a value of it needs for a weight of its own.  Mistyped ids are seen once or twice;
 # a weight would only learn those rows' labels by heart.  Rarer values count as unseen ones do.
 MIN_VALUE_ROWS = 30
@@ -224,26 +220,14 @@ def fit_ridge(train: DataFrame, spec: FeatureSpec, label: str, classes: list[str
     return model
 
 
-def _tree(node) -> dict:
-    """A fitted tree's nodes as plain data."""
-    if node.getClass().getSimpleName() == "LeafNode":
-        return {"leaf": True, "value": float(node.prediction())}
-    return {"leaf": False, "feature": int(node.split().featureIndex()), "threshold": float(node.split().threshold()),
-            "left": _tree(node.leftChild()), "right": _tree(node.rightChild())}
-
-
-# Training rows per partition of the cached training frame: boosting runs many small passes, so
-# partitions should be large enough that task start-up does not dominate.
-ROWS_PER_PARTITION = 250_000
-
-
 @dataclass
 class TrainingVectors:
-    """Training rows encoded once for any number of tree fits: (inputs, shares, label), where shares
-    has the row's ``wide`` value's share of each class."""
+    """Training rows encoded once for any number of tree fits, as blocks of :func:`place_blocks`: the inputs,
+    then the row's ``wide`` value's share of each class; ``cuts`` has the values where trees may split them."""
     spec: FeatureSpec
     classes: list[str]
     rows: DataFrame
+    cuts: list[list[float]]
     wide: str | None
     value_weights: DataFrame | None
     unseen: list[float]
@@ -267,36 +251,31 @@ def training_vectors(train: DataFrame, spec: FeatureSpec, label: str, classes: l
         known = F.aggregate(counts, F.lit(0.0), lambda a, b: a + b) + AVERAGE_ROWS
         return F.array(*[(F.col(counts)[i] + AVERAGE_ROWS * average[i]) / known for i in k])
 
-    tasks = max(1, -(-n_rows // ROWS_PER_PARTITION))
+    def vectors(encoded: DataFrame, value_weights: DataFrame | None) -> TrainingVectors:
+        arrays = {"inputs": spec.size, "shares": len(classes) if wide else 0}
+        cuts = cut_points(encoded, arrays)
+        return TrainingVectors(spec, classes, place_blocks(encoded, arrays, cuts), cuts, wide, value_weights, average)
+
     if not wide:
-        return TrainingVectors(spec, classes, rows.select("inputs", "label").repartition(tasks), None, None, average)
+        return vectors(rows, None)
     counts = rows.where(F.col("value").isNotNull()).groupBy("value", "part").agg(
         F.array(*[F.count_if(F.col("label") == i) for i in k]).cast("array<double>").alias("own"))
     totals = counts.groupBy("value").agg(F.array(*[F.sum(F.col("own")[i]) for i in k]).alias("total"))
     others = counts.join(totals, "value").select(
         "value", "part", F.zip_with("total", "own", lambda total, own: total - own).alias("others"))
     encoded = rows.join(others.select("value", "part", shares("others").alias("shares")), ["value", "part"], "left")
-    return TrainingVectors(spec, classes, encoded.select(
-        "inputs", "label", F.coalesce("shares", F.array(*[F.lit(a) for a in average])).alias("shares")).repartition(tasks),
-        wide, totals.select("value", shares("total").alias("value_weights")), average)
+    return vectors(encoded.select("inputs", "label", F.coalesce("shares", F.array(*[F.lit(a) for a in average])).alias("shares")),
+                   totals.select("value", shares("total").alias("value_weights")))
 
 
-def fit_boosted(vectors: TrainingVectors, trees: int = 20, depth: int = 1, min_gain: float = 0.0,
-                seed: int = 42, parallelism: int = 8) -> StatusModel:
-    """Gradient-boosted trees (Spark ML) that tell each class from the rest; their trees make up the scorer."""
-    model = StatusModel("boosted_trees", vectors.classes, vectors.spec,
-                        {"n_estimators": trees, "max_depth": depth, "gamma": min_gain}, trees=[[] for _ in vectors.classes],
-                        wide=vectors.wide, value_weights=vectors.value_weights, unseen=vectors.unseen)
-    if len(vectors.classes) == 1:
-        return model
-    gbt = GBTClassifier(maxIter=trees, maxDepth=depth, minInfoGain=min_gain, seed=seed, maxBins=SPLIT_PLACES)
-
-    def fit(i: int) -> list:
-        parts = [F.col("inputs")] + ([F.array(F.col("shares")[i])] if vectors.wide else [])
-        fitted = gbt.fit(vectors.rows.select(array_to_vector(F.concat(*parts)).alias("features"),
-                                             (F.col("label") == i).cast("double").alias("label")))
-        return [(float(w), _tree(t._java_obj.rootNode())) for w, t in zip(fitted.treeWeights, fitted.trees)]
+def fit_boosted(vectors: TrainingVectors, settings: list[tuple[int, int, float]]) -> list[StatusModel]:
+    """For each setting (trees, depth, least gain), gradient-boosted trees that tell each class from the rest.
 
-    with ThreadPoolExecutor(max(1, min(parallelism, len(vectors.classes)))) as pool:
-        model.trees = list(pool.map(fit, range(len(vectors.classes))))
-    return model
+    All are grown together, so many settings read the rows no more often than the largest one."""
+    k, size = len(vectors.classes), vectors.spec.size
+    trees = (boost(vectors.rows, k, vectors.cuts[:size], vectors.cuts[size:], settings) if k > 1
+             else [[[]] * k for _ in settings])
+    return [StatusModel("boosted_trees", vectors.classes, vectors.spec,
+                        {"n_estimators": n, "max_depth": depth, "gamma": min_gain}, trees=found,
+                        wide=vectors.wide, value_weights=vectors.value_weights, unseen=vectors.unseen)
+            for (n, depth, min_gain), found in zip(settings, trees)]
