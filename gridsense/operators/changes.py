@@ -10,6 +10,10 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
+# Rows that a task should hold at most when it sorts or groups them in memory.
+ROWS_PER_TASK = 250_000
+
+
 class DuplicateKeyError(ValueError):
     """A merge source or keyed table holds one key more than once."""
 
@@ -21,6 +25,14 @@ def all_not_null(cols: list[str]) -> Column:
     return cond
 
 
+def partition_by_size(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df``, which has about ``rows`` rows, hash-partitioned on ``keys`` into as many tasks as these need."""
+    if rows <= ROWS_PER_TASK:
+        return df.repartition(*keys)
+    # With fewer tasks than usual, a join on the keys would shuffle the rows again.
+    return df.repartition(max(-(-rows // ROWS_PER_TASK), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))), *keys)
+
+
 def drop_verbatim_repeats(df: DataFrame) -> DataFrame:
     """Removes rows that repeat another row in every column."""
     return df.distinct()

@@ -23,12 +23,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridsense.functions.columns import time_bucket
+from gridsense.operators.changes import partition_by_size
 
 # Candidate bucket lengths in seconds, from one second to one week.
 BUCKET_CHOICES = [1, 10, 60, 600, 3600, 6 * 3600, 86400, 7 * 86400]
 
-# Rows a single window task should hold at most.
-TARGET_ROWS_PER_BUCKET = 2_000_000
+# Rows a single device-bucket should hold at most.
+TARGET_ROWS_PER_BUCKET = 100_000
 
 # Rows without a time are ordered by id alone, and cut into ranges of 2 to this power ids.
 ID_RANGE_BITS = 20
@@ -38,23 +39,27 @@ _KEY = "_seq_key"
 _NULL_KEY = "_seq_null_key"
 
 
-def choose_bucket_seconds(df: DataFrame, key: str, time: str,
-                          target_rows: int = TARGET_ROWS_PER_BUCKET) -> int:
-    """Largest bucket length whose busiest device-bucket is expected to stay under ``target_rows``.
+def choose_buckets(df: DataFrame, key: str, time: str, target_rows: int = TARGET_ROWS_PER_BUCKET) -> tuple[int, int]:
+    """Largest bucket length whose busiest device-bucket is expected to stay under ``target_rows``, and the
+    number of rows.
 
     One cheap aggregation (two columns read, combined on every task) counts rows per device and
-    hour; only a single number reaches the driver.
+    hour; only two numbers reach the driver.
     """
-    hourly = (df.where(F.col(time).isNotNull())
-              .groupBy(F.col(key), time_bucket(time, 3600).alias("h")).count()
-              .agg(F.max("count")).first()[0])
+    hours = df.groupBy(F.col(key), F.col(time).isNotNull().alias("timed"), time_bucket(time, 3600).alias("h")).count()
+    hourly, rows = hours.agg(F.max(F.when(F.col("timed"), F.col("count"))), F.sum("count")).first()
     if not hourly:
-        return BUCKET_CHOICES[-1]
+        return BUCKET_CHOICES[-1], rows or 0
     best = BUCKET_CHOICES[0]
     for seconds in BUCKET_CHOICES:
         if hourly * seconds / 3600.0 <= target_rows:
             best = seconds
-    return best
+    return best, rows
+
+
+def choose_bucket_seconds(df: DataFrame, key: str, time: str, target_rows: int = TARGET_ROWS_PER_BUCKET) -> int:
+    """The bucket length of :func:`choose_buckets`."""
+    return choose_buckets(df, key, time, target_rows)[0]
 
 
 def series_bucket(time: str, tie: str, bucket_seconds: int) -> Column:
@@ -63,14 +68,19 @@ def series_bucket(time: str, tie: str, bucket_seconds: int) -> Column:
     return F.when(F.col(time).isNull(), untimed).otherwise(time_bucket(time, bucket_seconds))
 
 
-def partition_by_bucket(df: DataFrame, key: str, time: str, tie: str, bucket_seconds: int,
+def partition_by_bucket(df: DataFrame, key: str, time: str, tie: str, bucket_seconds: int | None,
                         dedup: bool = False) -> DataFrame:
     """``df`` hash-partitioned on (key, NULL-key flag, bucket), optionally without verbatim
-    repeats.  Adds the three partitioning columns."""
+    repeats.  Adds the three partitioning columns.
+
+    Without ``bucket_seconds``, buckets and tasks are made small enough for the rows."""
+    rows = 0
+    if bucket_seconds is None:
+        bucket_seconds, rows = choose_buckets(df, key, time)
     out = (df.withColumn(_KEY, F.coalesce(F.col(key).cast("string"), F.lit("")))
            .withColumn(_NULL_KEY, F.col(key).isNull())
-           .withColumn(_BUCKET, series_bucket(time, tie, bucket_seconds))
-           .repartition(_KEY, _NULL_KEY, _BUCKET))
+           .withColumn(_BUCKET, series_bucket(time, tie, bucket_seconds)))
+    out = partition_by_size(out, rows, _KEY, _NULL_KEY, _BUCKET)
     return out.distinct() if dedup else out
 
 
@@ -85,8 +95,6 @@ def with_neighbours(df: DataFrame, key: str, time: str, tie: str, values: list[s
     key for the order to be total (with ``dedup`` verbatim repeats are removed first).  With
     ``keep_parts`` the partitioning columns stay, for :func:`running_count` to reuse.
     """
-    if bucket_seconds is None:
-        bucket_seconds = choose_bucket_seconds(df, key, time)
     parts = [_KEY, _NULL_KEY, _BUCKET]
     rows = partition_by_bucket(df, key, time, tie, bucket_seconds, dedup)
 
@@ -145,8 +153,6 @@ def with_nearest_valid(df: DataFrame, key: str, time: str, tie: str, values: lis
     Within a (key, bucket) partition the values come from ``last``/``first`` ignoring NULLs;
     across buckets each bucket's last and first valid values are carried over the small
     per-bucket table, so no task holds a whole key."""
-    if bucket_seconds is None:
-        bucket_seconds = choose_bucket_seconds(df, key, time)
     parts = [_KEY, _NULL_KEY, _BUCKET]
     rows = partition_by_bucket(df, key, time, tie, bucket_seconds, dedup)
     kept = {v: F.when(valid(v), F.col(v)) for v in values}
@@ -178,8 +184,6 @@ def nearest_times(df: DataFrame, key: str, time: str, tie: str, flag: Column, be
     earlier and later than the row (NULL when there is none).  Every row has a ``time``.
 
     Windows run per (key, bucket); the nearest times of other buckets come from a small per-bucket table."""
-    if bucket_seconds is None:
-        bucket_seconds = choose_bucket_seconds(df, key, time)
     parts = [_KEY, _NULL_KEY, _BUCKET]
     rows = partition_by_bucket(df, key, time, tie, bucket_seconds).withColumn("_hit", F.when(flag, F.col(time)))
     micros, in_bucket = F.unix_micros(time), Window.partitionBy(*parts)

@@ -283,3 +283,16 @@ def test_merge_laws_on_random_frames(spark, seed):
     by_id = {r.id: r.v for r in rows}
     assert all(by_id[i] == v for i, v in source)
     assert all(by_id[i] == v for i, v in target if i not in source_ids)
+
+
+def test_tasks_hold_few_rows_of_a_busy_device(spark):
+    # Made-up series: one device sends 600,000 readings within an hour.
+    df = spark.range(600_000).select("id", F.lit("A").alias("device_id"),
+                                     F.timestamp_seconds(F.col("id") / 200.0).alias("reading_time"))
+    parts = sequence.partition_by_bucket(df, "device_id", "reading_time", "id", None)
+    assert parts.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 400_000
+
+
+def test_tasks_grow_with_the_rows(spark):
+    ids = spark.range(10)
+    assert changes.partition_by_size(ids, 10_000_000, "id").rdd.getNumPartitions() == 40
