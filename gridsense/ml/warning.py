@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.pipeline import Pipeline
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,9 +55,17 @@ class WarningModel:
     average: float
 
     def probabilities(self, rows: DataFrame) -> DataFrame:
-        """(id, fault_ahead, probability) for each of ``rows``, as :func:`warning_rows` gives them."""
-        scored = self.regression.transform(with_device_odds(rows, self.devices, self.average))
-        return scored.select("id", AHEAD, vector_to_array("probability")[1].alias("probability"))
+        """(id, fault_ahead, probability) for each of ``rows``, as :func:`warning_rows` gives them.
+
+        The regression is written out as a formula, so tasks need only its numbers, not the fitted object."""
+        imputer, _, regression = self.regression.stages
+        usual = imputer.surrogateDF.first()
+        inputs = [F.coalesce(F.nanvl(m, F.lit(usual[m])), F.lit(usual[m])) for m in MEASURES] + [F.col(s) for s in SIGNS]
+        margin = F.lit(float(regression.intercept))
+        for weight, value in zip(regression.coefficients, inputs):
+            margin += F.lit(float(weight)) * value
+        return with_device_odds(rows, self.devices, self.average).select(
+            "id", AHEAD, (1 / (1 + F.exp(-margin))).alias("probability"))
 
     def save(self, path: str) -> None:
         self.regression.save(f"{path}/regression")

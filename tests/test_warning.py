@@ -5,9 +5,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from gridsense.ml.warning import WarningModel
+from gridsense.ml.warning import AHEAD, MEASURES, SIGNS, WarningModel, fit_warning, with_device_odds
 from gridsense.operators.sequence import nearest_times
 from gridsense.plans import ml
 from gridsense.sources.tables import read_table
@@ -66,3 +67,20 @@ def test_later_values_do_not_matter(spark, data_root, tmp_path):
     assert len(both) > 1000
     assert np.allclose(both["probability_x"], both["probability_y"], atol=1e-9)
     assert (both["fault_ahead_x"] != both["fault_ahead_y"]).any()
+
+
+def test_scoring_is_a_plain_formula(spark):
+    # Made-up rows; every seventh lacks its first value.
+    i = F.col("id")
+    rows = spark.range(500).select(
+        "id", (i % 5).cast("string").alias("device_id"), (i % 3 == 0).alias(AHEAD),
+        *[F.when(i % 7 != n, (i * (n + 3) % 11).cast("double")).alias(m) for n, m in enumerate(MEASURES)],
+        (i % 4 == 0).cast("double").alias(SIGNS[0]), (1 / (1 + i % 6)).alias(SIGNS[1]))
+    model = fit_warning(rows)
+    scored = model.probabilities(rows)
+    assert "UDF" not in scored._jdf.queryExecution().optimizedPlan().toString()
+    usual, regression = model.regression.stages[0].surrogateDF.first(), model.regression.stages[2]
+    want = {r["id"]: regression.predictProbability(Vectors.dense(
+        [usual[m] if r[m] is None else r[m] for m in MEASURES] + [r[s] for s in SIGNS]))[1]
+        for r in with_device_odds(rows, model.devices, model.average).collect()}
+    assert {r["id"]: r["probability"] for r in scored.collect()} == pytest.approx(want)
