@@ -178,6 +178,8 @@ def fit_trees(train: DataFrame, settings: list[dict], features: list[str], label
     vectors = encode_training_rows(train, features, label)
     vectors.rows.persist()
     try:
+        # Encoded before the first pass, so that no task holds two Python workers.
+        vectors.rows.count()
         return fit_boosted(vectors, [tree_setting(params) for params in settings])
     finally:
         vectors.rows.unpersist()

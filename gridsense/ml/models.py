@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 
 from gridsense.ml.boosting import boost, cut_points, place_blocks
 from gridsense.ml.encoding import FeatureSpec, quote_ident, sql_double, sql_string
+from gridsense.session import new_workspace
+from gridsense.sources.tables import write_and_reload
 
 # The categorical feature that is kept as a table, with numbers for each of its values.
 WIDE_FEATURE = "device_id"
@@ -260,10 +262,14 @@ def training_vectors(train: DataFrame, spec: FeatureSpec, label: str, classes: l
         return vectors(rows, None)
     counts = rows.where(F.col("value").isNotNull()).groupBy("value", "part").agg(
         F.array(*[F.count_if(F.col("label") == i) for i in k]).cast("array<double>").alias("own"))
+    # Stored, so that Spark knows how small these tables are and need not shuffle the rows to join them.
+    ws = new_workspace(train.sparkSession, "shares")
+    counts = write_and_reload(counts, f"{ws}/counts")
     totals = counts.groupBy("value").agg(F.array(*[F.sum(F.col("own")[i]) for i in k]).alias("total"))
     others = counts.join(totals, "value").select(
         "value", "part", F.zip_with("total", "own", lambda total, own: total - own).alias("others"))
-    encoded = rows.join(others.select("value", "part", shares("others").alias("shares")), ["value", "part"], "left")
+    others = write_and_reload(others.select("value", "part", shares("others").alias("shares")), f"{ws}/others")
+    encoded = rows.join(others, ["value", "part"], "left")
     return vectors(encoded.select("inputs", "label", F.coalesce("shares", F.array(*[F.lit(a) for a in average])).alias("shares")),
                    totals.select("value", shares("total").alias("value_weights")))
 

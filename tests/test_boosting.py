@@ -53,3 +53,24 @@ def test_cuts_part_all_rows_evenly(spark):
     even, rare = boosting.cut_points(rows, {"inputs": 2})
     assert len(even) == boosting.PLACES - 1 and rare[0] == 0.0
     assert np.allclose(even, np.arange(len(even)) / len(even), atol=0.01)
+
+
+def test_device_shares_join_without_a_shuffle(spark, tmp_path):
+    # Made-up rows of 50 devices.
+    i = F.col("id")
+    spark.range(2000).select("id", (i % 50).cast("string").alias("device_id"), (i % 7).cast("double").alias("reading_1"),
+                             F.when(i % 3 == 0, "FAULT").otherwise("NOMINAL").alias("device_operational_status")) \
+        .write.parquet(str(tmp_path / "rows"))
+    vectors = lc.encode_training_rows(spark.read.parquet(str(tmp_path / "rows")), ["reading_1", "device_id"])
+    plan = vectors.rows._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_single_splits_add_up_like_other_trees():
+    rng = np.random.default_rng(5)
+    places = list(rng.integers(0, boosting.PLACES, (2, 100), dtype=np.uint8))
+    trees = [{"leaf": False, "feature": n % 2, "place": 20 * n + 9, "left": {"leaf": True, "value": 0.3 * n - 1},
+              "right": {"leaf": True, "value": 0.5}} for n in range(5)]
+    margin = sum((boosting.LEARNING_RATE if n else 1.0) * np.where(places[n % 2] <= 20 * n + 9, 0.3 * n - 1, 0.5) for n in range(5))
+    target = np.where(np.arange(100) % 3 == 0, 1.0, -1.0)
+    assert np.allclose(boosting._residuals(target > 0, trees, places), 4 * target / (1 + np.exp(2 * target * margin)))
