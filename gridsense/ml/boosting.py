@@ -109,10 +109,18 @@ def _residuals(is_class: np.ndarray, trees: list[dict], places: list[np.ndarray]
     target = np.where(is_class, 1.0, -1.0)
     if not trees:
         return target
-    margin = np.zeros(len(target))
+    margin, by_place = np.zeros(len(target)), {}
     for n, tree in enumerate(trees):
         values = np.array([leaf["value"] for leaf in _leaves(tree)]) * (LEARNING_RATE if n else 1.0)
-        margin += values[_leaf_numbers(tree, places)]
+        if len(values) == 2:
+            # Trees of one split add up per place first, so rows cost no more with more such trees.
+            sums = by_place.setdefault(tree["feature"], np.zeros(PLACES))
+            sums[:tree["place"] + 1] += values[0]
+            sums[tree["place"] + 1:] += values[1]
+        else:
+            margin += values[_leaf_numbers(tree, places)]
+    for feature, sums in by_place.items():
+        margin += sums[places[feature]]
     return 4.0 * target / (1.0 + np.exp(2.0 * target * margin))
 
 
