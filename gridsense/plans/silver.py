@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridsense.functions.columns import utc_date
-from gridsense.operators.changes import drop_verbatim_repeats, merge_upsert, row_changes
+from gridsense.operators.changes import drop_verbatim_repeats, merge_upsert, partition_by_size, row_changes
 from gridsense.operators.metrics import class_report, class_report_sql, confusion_counts
 from gridsense.operators.repair import interpolate_sentinels as interpolate
 from gridsense.operators.repair import lag_lead as with_lag_lead
@@ -29,10 +29,6 @@ _SILVER1 = f"""
 _SERIES = "PARTITION BY device_id ORDER BY reading_time ASC NULLS FIRST, id ASC"
 
 
-def _deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return drop_verbatim_repeats(read_table(spark, tables_dir, "readings"))
-
-
 # --- backfill merge ------------------------------------------------------------------------------
 
 def backfill_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,7 +44,9 @@ BACKFILL_UPSERT_SQL = _SILVER1
 
 def backfill_impact_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per reading date: rows before and after the backfill merge, rows updated and rows inserted."""
-    before = _deduped(spark, tables_dir)
+    readings = read_table(spark, tables_dir, "readings")
+    # Repeats share their id, so they are removed where the merge needs the rows, in tasks of bounded size.
+    before = drop_verbatim_repeats(partition_by_size(readings, readings.count(), "id"))
     backfill = read_declared(spark, table_path(tables_dir, "backfill"), READINGS_SCHEMA)
     after = merge_upsert(before, backfill, ["id"])
     known = before.select("id").distinct().withColumn("_known", F.lit(True))
