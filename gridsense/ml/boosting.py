@@ -101,7 +101,9 @@ def _leaf_numbers(tree: dict, places: list[np.ndarray], first: int = 0):
         return np.uint8(first)
     left = _leaf_numbers(tree["left"], places, first)
     right = _leaf_numbers(tree["right"], places, first + len(_leaves(tree["left"])))
-    return np.where(places[tree["feature"]] <= tree["place"], left, right)
+    # One of two numbers by a mask of bits, which is many times faster on bytes than np.where.
+    goes_left = np.negative((places[tree["feature"]] <= tree["place"]).view(np.uint8))
+    return right ^ ((left ^ right) & goes_left)
 
 
 def _residuals(is_class: np.ndarray, trees: list[dict], places: list[np.ndarray]) -> np.ndarray:
