@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridsense.operators.changes import ROWS_PER_TASK
+
 # Numbers of places per feature, one more than places where it may be cut.
 PLACES = 128
 # Evenly spaced values that stand for a batch of rows, or for a task's batches, when cuts are chosen.
@@ -31,8 +33,14 @@ def _numbers(batch: pa.RecordBatch, arrays: dict[str, int]) -> np.ndarray:
                       for name, size in arrays.items() if size])
 
 
-def even_points(values: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``count`` of the values that part their weight evenly, the smallest among them, with new weights."""
+def even_points(values: np.ndarray, weights: np.ndarray | None, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``count`` of the values that part their weight evenly, the smallest among them, with new weights.
+
+    Without ``weights`` each value weighs one."""
+    if weights is None:
+        if len(values) <= count:
+            return values, np.ones(len(values))
+        return np.sort(values)[np.arange(count) * len(values) // count], np.full(count, len(values) / count)
     if len(values) <= count:
         return values, weights
     order = np.argsort(values)
@@ -53,7 +61,7 @@ def cut_points(rows: DataFrame, arrays: dict[str, int]) -> list[list[float]]:
             if batch.num_rows:
                 numbers = _numbers(batch, arrays)
                 for column, found in zip(numbers.T, kept):
-                    found.append(even_points(column, np.ones(len(column)), POINTS))
+                    found.append(even_points(column, None, POINTS))
         for i, found in enumerate(kept):
             if found:
                 values, weights = even_points(*map(np.concatenate, zip(*found)), 4 * POINTS)
@@ -73,8 +81,10 @@ def cut_points(rows: DataFrame, arrays: dict[str, int]) -> list[list[float]]:
     return [sorted(values) for values in chosen]
 
 
-def place_blocks(rows: DataFrame, arrays: dict[str, int], cuts: list[list[float]]) -> DataFrame:
-    """Blocks (places, labels) of ``rows``: for each number in the array columns its place among the cuts."""
+def place_blocks(rows: DataFrame, arrays: dict[str, int], cuts: list[list[float]], n_rows: int) -> DataFrame:
+    """Blocks (places, labels) of the ``n_rows`` rows: for each number in the array columns its place among the cuts.
+
+    They are spread over as many equal tasks as the rows need, however few files these came from."""
 
     def encode(batches):
         for batch in batches:
@@ -87,7 +97,7 @@ def place_blocks(rows: DataFrame, arrays: dict[str, int], cuts: list[list[float]
                                               "labels": pa.array([labels.tobytes()], pa.binary())})
 
     return rows.select(*[name for name, size in arrays.items() if size], "label").mapInArrow(
-        encode, "places BINARY, labels BINARY")
+        encode, "places BINARY, labels BINARY").repartition(-(-n_rows // ROWS_PER_TASK))
 
 
 def _leaves(tree: dict) -> list[dict]:
@@ -108,22 +118,27 @@ def _leaf_numbers(tree: dict, places: list[np.ndarray], first: int = 0):
 
 def _residuals(is_class: np.ndarray, trees: list[dict], places: list[np.ndarray]) -> np.ndarray:
     """What the trees so far leave to explain, per row."""
-    target = np.where(is_class, 1.0, -1.0)
     if not trees:
-        return target
-    margin, by_place = np.zeros(len(target)), {}
+        return np.where(is_class, 1.0, -1.0)
+    # exp(2 * margin), as a product of factors that are looked up: by place for trees of one split, which add
+    # up first, so rows cost no more with more such trees, and by leaf for others.
+    by_place: dict = {}
+    odds = np.ones(len(is_class))
     for n, tree in enumerate(trees):
         values = np.array([leaf["value"] for leaf in _leaves(tree)]) * (LEARNING_RATE if n else 1.0)
         if len(values) == 2:
-            # Trees of one split add up per place first, so rows cost no more with more such trees.
             sums = by_place.setdefault(tree["feature"], np.zeros(PLACES))
             sums[:tree["place"] + 1] += values[0]
             sums[tree["place"] + 1:] += values[1]
         else:
-            margin += values[_leaf_numbers(tree, places)]
+            odds *= np.exp(2.0 * values).take(_leaf_numbers(tree, places), mode="clip")
     for feature, sums in by_place.items():
-        margin += sums[places[feature]]
-    return 4.0 * target / (1.0 + np.exp(2.0 * target * margin))
+        odds *= np.exp(2.0 * sums).take(places[feature], mode="clip")
+    # The gradient 4t / (1 + exp(2t * margin)) for t = 1, which is 4 less for t = -1.
+    odds += 1.0
+    np.divide(4.0, odds, out=odds)
+    odds -= 4.0 * ~is_class
+    return odds
 
 
 def _place_sums(blocks: DataFrame, wanted: list[tuple[int, list[dict], list[dict]]], shared: int,
@@ -142,6 +157,9 @@ def _place_sums(blocks: DataFrame, wanted: list[tuple[int, list[dict], list[dict
                 stored = np.frombuffer(block.as_buffer(), dtype=np.uint8).reshape(-1, len(label))
                 wide = stored.astype(np.intp)
                 counts = [np.bincount(p, minlength=PLACES) for p in wide]
+                # Where a feature has two places, as a category does, a product is faster than sums by place.
+                pairs = [np.flatnonzero(c) for c in counts]
+                second = {f: (p == pair[1]).astype(float) for f, (p, pair) in enumerate(zip(stored, pairs)) if len(pair) == 2}
                 number = 0
                 for k, trees, growing in wanted:
                     features = [*range(shared)] + ([shared + k] if own else [])
@@ -152,6 +170,11 @@ def _place_sums(blocks: DataFrame, wanted: list[tuple[int, list[dict], list[dict
                         leaves = total.shape[1]
                         leaf = _leaf_numbers(tree, places).astype(np.intp) * PLACES
                         for i, f in enumerate(features):
+                            if leaves == 1 and f in second:
+                                total[0, 0, i] += counts[f]
+                                part = residuals @ second[f]
+                                total[1, 0, i, pairs[f]] += (residuals.sum() - part, part)
+                                continue
                             at = wide[f] + leaf if leaves > 1 else wide[f]
                             rows = np.bincount(at, minlength=leaves * PLACES) if leaves > 1 else counts[f]
                             total[0, :, i] += rows.reshape(leaves, PLACES)

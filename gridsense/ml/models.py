@@ -256,7 +256,7 @@ def training_vectors(train: DataFrame, spec: FeatureSpec, label: str, classes: l
     def vectors(encoded: DataFrame, value_weights: DataFrame | None) -> TrainingVectors:
         arrays = {"inputs": spec.size, "shares": len(classes) if wide else 0}
         cuts = cut_points(encoded, arrays)
-        return TrainingVectors(spec, classes, place_blocks(encoded, arrays, cuts), cuts, wide, value_weights, average)
+        return TrainingVectors(spec, classes, place_blocks(encoded, arrays, cuts, n_rows), cuts, wide, value_weights, average)
 
     if not wide:
         return vectors(rows, None)

@@ -74,3 +74,19 @@ def test_single_splits_add_up_like_other_trees():
     margin = sum((boosting.LEARNING_RATE if n else 1.0) * np.where(places[n % 2] <= 20 * n + 9, 0.3 * n - 1, 0.5) for n in range(5))
     target = np.where(np.arange(100) % 3 == 0, 1.0, -1.0)
     assert np.allclose(boosting._residuals(target > 0, trees, places), 4 * target / (1 + np.exp(2 * target * margin)))
+
+
+def test_blocks_are_spread_over_tasks(rows, monkeypatch):
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 1000)
+    assert lc.encode_training_rows(rows.coalesce(1), ["reading_1", "reading_2"]).rows.rdd.getNumPartitions() == 3
+
+
+def test_deep_trees_leave_the_gradient():
+    rng = np.random.default_rng(6)
+    places = list(rng.integers(0, boosting.PLACES, (2, 100), dtype=np.uint8))
+    leaves = [{"leaf": True, "value": v} for v in (0.4, -0.3, 0.9)]
+    tree = {"leaf": False, "feature": 0, "place": 60, "left": leaves[0],
+            "right": {"leaf": False, "feature": 1, "place": 30, "left": leaves[1], "right": leaves[2]}}
+    margin = np.where(places[0] <= 60, 0.4, np.where(places[1] <= 30, -0.3, 0.9)) * (1 + boosting.LEARNING_RATE)
+    target = np.where(np.arange(100) % 3 == 0, 1.0, -1.0)
+    assert np.allclose(boosting._residuals(target > 0, [tree, tree], places), 4 * target / (1 + np.exp(2 * target * margin)))
