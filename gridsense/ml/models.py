@@ -22,8 +22,8 @@ import os
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridsense.ml.boosting import boost, cut_points, place_blocks
@@ -163,13 +163,13 @@ def _products(rows: DataFrame, width: int) -> np.ndarray:
     def partial_sums(batches):
         total = np.zeros((width, width))
         for batch in batches:
-            if len(batch):
-                x = np.vstack(batch["x"].to_numpy())
-                total += x.T @ (x * batch["share"].to_numpy()[:, None])
-        yield pd.DataFrame({"i": np.arange(total.size), "v": total.ravel()})
+            if batch.num_rows:
+                x = batch.column("x").flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+                total += x.T @ (x * batch.column("share").to_numpy(zero_copy_only=False)[:, None])
+        yield pa.RecordBatch.from_pydict({"i": pa.array(range(total.size), pa.int64()), "v": pa.array(total.ravel())})
 
     flat = np.zeros(width * width)
-    for r in rows.mapInPandas(partial_sums, "i BIGINT, v DOUBLE").groupBy("i").agg(F.sum("v").alias("v")).collect():
+    for r in rows.mapInArrow(partial_sums, "i BIGINT, v DOUBLE").groupBy("i").agg(F.sum("v").alias("v")).collect():
         flat[r["i"]] = r["v"]
     return flat.reshape(width, width)
 
@@ -214,6 +214,8 @@ def fit_ridge(train: DataFrame, spec: FeatureSpec, label: str, classes: list[str
     model = StatusModel("ridge", classes, spec, {"alpha": alpha, "fit_intercept": fit_intercept, "normalize": normalize},
                         intercepts=[float(v) for v in coef[-1, :]] if fit_intercept else [0.0] * k,
                         weights=[[float(v) for v in coef[:spec.size, j]] for j in range(k)])
+        # Stored, as both the system and the weights are made from them.
+        sums = write_and_reload(sums, f"{new_workspace(train.sparkSession, 'ridge')}/sums")
     if wide:
         left = [F.col("x")[p + j] - sum((F.col("x")[i] * float(coef[i, j]) for i in range(p)), F.lit(0.0))
                 for j in range(k)]
