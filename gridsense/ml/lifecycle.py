@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridsense.ml.encoding import CATEGORICAL_FEATURES, FeatureSpec, fit_feature_spec, quote_ident, sorted_distinct
-from gridsense.ml.models import (MIN_VALUE_ROWS, WIDE_FEATURE, StatusModel, TrainingVectors, fit_boosted,
-                                 fit_ridge, training_vectors)
+from gridsense.ml.models import (MIN_VALUE_ROWS, WIDE_FEATURE, StatusModel, TrainingVectors, compile_scoring,
+                                 fit_boosted, fit_ridge, training_vectors)
 from gridsense.operators.metrics import class_report, confusion_counts, daily_weighted_f1, report_metrics
 from gridsense.operators.registry import current_stages, production_versions
 from gridsense.sources.storage import path_exists
@@ -287,6 +287,7 @@ def register_scoring_function(spark: SparkSession, model: StatusModel, name: str
     """Registers the model as a session SQL function taking its input features by name.
 
     What the model knows of single devices is looked up in a temporary view."""
+    compile_scoring(spark)
     types = {c: "STRING" for c in model.inputs()} | {c: "DOUBLE" for c in model.spec.numeric}
     args = ", ".join(f"{quote_ident(c)} {types[c]}" for c in model.inputs())
     create = "CREATE OR REPLACE TEMPORARY FUNCTION"

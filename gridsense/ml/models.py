@@ -41,6 +41,13 @@ AVERAGE_ROWS, PARTS = 20, 4
 MIN_VALUE_ROWS = 30
 
 
+def compile_scoring(spark: SparkSession) -> None:
+    """Lets Spark cut long expressions, such as those of models, into methods that Java compiles.
+
+    Java only interprets methods of more than 8000 bytes, and Spark puts a whole stage into one by default."""
+    spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
+
+
 @dataclass
 class StatusModel:
     """A fitted classifier: ``kind`` is 'ridge' or 'boosted_trees'.
