@@ -90,6 +90,7 @@ class StatusModel:
 
     def with_weights(self, df: DataFrame) -> DataFrame:
         """``df`` with what :meth:`prediction` needs besides the features."""
+        compile_scoring(df.sparkSession)
         if self.wide is None:
             return df
         weights = self.value_weights.withColumnRenamed("value", "weighted_value")
