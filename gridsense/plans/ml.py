@@ -177,14 +177,13 @@ class Prepared:
 
 
 def prepare(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> Prepared:
-    """Training data with NULL labels removed, split 75% / 25% by time, written once so every fit
-    and score reads the same files.  Runs and models are kept in the workspace's registry."""
+    """Training data with NULL labels removed, split 75% / 25% by time.  Both parts are filters on the stored
+    version, so every fit and score reads the same files.  Runs and models are kept in the workspace's registry."""
     fr = refresh(spark, tables_dir, workspace)
-    ws = fr.workspace
-    labeled = fr.training.read().where(F.col(LABEL).isNotNull())
-    split = write_and_reload(split_rows(labeled, fraction=TRAIN_FRACTION), f"{ws}/split-{uuid.uuid4().hex[:12]}")
+    labeled = fr.training.read(fr.training_version).where(F.col(LABEL).isNotNull())
+    split = split_rows(labeled, fraction=TRAIN_FRACTION)
     return Prepared(fr, split.where(F.col("split") == "train").drop("split"),
-                    split.where(F.col("split") == "test").drop("split"), lc.ModelStore(spark, f"{ws}/registry"))
+                    split.where(F.col("split") == "test").drop("split"), lc.ModelStore(spark, f"{fr.workspace}/registry"))
 
 
 def _classify(spark: SparkSession, tables_dir: str, kind: str, params: dict) -> DataFrame:
