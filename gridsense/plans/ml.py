@@ -379,8 +379,8 @@ def monitor_and_retrain(store: lc.ModelStore, data: DataFrame, train: DataFrame,
 def drift_monitor_retrain(spark: SparkSession, tables_dir: str, threshold: float = DRIFT_THRESHOLD,
                           workspace: str | None = None) -> DataFrame:
     """The monitoring job over the current training data and Production model."""
-    store = production_store(spark, tables_dir, workspace)
     p = prepare(spark, tables_dir, workspace)
+    store = production_store(spark, tables_dir, workspace, p)
     data = p.refresh.training.read().where(F.col(LABEL).isNotNull())
     return monitor_and_retrain(store, data, p.train, p.test, p.refresh.training_version, threshold)
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from gridsense.ml import lifecycle as lc
+from gridsense.ml import features, lifecycle as lc
 from gridsense.operators.metrics import class_report, confusion_counts, report_metrics
 from gridsense.plans import ml, registry
 from tests.compare import duck
@@ -147,3 +147,29 @@ def test_disagreeing_models_are_both_shown(spark, data_root):
     rows = ml.model_disagreement(spark, f"{data_root}/sf0.001")
     assert rows.columns == ["id", "label", "prediction_a", "prediction_b"]
     assert all(r["prediction_a"] != r["prediction_b"] for r in rows.collect())
+
+
+def test_parts_are_read_from_the_stored_training_data(prepared):
+    files = prepared.train.inputFiles() + prepared.test.inputFiles()
+    assert files and all("/training_data/" in f for f in files)
+
+
+def test_long_model_expressions_are_compiled(spark, prepared, boosted):
+    # Java does not compile methods of more than 8000 bytes.
+    for use in (lambda: lc.predict(boosted[1], prepared.test, ["id"]), lambda: lc.register_scoring_function(spark, boosted[1])):
+        spark.conf.set("spark.sql.codegen.hugeMethodLimit", "65535")
+        use()
+        assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
+def test_ridge_keeps_device_weights_as_stored_sums(prepared):
+    model = lc.fit_model(prepared.train, "ridge", {}, ["reading_1", "device_id"])
+    assert all("/sums/" in f for f in model.value_weights.inputFiles())
+
+
+@pytest.mark.parametrize("job", [ml.drift_check, ml.drift_monitor_retrain])
+def test_first_drift_check_computes_features_once(spark, data_root, tmp_path, monkeypatch, job):
+    computed, plain = [], features.window_features
+    monkeypatch.setattr(features, "window_features", lambda *args, **kwargs: computed.append(1) or plain(*args, **kwargs))
+    job(spark, f"{data_root}/sf0.001", workspace=str(tmp_path / "models"))
+    assert len(computed) == 1
