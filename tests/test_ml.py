@@ -1,7 +1,12 @@
+import datetime as dt
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from gridsense.ml.encoding import FeatureSpec
 from gridsense.plans import ml
+from gridsense.schemas import READINGS_SCHEMA
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -45,6 +50,25 @@ def test_feature_vectors_against_brute_force(spark, sf01):
         assert list(vec[6:]) == onehot_t + onehot_d
 
 
+def rows_per_task(df):
+    return [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_dense_vectors_leave_rows_of_a_common_category_in_their_tasks(spark):
+    spec = FeatureSpec(["x"], ["kind"], {"kind": ["common", "rare"]})
+    df = spark.range(0, 8000, 1, 8).select(F.lit(1.0).alias("x"), F.lit("common").alias("kind"))
+    assert rows_per_task(spec.with_dense_vector(df, "v").select("v")) == [1000] * 8
+
+
+def test_feature_vectors_are_dealt_out_by_their_size(spark, tmp_path, monkeypatch):
+    start = dt.datetime(2025, 3, 2, tzinfo=dt.timezone.utc)
+    rows = [(i, start + dt.timedelta(minutes=i), "RECTIFIER", "common", "NOMINAL", 1.0, 2.0, 3.0) for i in range(2000)]
+    spark.createDataFrame(rows, READINGS_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "readings.parquet"))
+    monkeypatch.setattr(ml, "VECTOR_NUMBERS_PER_TASK", 2000, raising=False)
+    found = rows_per_task(ml.feature_vectors(spark, str(tmp_path)))
+    assert sum(found) == 1995 and max(found) <= 500
+
+
 def test_six_hour_window_features(spark, sf01):
     from gridsense.operators.windows import window_features
     got = window_features(spark.read.parquet(f"{sf01}/readings.parquet"), size="6 hours", dedup=True)
